@@ -43,6 +43,12 @@ def week_start(c: str | Column) -> Column:
     return F.trunc(col_of(c).cast("date"), "week")
 
 
+def hour_start(c: str | Column) -> Column:
+    """A timestamp_ntz truncated to the hour, computed from its fields (no zone applied)."""
+    ts = col_of(c)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def day_index(c: str | Column) -> Column:
     """Days since 1970-01-01 of the calendar date of ``c``."""
     return F.datediff(col_of(c).cast("date"), F.lit(_EPOCH).cast("date"))
