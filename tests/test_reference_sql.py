@@ -10,14 +10,12 @@ import os
 
 import pytest
 
-from cohortly.plans import jobs
+from cohortly.plans import incremental, jobs, warehouse
 from cohortly.plans.reference_sql import reference_sql
 from tests.compare import diff, duckdb_rows
 from tests.conftest import data_root
 
 SQL = reference_sql()
-# Columns compared with a tolerance: statistics whose last digits depend on
-# the order of floating-point additions.
 SCALES = ("sf0.01", "odd")
 
 
@@ -25,7 +23,8 @@ SCALES = ("sf0.01", "odd")
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, name, scale):
     data_dir = os.path.join(data_root(), scale)
-    result = getattr(jobs, name)(spark, data_dir)
+    module = next(m for m in (jobs, warehouse, incremental) if hasattr(m, name))
+    result = getattr(module, name)(spark, data_dir)
     cols, expected = duckdb_rows(data_dir, SQL[name])
     got = [tuple(r) for r in result.collect()]
     assert result.columns[: len(cols)] == cols
