@@ -8,11 +8,16 @@ number counts starts up to the event; ``session_id`` is ``<user>_s<n>``.
 
 Scale: a naive ``Window.partitionBy("user_id")`` sorts each user's whole history
 in one task, and one always-on client can hold a large share of all events.
-Here each user's history is cut into time chunks (one day by default) that
-shuffle independently. Only small per-chunk summaries (last time, number of
-starts) travel through a per-user window to stitch chunk edges together and
-offset the session numbers, so no task ever holds more than one user-chunk of
-raw events.
+Instead each user's timeline is cut into slots ``gap_minutes + 1`` minutes wide.
+Two timed events in one slot are at most ``gap_minutes`` boundaries apart, so a
+session can only start at the first event of a slot: every timed event of a
+slot shares one session. Each slot is reduced to a one-row summary (first and
+last minute, plus the row count for the slot of untimed events); a per-user
+window over those summaries finds which slots start a session and the running
+session count. A user's summary count is bounded by the number of slots their
+activity spans, not by how many events they send, so the per-user step stays
+small for any user. Raw events move through one shuffle, keyed by
+(user, slot), which also serves the deduplication.
 """
 
 from __future__ import annotations
@@ -20,91 +25,93 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortly.functions.expressions import FUNNEL_STEPS, minute_index
+from cohortly.functions.expressions import FUNNEL_STEPS, minute_index, normalise_label
 
-# Chunk number for events without a time: after every timed chunk of the user.
-_UNTIMED_CHUNK = 2**62
+# Slot number for events without a time: after every timed slot of the user.
+_UNTIMED_SLOT = 2**62
 
 
-def sessionize(events: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 1440) -> DataFrame:
-    """Label every event with ``session_id``; one output row per input row."""
+def _with_slot(df: DataFrame, gap_minutes: int) -> DataFrame:
     ts = F.col("event_timestamp")
     minute = minute_index(ts)
-    base = events.select(
+    return df.withColumn("_minute", minute).withColumn(
+        "_slot",
+        F.when(ts.isNull(), F.lit(_UNTIMED_SLOT)).otherwise(F.floor(minute / F.lit(gap_minutes + 1))).cast("long"),
+    )
+
+
+def sessionize(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Label every cleaned event with ``session_id``; one output row per input row."""
+    slotted = _with_slot(
+        events.select("event_id", "user_id", "event_name", "event_timestamp"), gap_minutes
+    ).repartition("user_id", "_slot")
+    return _label(slotted, gap_minutes)
+
+
+def clean_and_sessionize(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``sessionize(clean_events(raw))`` with a single shuffle of the raw rows.
+
+    The deduplication key (user, raw name, time) determines the slot, so
+    partitioning raw rows by (user, slot) serves both the deduplication and
+    the sessionization.
+    """
+    kept = raw.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull())
+    slotted = _with_slot(kept, gap_minutes).repartition("user_id", "_slot")
+    deduped = slotted.groupBy("user_id", "_slot", "_minute", "event_name", "event_timestamp").agg(
+        F.min("event_id").alias("event_id")
+    )
+    cleaned = deduped.select(
         "event_id",
         "user_id",
-        "event_name",
+        normalise_label("event_name").alias("event_name"),
         "event_timestamp",
-        minute.alias("_minute"),
-        F.when(ts.isNull(), F.lit(_UNTIMED_CHUNK))
-        .otherwise(F.floor(minute / F.lit(chunk_minutes)))
-        .cast("long")
-        .alias("_chunk"),
+        "_minute",
+        "_slot",
     )
+    return _label(cleaned, gap_minutes)
 
-    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(
-        F.col("event_timestamp").asc_nulls_last(),
-        F.col("event_id").asc_nulls_last(),
-        F.col("event_name").asc_nulls_last(),
-    )
-    local = base.withColumn("_prev_minute", F.lag("_minute").over(in_chunk)).withColumn(
-        "_pos", F.row_number().over(in_chunk)
-    )
-    untimed = F.col("_chunk") == F.lit(_UNTIMED_CHUNK)
-    # Start flag for every event except the first of its chunk, which needs the
-    # previous chunk and is settled after the stitch below.
-    local = local.withColumn(
-        "_inner_start",
-        F.when(
-            untimed,
-            F.when(F.col("_pos") > 1, 1).otherwise(0),
-        )
-        .when(F.col("_prev_minute").isNull(), 0)
-        .when(F.col("_minute") - F.col("_prev_minute") > F.lit(gap_minutes), 1)
-        .otherwise(0),
-    )
 
-    # Per (user, chunk) summary: first and last minute and the starts inside it.
-    summary = local.groupBy("user_id", "_chunk").agg(
+def _label(slotted: DataFrame, gap_minutes: int) -> DataFrame:
+    untimed = F.col("_slot") == F.lit(_UNTIMED_SLOT)
+    summary = slotted.groupBy("user_id", "_slot").agg(
         F.min("_minute").alias("_first_minute"),
         F.max("_minute").alias("_last_minute"),
-        F.sum("_inner_start").alias("_inner_starts"),
+        F.count(F.lit(1)).alias("_rows"),
     )
-    by_user = Window.partitionBy("user_id").orderBy("_chunk")
-    summary = summary.withColumn("_prev_chunk_last", F.lag("_last_minute").over(by_user)).withColumn(
-        "_is_first_chunk", F.row_number().over(by_user) == 1
+    by_user = Window.partitionBy("user_id").orderBy("_slot")
+    summary = summary.withColumn("_prev_last", F.lag("_last_minute").over(by_user)).withColumn(
+        "_first_slot", F.row_number().over(by_user) == 1
     )
-    # Whether the chunk's first event starts a session.
-    summary = summary.withColumn(
-        "_head_start",
-        F.when(F.col("_is_first_chunk"), 1)
-        # A chunk after another: untimed events follow the last timed one, so the
-        # first untimed event joins the running session.
-        .when(F.col("_chunk") == F.lit(_UNTIMED_CHUNK), 0)
-        .when(F.col("_first_minute") - F.col("_prev_chunk_last") > F.lit(gap_minutes), 1)
-        .otherwise(0),
+    head_start = (
+        F.when(F.col("_first_slot"), 1)
+        # Untimed events follow the user's last timed event: the first joins its session.
+        .when(untimed, 0)
+        .when(F.col("_first_minute") - F.col("_prev_last") > F.lit(gap_minutes), 1)
+        .otherwise(0)
     )
+    # Every untimed event after the first starts a session of its own.
+    starts = head_start + F.when(untimed, F.col("_rows") - 1).otherwise(0)
     cumulative = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = summary.withColumn(
-        "_offset",
-        F.sum(F.col("_head_start") + F.col("_inner_starts")).over(cumulative)
-        - F.col("_head_start")
-        - F.col("_inner_starts"),
-    ).select("user_id", "_chunk", "_head_start", "_offset")
-
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    labelled = local.join(summary, ["user_id", "_chunk"], "inner").withColumn(
-        "_start", F.when(F.col("_pos") == 1, F.col("_head_start")).otherwise(F.col("_inner_start"))
+    summary = (
+        summary.withColumn("_head", head_start)
+        .withColumn("_starts", starts)
+        .withColumn("_before", F.sum("_starts").over(cumulative) - F.col("_starts"))
+        .select("user_id", "_slot", "_head", "_before")
     )
-    labelled = labelled.withColumn(
-        "_n", F.col("_offset") + F.sum("_start").over(running)
+    # Position among the user's untimed events (event_id nulls last, then name);
+    # timed rows of a slot all carry the slot's session, whatever their order.
+    in_slot = Window.partitionBy("user_id", "_slot").orderBy(
+        F.col("event_id").asc_nulls_last(), F.col("event_name").asc_nulls_last()
     )
+    labelled = slotted.join(summary, ["user_id", "_slot"], "inner")
+    position = F.when(untimed, F.row_number().over(in_slot) - 1).otherwise(0)
+    number = F.col("_before") + F.col("_head") + position
     return labelled.select(
         "event_id",
         "user_id",
         "event_name",
         "event_timestamp",
-        F.concat(F.col("user_id"), F.lit("_s"), F.col("_n").cast("string")).alias("session_id"),
+        F.concat(F.col("user_id"), F.lit("_s"), number.cast("string")).alias("session_id"),
     )
 
 

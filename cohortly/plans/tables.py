@@ -42,7 +42,7 @@ class Tables:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return sessions.sessionize(self.events)
+        return sessions.clean_and_sessionize(self.raw("event_log"))
 
     @cached_property
     def session_summary(self) -> DataFrame:

@@ -6,20 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from cohortly.sources.schemas import RAW_TABLES
 
 # CSV options that keep every value as written: padding is not trimmed, null is
-# an empty unquoted field and empty text is "", timestamps keep microseconds,
-# and values may span lines inside quotes.
+# an empty unquoted field and empty text is written quoted (""), timestamps keep
+# microseconds, and values may span lines inside quotes.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -44,6 +43,12 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# What a quoted empty field ("") reads as before it is turned back into empty
+# text: Spark's reader would otherwise make it null, like an unquoted empty
+# field. Made of characters that do not occur in text.
+_EMPTY_MARK = "\u0000\uffff\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV folder with a header line.
 
@@ -51,10 +56,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     every value must parse as its type, or the read fails (no row is dropped or
     nulled). Without one, types are inferred, which costs an extra pass.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("emptyValue", _EMPTY_MARK)
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.option("enforceSchema", "false").schema(schema).csv(path)
+        df = reader.option("inferSchema", "true").csv(path)
+    else:
+        df = reader.option("enforceSchema", "false").schema(schema).csv(path)
+    return df.select(
+        [
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
