@@ -1,9 +1,8 @@
 """Data checks. Each returns the offending rows; an empty result is a pass.
 
 ``quality_report`` runs every declared check on the cleaned tables and the
-marts and reports one row per check. Row-level checks on one relation are
-counted together in a single aggregate pass per relation, so the report costs
-one scan per relation rather than one per check.
+marts and reports one row per check. Not-null and accepted-values checks on
+one relation are counted in a single aggregate pass over it.
 """
 
 from __future__ import annotations
@@ -140,31 +139,38 @@ def declared_checks() -> list[Check]:
 def quality_report(relations: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
     """One row per check: ``check_name``, ``failures``, ``severity``, ``status``.
 
-    Every check runs whatever the others return. Not-null counts are folded into
-    one aggregate per relation; grouped checks (unique, accepted values,
-    relationship and the data checks) are counted as their own aggregates and
-    the counts are unioned, so the result is built without collecting anything.
+    Every check runs whatever the others return. Not-null and accepted-values
+    checks on one relation are counted together in a single aggregate over it
+    (failures of an accepted-values check are distinct offending values);
+    uniqueness, the relationship and the data checks are one aggregate each.
+    The counts are unioned, so nothing is collected to build the report.
     """
     checks = checks or declared_checks()
     parts: list[DataFrame] = []
-    not_null_by_relation: dict[str, list[Check]] = {}
+    by_relation: dict[str, list[Check]] = {}
     for check in checks:
-        if check.kind == "not_null":
-            not_null_by_relation.setdefault(check.relation, []).append(check)
-    for relation, group in not_null_by_relation.items():
-        counts = relations[relation].agg(
-            *[F.count_if(F.col(c.column).isNull()).alias(f"_{i}") for i, c in enumerate(group)]
-        )
+        if check.kind in ("not_null", "accepted_values"):
+            by_relation.setdefault(check.relation, []).append(check)
+    for relation, group in by_relation.items():
+        measures = []
         for i, c in enumerate(group):
-            parts.append(counts.select(F.lit(c.name).alias("check_name"), F.col(f"_{i}").alias("failures")))
+            column = F.col(c.column)
+            if c.kind == "not_null":
+                measures.append(F.count_if(column.isNull()).alias(f"_{i}"))
+            else:
+                offending = F.when(column.isNotNull() & ~column.isin(*c.values), column)
+                measures.append(F.count_distinct(offending).alias(f"_{i}"))
+        counts = relations[relation].agg(*measures)
+        stacked = F.array(
+            *[F.struct(F.lit(c.name).alias("check_name"), F.col(f"_{i}").cast("long").alias("failures")) for i, c in enumerate(group)]
+        )
+        parts.append(counts.select(F.inline(stacked)))
     for check in checks:
-        if check.kind == "not_null":
+        if check.kind in ("not_null", "accepted_values"):
             continue
         rel = relations[check.relation]
         if check.kind == "unique":
             failing = check_unique(rel, check.column)
-        elif check.kind == "accepted_values":
-            failing = check_accepted_values(rel, check.column, check.values)
         elif check.kind == "relationship":
             failing = check_relationship(rel, check.column, relations["users"], "user_id")
         elif check.kind == "negative_amounts":
@@ -175,13 +181,18 @@ def quality_report(relations: dict[str, DataFrame], checks: list[Check] | None =
             failing = check_treatment_wins(rel)
         else:
             raise ValueError(f"unknown check kind {check.kind}")
-        parts.append(failing.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(check.name).alias("check_name"), "failures"))
+        parts.append(
+            failing.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+                F.lit(check.name).alias("check_name"), "failures"
+            )
+        )
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
     severities = counts.sparkSession.createDataFrame(
         [(c.name, c.severity, i) for i, c in enumerate(checks)], "check_name string, severity string, _pos int"
     )
+    # The check list is fixed and small (one row per declared check).
     report = counts.join(F.broadcast(severities), "check_name", "inner")
     return report.select(
         "check_name",

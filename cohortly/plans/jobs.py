@@ -225,9 +225,11 @@ def quality_relations(t: Tables, marts: dict[str, DataFrame]) -> dict[str, DataF
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    report = quality.quality_report(quality_relations(t, t.marts()))
-    return Warehouse(spark).store(report, "quality_report")
+    """Store the marts, then run every declared check over them and the cleaned tables."""
+    t = Tables(spark, data_dir, store_sessions=True)
+    warehouse = Warehouse(spark)
+    marts = {name: warehouse.store(df, name) for name, df in t.marts().items()}
+    return warehouse.store(quality.quality_report(quality_relations(t, marts)), "quality_report")
 
 
 # ---------------------------------------------------------------- breakdowns and analyses
@@ -292,7 +294,8 @@ def bootstrap_uplift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.ordered_funnel(Tables(spark, data_dir).sessions)
+    # Each step reads the sessions again; storing them once avoids recomputing them.
+    return funnel.ordered_funnel(Tables(spark, data_dir, store_sessions=True).sessions)
 
 
 def step_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:

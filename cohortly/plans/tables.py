@@ -8,18 +8,31 @@ reuse its exchanges) wherever it is needed.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortly.operators import cleaning, cohorts, experiments, funnel, ltv, sessions
 from cohortly.sources.raw import read_raw
+from cohortly.sources.sinks import Warehouse
 
 
 class Tables:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Relations of one build.
+
+    With ``store_sessions``, the sessionized events are written once to the
+    warehouse's staging namespace and read back: jobs that read sessions in
+    several places then share one computation (and a lost executor recomputes
+    from the stored files), and cleaned events are taken from the stored
+    sessions instead of being deduplicated again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, store_sessions: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.store_sessions = store_sessions
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
@@ -30,6 +43,8 @@ class Tables:
 
     @cached_property
     def events(self) -> DataFrame:
+        if self.store_sessions:
+            return self.sessions.drop("session_id")
         return cleaning.clean_events(self.raw("event_log"))
 
     @cached_property
@@ -42,7 +57,12 @@ class Tables:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return sessions.clean_and_sessionize(self.raw("event_log"))
+        labelled = sessions.clean_and_sessionize(self.raw("event_log"))
+        if not self.store_sessions:
+            return labelled
+        # Keyed by the source folder, so builds over different raw tables do not meet.
+        digest = hashlib.sha1(os.path.abspath(self.data_dir).encode("utf-8")).hexdigest()[:12]
+        return Warehouse(self.spark).store(labelled, "sessionize_events", namespace=f"staging/{digest}")
 
     @cached_property
     def session_summary(self) -> DataFrame:

@@ -55,7 +55,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> tuple[Tables, dict[st
     checks say, and the report is stored beside them.
     """
     warehouse = Warehouse(spark)
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, store_sessions=True)
     for name, df in (
         ("clean_users", t.users),
         ("clean_events", t.events),
@@ -63,7 +63,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> tuple[Tables, dict[st
         ("clean_assignments", t.assignments),
     ):
         publish_view(df, name)
-    t.sessions = warehouse.store(t.sessions, "sessionize_events", namespace="staging")
+    publish_view(t.sessions, "sessionize_events")
     marts = {name: warehouse.store(df, name) for name, df in t.marts().items()}
     report = warehouse.store(quality.quality_report(quality_relations(t, marts)), "quality_report")
     return t, marts, report
@@ -90,8 +90,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Every display and headline figure is read from the stored marts.
     """
     warehouse = Warehouse(spark)
-    t = Tables(spark, data_dir)
-    t.sessions = warehouse.store(t.sessions, "sessionize_events", namespace="staging")
+    t = Tables(spark, data_dir, store_sessions=True)
     marts = {name: warehouse.store(df, name) for name, df in t.marts().items()}
     displays = (
         ("funnel_report", reports.funnel_report(marts["funnel_conversion"])),
