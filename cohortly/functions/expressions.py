@@ -101,30 +101,52 @@ def percent(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(F.lit(100.0) * numerator.cast("double"), denominator.cast("double"))
 
 
-def normal_cdf(z: Column) -> Column:
-    """Standard normal distribution function, from the complementary error function.
+def normal_upper_tail(z: Column) -> Column:
+    """Upper tail ``1 - Phi(|z|)`` of the standard normal, as a pure column expression.
 
-    Uses the Chebyshev fit of erfc (Numerical Recipes, ``erfcc``), accurate to
-    about 1.2e-7 everywhere, as a pure column expression.
+    Hart's rational approximation (algorithm 5666, as given by West, "Better
+    approximations to cumulative normal functions", 2005) below |z| = 7.07 and
+    a continued fraction above it; relative error under 1e-8, absolute under
+    1e-14, so small p-values keep their digits instead of cancelling in ``1 - Phi``.
     """
-    x = F.abs(z) / F.lit(2.0**0.5)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
-    # Coefficients of the erfc fit, lowest order first.
-    coefficients = (
-        -1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-        0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277,
+    a = F.abs(z)
+    density = F.exp(-a * a / F.lit(2.0))
+    # Numerator and denominator coefficients of the rational fit, highest order first.
+    numerator = (
+        0.0352624965998911, 0.700383064443688, 6.37396220353165, 33.912866078383,
+        112.079291497871, 221.213596169931, 220.206867912376,
+    )
+    denominator = (
+        0.0883883476483184, 1.75566716318264, 16.064177579207, 86.7807322029461,
+        296.564248779674, 637.333633378831, 793.826512519948, 440.413735824752,
     )
-    poly = F.lit(coefficients[-1])
-    for a in reversed(coefficients[:-1]):
-        poly = F.lit(a) + t * poly
-    erfc = t * F.exp(-x * x + poly)
-    upper = F.lit(0.5) * erfc
-    return F.when(z.isNull(), None).when(z >= 0, F.lit(1.0) - upper).otherwise(upper)
+
+    def horner(coefficients):
+        acc = F.lit(coefficients[0])
+        for c in coefficients[1:]:
+            acc = acc * a + F.lit(c)
+        return acc
+
+    fraction = a + F.lit(0.65)
+    for k in (4.0, 3.0, 2.0, 1.0):
+        fraction = a + F.lit(k) / fraction
+    return (
+        F.when(z.isNull(), None)
+        .when(a > 37, F.lit(0.0))
+        .when(a < 7.07106781186547, density * horner(numerator) / horner(denominator))
+        .otherwise(density / fraction / F.lit(2.506628274631))
+    )
+
+
+def normal_cdf(z: Column) -> Column:
+    """Standard normal distribution function Phi(z)."""
+    tail = normal_upper_tail(z)
+    return F.when(z >= 0, F.lit(1.0) - tail).otherwise(tail)
 
 
 def two_sided_p_value(z: Column) -> Column:
     """Two-sided normal tail probability ``2 * (1 - Phi(|z|))``; null with z."""
-    return F.lit(2.0) * (F.lit(1.0) - normal_cdf(F.abs(z)))
+    return F.lit(2.0) * normal_upper_tail(z)
 
 
 def chi_square_1df_p_value(chi_square: Column) -> Column:
