@@ -166,3 +166,50 @@ def step_transition_times(sessions: DataFrame, steps: tuple[str, ...] = FUNNEL_S
             "max_seconds",
         )
     )
+
+
+def session_funnel_paths(sessions: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
+    """How many sessions follow each order of first reaching the funnel steps.
+
+    A session's path lists the funnel steps it contains, ordered by the time each
+    step was first reached (steps seen only on untimed events go last; ties keep
+    funnel order), joined by ``" > "``. A session with no funnel step has the
+    empty path. One conditional aggregate per session gives each step's first
+    time, so a session of any length reduces map-side to one row; with five
+    steps there are at most 326 distinct paths, so the share and rank are
+    computed over a result of bounded size.
+    """
+    keys = ["user_id", "session_id"]
+    firsts = sessions.groupBy(*keys).agg(
+        *[F.max(F.col("event_name") == s).alias(f"_r{i}") for i, s in enumerate(steps)],
+        *[F.min(F.when(F.col("event_name") == s, F.col("event_timestamp"))).alias(f"_t{i}") for i, s in enumerate(steps)],
+    )
+    entries = F.array(
+        *[
+            F.when(
+                F.col(f"_r{i}"),
+                F.struct(
+                    F.col(f"_t{i}").isNull().alias("untimed"),
+                    F.col(f"_t{i}").alias("at"),
+                    F.lit(i + 1).alias("step_order"),
+                    F.lit(s).alias("step"),
+                ),
+            )
+            for i, s in enumerate(steps)
+        ]
+    )
+    ordered = F.array_sort(F.filter(entries, lambda e: e.isNotNull()))
+    paths = firsts.select(
+        F.array_join(F.transform(ordered, lambda e: e["step"]), " > ").alias("path"),
+        F.size(ordered).alias("steps_in_path"),
+    )
+    counted = paths.groupBy("path", "steps_in_path").agg(F.count(F.lit(1)).alias("sessions"))
+    total = F.sum("sessions").over(Window.partitionBy())
+    rank = F.row_number().over(Window.orderBy(F.desc("sessions"), F.asc("path")))
+    return counted.select(
+        "path",
+        "steps_in_path",
+        "sessions",
+        round_half_up(percent(F.col("sessions"), total), 2).alias("pct_of_sessions"),
+        rank.alias("path_rank"),
+    )

@@ -118,6 +118,65 @@ def cohort_revenue_curves(users: DataFrame, transactions: DataFrame, status: str
     return weekly.withColumn("cumulative_revenue", F.sum("revenue").over(running).cast("decimal(38,2)"))
 
 
+def ltv_curves_by_variant(
+    users: DataFrame, transactions: DataFrame, arms: DataFrame, status: str = "completed"
+) -> DataFrame:
+    """Cumulative completed revenue per assigned user, by weeks since sign-up, per variant.
+
+    ``arms`` holds (user_id, variant) pairs. An arm's users are its distinct users
+    with a signup week; each (variant, week) row gives that week's buyers,
+    purchases and revenue, the running revenue total and that total over the arm's
+    users. Weeks run from the arm's earliest to its latest purchase week, so a
+    week without purchases still carries the running total. Payments are summed
+    per (user, week) before they meet the arms, so a heavy buyer adds one row per
+    active week to the join, not one per payment.
+    """
+    cohorts = first_cohorts(users).where(F.col("cohort_week").isNotNull()).select("user_id", "cohort_week")
+    members = arms.select("user_id", "variant").distinct().join(cohorts, "user_id", "inner")
+    arm_sizes = members.groupBy("variant").agg(F.count(F.lit(1)).alias("arm_users"))
+    per_user_week = (
+        transactions.where(
+            (F.col("status") == status)
+            & F.col("transaction_timestamp").isNotNull()
+            & F.col("user_id").isNotNull()
+        )
+        .groupBy("user_id", week_start("transaction_timestamp").alias("purchase_week"))
+        .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("purchases"))
+    )
+    rows = per_user_week.join(members, "user_id", "inner").withColumn(
+        "weeks_since_signup", F.floor(F.datediff("purchase_week", "cohort_week") / F.lit(7)).cast("int")
+    )
+    # Rows are unique per (user, variant, week) here, so a row count is a count of buyers.
+    weekly = rows.groupBy("variant", "weeks_since_signup").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum("revenue"), zero_money()).cast("decimal(38,2)").alias("revenue"),
+    )
+    grid = weekly.groupBy("variant").agg(
+        F.explode(F.sequence(F.min("weeks_since_signup"), F.max("weeks_since_signup"))).alias("weeks_since_signup")
+    )
+    curve = (
+        grid.join(arm_sizes, "variant", "inner")
+        .join(weekly, ["variant", "weeks_since_signup"], "left")
+        .select(
+            "variant",
+            "weeks_since_signup",
+            "arm_users",
+            F.coalesce(F.col("buyers"), F.lit(0)).cast("long").alias("buyers"),
+            F.coalesce(F.col("purchases"), F.lit(0)).cast("long").alias("purchases"),
+            F.coalesce(F.col("revenue"), zero_money()).alias("revenue"),
+        )
+    )
+    running = Window.partitionBy("variant").orderBy("weeks_since_signup").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cumulative = F.sum("revenue").over(running).cast("decimal(38,2)")
+    return curve.withColumn("cumulative_revenue", cumulative).withColumn(
+        "cumulative_revenue_per_user",
+        round_half_up(F.col("cumulative_revenue").cast("double") / F.col("arm_users").cast("double"), 2),
+    )
+
+
 def time_to_first_purchase(users: DataFrame, transactions: DataFrame, status: str = "completed") -> DataFrame:
     """Per distinct user: signup date, first completed payment time and the days between."""
     firsts = (

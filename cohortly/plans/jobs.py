@@ -302,6 +302,10 @@ def step_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.step_transition_times(Tables(spark, data_dir).sessions)
 
 
+def session_funnel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.session_funnel_paths(Tables(spark, data_dir).sessions)
+
+
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_active_users(Tables(spark, data_dir).events)
 
@@ -326,6 +330,12 @@ def cohort_revenue_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return ltv.cohort_revenue_curves(t.users, t.transactions)
 
 
+def ltv_curves_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    arms = experiments.experiment_assignments_of(t.assignments)
+    return ltv.ltv_curves_by_variant(t.users, t.transactions, arms)
+
+
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return activity.user_activity_profile(t.users, t.session_summary, t.transactions, t.assignments)
