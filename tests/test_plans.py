@@ -63,3 +63,23 @@ def test_sessionization_shuffles_raw_events_once(spark):
     # Exchanges that carry raw event rows: the dedup aggregate's and the one keyed
     # by (user, chunk); the rest move one small summary row per user-day.
     assert plan.count("Exchange hashpartitioning") <= 4
+
+
+def test_settings_keep_the_session_values(spark):
+    from cohortly.plans.settings import SETTINGS, apply_settings, shuffle_partitions_for
+
+    key = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(key, "64m")
+    applied = {}
+    try:
+        applied = apply_settings(spark)
+        assert spark.conf.get(key) == "64m"
+        assert key not in applied
+        for k, v in applied.items():
+            assert SETTINGS[k] == v and spark.conf.get(k) == v
+        assert apply_settings(spark) == {}
+    finally:
+        for k in [*applied, key]:
+            spark.conf.unset(k)
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
