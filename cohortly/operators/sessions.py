@@ -12,12 +12,14 @@ Instead each user's timeline is cut into slots ``gap_minutes + 1`` minutes wide.
 Two timed events in one slot are at most ``gap_minutes`` boundaries apart, so a
 session can only start at the first event of a slot: every timed event of a
 slot shares one session. Each slot is reduced to a one-row summary (first and
-last minute, plus the row count for the slot of untimed events); a per-user
-window over those summaries finds which slots start a session and the running
-session count. A user's summary count is bounded by the number of slots their
-activity spans, not by how many events they send, so the per-user step stays
-small for any user. Raw events move through one shuffle, keyed by
-(user, slot), which also serves the deduplication.
+last minute); a per-user window over those summaries finds which slots start
+a session and the running session count. A user's summary count is bounded by
+the number of slots their activity spans, not by how many events they send, so
+the per-user step stays small for any user. Raw events move through one
+shuffle, keyed by (user, slot), which also serves the deduplication; the
+summaries are aggregated map-side from the unshuffled rows (deduplication
+changes no slot's first or last minute), so only partial summaries cross the
+network for them.
 """
 
 from __future__ import annotations
@@ -42,10 +44,8 @@ def _with_slot(df: DataFrame, gap_minutes: int) -> DataFrame:
 
 def sessionize(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Label every cleaned event with ``session_id``; one output row per input row."""
-    slotted = _with_slot(
-        events.select("event_id", "user_id", "event_name", "event_timestamp"), gap_minutes
-    ).repartition("user_id", "_slot")
-    return _label(slotted, gap_minutes)
+    rows = _with_slot(events.select("event_id", "user_id", "event_name", "event_timestamp"), gap_minutes)
+    return _label(rows.repartition("user_id", "_slot"), gap_minutes, rows)
 
 
 def clean_and_sessionize(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -55,8 +55,8 @@ def clean_and_sessionize(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
     partitioning raw rows by (user, slot) serves both the deduplication and
     the sessionization.
     """
-    kept = raw.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull())
-    slotted = _with_slot(kept, gap_minutes).repartition("user_id", "_slot")
+    kept = _with_slot(raw.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull()), gap_minutes)
+    slotted = kept.repartition("user_id", "_slot")
     deduped = slotted.groupBy("user_id", "_slot", "_minute", "event_name", "event_timestamp").agg(
         F.min("event_id").alias("event_id")
     )
@@ -68,15 +68,19 @@ def clean_and_sessionize(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "_minute",
         "_slot",
     )
-    return _label(cleaned, gap_minutes)
+    return _label(cleaned, gap_minutes, kept)
 
 
-def _label(slotted: DataFrame, gap_minutes: int) -> DataFrame:
+def _label(slotted: DataFrame, gap_minutes: int, slots: DataFrame) -> DataFrame:
+    """Number the sessions of ``slotted`` (partitioned by user and slot).
+
+    ``slots`` holds the same (user, slot, minute) values before the shuffle; it is
+    aggregated on its own so the summaries combine map-side.
+    """
     untimed = F.col("_slot") == F.lit(_UNTIMED_SLOT)
-    summary = slotted.groupBy("user_id", "_slot").agg(
+    summary = slots.groupBy("user_id", "_slot").agg(
         F.min("_minute").alias("_first_minute"),
         F.max("_minute").alias("_last_minute"),
-        F.count(F.lit(1)).alias("_rows"),
     )
     by_user = Window.partitionBy("user_id").orderBy("_slot")
     summary = summary.withColumn("_prev_last", F.lag("_last_minute").over(by_user)).withColumn(
@@ -89,8 +93,10 @@ def _label(slotted: DataFrame, gap_minutes: int) -> DataFrame:
         .when(F.col("_first_minute") - F.col("_prev_last") > F.lit(gap_minutes), 1)
         .otherwise(0)
     )
-    # Every untimed event after the first starts a session of its own.
-    starts = head_start + F.when(untimed, F.col("_rows") - 1).otherwise(0)
+    # Every untimed event after the first starts a session of its own; the untimed
+    # slot is the user's last, so those starts precede no other slot and are
+    # counted by the position below instead.
+    starts = head_start
     cumulative = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = (
         summary.withColumn("_head", head_start)

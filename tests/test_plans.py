@@ -60,8 +60,10 @@ def test_sessionization_shuffles_raw_events_once(spark):
         plan = plan_text(jobs.sessionize_events(spark, data_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # Exchanges that carry raw event rows: the dedup aggregate's and the one keyed
-    # by (user, chunk); the rest move one small summary row per user-day.
+    # Raw event rows cross one exchange, keyed by (user, slot); the slot summaries
+    # are combined map-side before theirs, so only partial summaries move.
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert "partial_min(_minute" in plan and "partial_max(_minute" in plan
     assert plan.count("Exchange hashpartitioning") <= 4
 
 
