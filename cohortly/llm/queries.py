@@ -10,7 +10,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortly.llm import decontamination, language, mixing, simhash, token_files
+from cohortly.llm import (
+    decontamination,
+    embedding_links,
+    language,
+    language_model,
+    mixing,
+    personal_data,
+    simhash,
+    token_files,
+    toxicity,
+    web_archives,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +33,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.evaluate_languages(_table(spark, data_dir, "documents"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether it was held out from learning."""
+    return toxicity.evaluate_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of near duplicates and group of every embedding."""
+    return embedding_links.link_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back and describe each page's record."""
+    return web_archives.archive_round_trip(_table(spark, data_dir, "pages"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document, and whether it was held out from learning."""
+    return language_model.evaluate_scores(_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document."""
+    return personal_data.personal_data_digest(_table(spark, data_dir, "documents"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate and number of copies per document that bring the sources to flattened token shares."""
     documents = _table(spark, data_dir, "documents")
