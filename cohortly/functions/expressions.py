@@ -21,7 +21,8 @@ _MICROS_PER_MINUTE = 60_000_000
 
 # Leading or trailing characters of Unicode category Zs (space separators):
 # the ASCII space, no-break space, thin spaces and the like, but not tabs.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# \z is the very end; $ would also match before a final newline.
+_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+\z"
 
 
 def col_of(c: str | Column) -> Column:

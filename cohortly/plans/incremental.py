@@ -3,21 +3,21 @@
 Batches of new raw rows are merged into stored state instead of rebuilding from
 all history:
 
-* ``SessionStore`` keeps, per hash bucket of users, the deduplication survivors
-  (keyed on the raw user, name and time, smallest event_id wins) and the
-  sessionized events. A batch rewrites only the buckets of the users it
-  touches, and re-sessionizes those users over their whole stored history,
-  because a late row can merge or split sessions and renumber later ones.
-* ``LtvStore`` keeps per-user completed-payment totals as numbered versions; a
-  batch writes the next version, so a batch is either wholly in a version or
-  not at all, and a restart resumes after the last complete version.
-
-Both record progress after each batch and can be stopped and restarted.
+* ``SessionStore`` appends each batch's deduplicated events, and new sessions
+  for the users it touches, computed over their whole history: a late row can
+  merge or split sessions and renumber later ones.
+* Payment totals are stored per user and month. A month whose rows changed is
+  summed again and replaces its earlier totals.
+
+Progress is a count and checksum per arrival day or payment month, so any part
+of the input that gained rows since the last run is found and merged, wherever
+the new rows fall. All state is in ``BatchLog`` tables, which a stop at any
+point leaves whole.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ from cohortly.operators.ltv import completed_totals, finish_user_ltv
 from cohortly.operators.sessions import sessionize
 from cohortly.sources.raw import read_raw
 from cohortly.sources.sinks import checkpoint_root
-from cohortly.sources.state import BucketedTable, bucket_of, path_exists, read_text, write_text
+from cohortly.sources.state import BatchLog, latest_per
 
 SURVIVORS = StructType(
     [
@@ -52,58 +52,37 @@ SESSIONS = StructType(
 )
 LTV_TOTALS = StructType(
     [
+        StructField("part", StringType()),
         StructField("user_id", StringType()),
         StructField("ltv", DecimalType(38, 2)),
         StructField("completed_transaction_count", LongType()),
     ]
 )
+PARTS = StructType([StructField("part", StringType()), StructField("n", LongType()), StructField("digest", LongType())])
+
+
+def first_event_ids(rows: DataFrame) -> DataFrame:
+    """One row per raw user, name and time: that with the smallest event id."""
+    smallest = [F.min(c).alias(c) for c in ("event_id", "batch") if c in rows.columns]
+    return rows.groupBy("user_id", "raw_event_name", "event_timestamp").agg(*smallest)
 
 
 class SessionStore:
-    """Stored deduplication survivors and sessions, updated one batch of raw events at a time."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.spark = spark
-        self.root = root
-        self.survivors = BucketedTable(spark, os.path.join(root, "survivors"), SURVIVORS, "user_id", buckets)
-        self.sessions = BucketedTable(spark, os.path.join(root, "sessions"), SESSIONS, "user_id", buckets)
-
-    def merge(self, raw_batch: DataFrame, with_sessions: bool = True) -> DataFrame | None:
-        """Upsert raw event rows; re-sessionize every user in the touched buckets.
-
-        Returns the new sessionized rows of the touched buckets (materialised),
-        for tables derived from them; call ``finish`` once those are updated.
-        """
-        kept = raw_batch.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull()).select(
-            "user_id",
-            F.col("event_name").alias("raw_event_name"),
-            "event_timestamp",
-            "event_id",
-        )
-        touched = self.survivors.touched(kept)
-        existing = self.survivors.read(touched).drop("bucket")
-        merged = (
-            existing.unionByName(kept)
-            .groupBy("user_id", "raw_event_name", "event_timestamp")
-            .agg(F.min("event_id").alias("event_id"))
-            .withColumn("bucket", bucket_of("user_id", self.survivors.buckets))
-        )
-        staged = self.survivors.replace_buckets(merged)
+    """Stored deduplicated events and sessions, extended one batch of raw events at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.survivors = BatchLog(spark, os.path.join(root, "survivors"), SURVIVORS, first_event_ids)
+        self.sessions = BatchLog(spark, os.path.join(root, "sessions"), SESSIONS, latest_per("user_id"))
+
+    def merge(self, raw_batch: DataFrame, batch: int, with_sessions: bool = True) -> DataFrame | None:
+        """Add raw event rows and label the sessions of every user among them anew; returns those users' sessions."""
+        kept = raw_batch.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull())
+        kept = kept.select("user_id", F.col("event_name").alias("raw_event_name"), "event_timestamp", "event_id")
+        stored = self.survivors.write(first_event_ids(kept), batch)
         if not with_sessions:
             return None
-        cleaned = staged.select(
-            "event_id",
-            "user_id",
-            normalise_label("raw_event_name").alias("event_name"),
-            "event_timestamp",
-        )
-        relabelled = sessionize(cleaned).withColumn("bucket", bucket_of("user_id", self.sessions.buckets))
-        return self.sessions.replace_buckets(relabelled)
-
-    def finish(self) -> None:
-        """Remove this batch's staging folders."""
-        self.survivors.drop_staging()
-        self.sessions.drop_staging()
+        touched = self.cleaned_events().join(stored.select("user_id").distinct(), "user_id", "left_semi")
+        return self.sessions.write(sessionize(touched), batch)
 
     def cleaned_events(self) -> DataFrame:
         return self.survivors.read().select(
@@ -111,138 +90,65 @@ class SessionStore:
         )
 
     def sessionized_events(self) -> DataFrame:
-        return self.sessions.read().select(*SESSIONS.names)
-
+        return self.sessions.read()
 
-def _progress(spark: SparkSession, root: str) -> dict:
-    text = read_text(spark, os.path.join(root, "progress.json"))
-    return json.loads(text) if text else {}
 
+def changed_parts(rows: DataFrame, part: str, merged: BatchLog) -> DataFrame:
+    """``(part, n, digest)`` for each value of the ``part`` column whose rows differ from those merged before."""
+    digest = F.sum(F.shiftright(F.xxhash64(*rows.columns), 24)).alias("digest")
+    now = rows.groupBy(part).agg(F.count("*").alias("n"), digest)
+    return now.join(merged.read(), ["part", "n", "digest"], "left_anti")
 
-def _record(spark: SparkSession, root: str, progress: dict) -> None:
-    write_text(spark, os.path.join(root, "progress.json"), json.dumps(progress))
 
+def merge_event_batches(spark: SparkSession, raw_events: DataFrame, root: str, days_per_batch: int = 14) -> SessionStore:
+    """Merge the arrival days that have new rows into the store at ``root``, in order, a few days per batch.
 
-def arrival_batches(raw_events: DataFrame, days_per_batch: int) -> list[tuple[str, str]]:
-    """Consecutive received_at day ranges ``[start, end)`` covering every arrival day.
-
-    Only the first and last arrival day reach the driver; the ranges are
-    computed from them.
-    """
-    import datetime as dt
-
-    span = raw_events.agg(
-        F.min(F.col("received_at").cast("date")).alias("lo"), F.max(F.col("received_at").cast("date")).alias("hi")
-    ).first()
-    if span is None or span["lo"] is None:
-        return []
-    out = []
-    day = span["lo"]
-    while day <= span["hi"]:
-        end = day + dt.timedelta(days=days_per_batch)
-        out.append((day.isoformat(), end.isoformat()))
-        day = end
-    return out
-
-
-def merge_event_batches(
-    spark: SparkSession, raw_events: DataFrame, root: str, days_per_batch: int = 14, buckets: int = 16
-) -> SessionStore:
-    """Merge raw events into the store at ``root`` in arrival order, batch by batch.
-
-    Progress (the last merged range) is recorded after each batch; a rerun
-    skips ranges already merged, and re-merging a range is harmless because
-    the merge is idempotent.
+    A day counts as merged once its batch is stored; merging a row again changes nothing.
     """
-    store = SessionStore(spark, root, buckets)
-    progress = _progress(spark, root)
-    done_until = progress.get("merged_until")
-    arrival_day = F.col("received_at").cast("date")
-    for start, end in arrival_batches(raw_events, days_per_batch):
-        if done_until is not None and end <= done_until:
-            continue
-        batch = raw_events.where((arrival_day >= F.lit(start).cast("date")) & (arrival_day < F.lit(end).cast("date")))
-        store.merge(batch)
-        store.finish()
-        done_until = end
-        _record(spark, root, {"merged_until": end})
+    store = SessionStore(spark, root)
+    merged = BatchLog(spark, os.path.join(root, "merged"), PARTS, latest_per("part"))
+    rows = raw_events.withColumn("part", F.date_format("received_at", "yyyy-MM-dd"))
+    # One row per day of arrival.
+    days = changed_parts(rows, "part", merged).orderBy("part").collect()
+    for i in range(0, len(days), days_per_batch):
+        some = days[i : i + days_per_batch]
+        number = max(store.survivors.next_batch(), store.sessions.next_batch())
+        store.merge(rows.where(F.col("part").isin([d["part"] for d in some])), number)
+        merged.write(spark.createDataFrame(some, PARTS), merged.next_batch())
     return store
 
 
 def incremental_event_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge event_log into stored cleaned and sessionized events, two arrival weeks per batch."""
-    root = os.path.join(checkpoint_root(spark), "incremental_event_merge", _slug(data_dir))
-    store = merge_event_batches(spark, read_raw(spark, data_dir, "event_log"), root)
-    return store.sessionized_events()
-
-
-class LtvStore:
-    """Per-user completed-payment totals, one numbered version per merged batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _version_path(self, k: int) -> str:
-        return os.path.join(self.root, f"v{k:06d}")
-
-    def latest(self) -> int:
-        k = _progress(self.spark, self.root).get("version", 0)
-        # A version written after the last progress record is complete if it has _SUCCESS.
-        while path_exists(self.spark, os.path.join(self._version_path(k + 1), "_SUCCESS")):
-            k += 1
-        return k
-
-    def totals(self, k: int | None = None) -> DataFrame:
-        k = self.latest() if k is None else k
-        if k == 0:
-            return self.spark.createDataFrame([], LTV_TOTALS)
-        return self.spark.read.schema(LTV_TOTALS).parquet(self._version_path(k))
-
-    def add_batch(self, k: int, payments: DataFrame) -> None:
-        """Write version ``k`` = version ``k - 1`` plus this batch's completed totals."""
-        batch_totals = completed_totals(payments)
-        merged = (
-            self.totals(k - 1)
-            .unionByName(batch_totals)
-            .groupBy("user_id")
-            .agg(
-                F.sum("ltv").cast("decimal(38,2)").alias("ltv"),
-                F.sum("completed_transaction_count").cast("long").alias("completed_transaction_count"),
-            )
-        )
-        merged.write.mode("overwrite").parquet(self._version_path(k))
-        _record(self.spark, self.root, {"version": k})
-
-
-def payment_batches(raw_payments: DataFrame) -> list[str | None]:
-    """Batch keys: each transaction month present (as 'YYYY-MM'), then null-time rows."""
-    months = (
-        raw_payments.select(F.date_format("transaction_timestamp", "yyyy-MM").alias("m")).distinct().orderBy(
-            F.col("m").asc_nulls_last()
-        )
+    root = os.path.join(checkpoint_root(spark), "incremental_event_merge", folder_key(data_dir))
+    return merge_event_batches(spark, read_raw(spark, data_dir, "event_log"), root).sessionized_events()
+
+
+def merge_payment_batches(spark: SparkSession, raw_payments: DataFrame, root: str) -> DataFrame:
+    """Completed totals per user over all payments, of which only months with changed rows are summed again."""
+    totals = BatchLog(spark, os.path.join(root, "totals"), LTV_TOTALS, latest_per("part"))
+    merged = BatchLog(spark, os.path.join(root, "merged"), PARTS, latest_per("part"))
+    month = F.coalesce(F.date_format("transaction_timestamp", "yyyy-MM"), F.lit("untimed"))
+    payments = clean_transactions(raw_payments).withColumn("part", month)
+    # One row per month.
+    for part in changed_parts(payments, "part", merged).orderBy("part").collect():
+        batch = completed_totals(payments.where(F.col("part") == part["part"])).withColumn("part", F.lit(part["part"]))
+        totals.write(batch, totals.next_batch())
+        merged.write(spark.createDataFrame([part], PARTS), merged.next_batch())
+    return totals.read().groupBy("user_id").agg(
+        F.sum("ltv").cast("decimal(38,2)").alias("ltv"),
+        F.sum("completed_transaction_count").cast("long").alias("completed_transaction_count"),
     )
-    return [r["m"] for r in months.collect()]
 
 
 def incremental_payment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge payments month by month into stored per-user totals, then attach them to every user row."""
-    root = os.path.join(checkpoint_root(spark), "incremental_payment_merge", _slug(data_dir))
-    store = LtvStore(spark, root)
-    cleaned = clean_transactions(read_raw(spark, data_dir, "payments"))
-    month = F.date_format("transaction_timestamp", "yyyy-MM")
-    keys = payment_batches(cleaned)
-    done = store.latest()
-    for k, key in enumerate(keys, start=1):
-        if k <= done:
-            continue
-        batch = cleaned.where(month.isNull() if key is None else month == key)
-        store.add_batch(k, batch)
-    cohorts = signup_cohorts(clean_users(read_raw(spark, data_dir, "app_users")))
-    return finish_user_ltv(cohorts, store.totals())
-
-
-def _slug(path: str) -> str:
-    import hashlib
-
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+    root = os.path.join(checkpoint_root(spark), "incremental_payment_merge", folder_key(data_dir))
+    totals = merge_payment_batches(spark, read_raw(spark, data_dir, "payments"), root)
+    return finish_user_ltv(signup_cohorts(clean_users(read_raw(spark, data_dir, "app_users"))), totals)
+
+
+def folder_key(path: str) -> str:
+    """A short name for a source folder that does not depend on where the job is started."""
+    full = path if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(full.encode("utf-8")).hexdigest()[:12]

@@ -8,8 +8,6 @@ reuse its exchanges) wherever it is needed.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +58,7 @@ class Tables:
         labelled = sessions.clean_and_sessionize(self.raw("event_log"))
         if not self.store_sessions:
             return labelled
-        # Keyed by the source folder, so builds over different raw tables do not meet.
-        digest = hashlib.sha1(os.path.abspath(self.data_dir).encode("utf-8")).hexdigest()[:12]
-        return Warehouse(self.spark).store(labelled, "sessionize_events", namespace=f"staging/{digest}")
+        return Warehouse(self.spark).store(labelled, "sessionize_events", namespace="staging")
 
     @cached_property
     def session_summary(self) -> DataFrame:

@@ -1,17 +1,21 @@
 """Where results are stored: a warehouse folder of Parquet tables, CSV exports and checkpoints.
 
-A stored table is written whole with mode ``overwrite`` and read back, so the
-returned DataFrame no longer depends on the lineage that built it: a lost
-executor recomputes from the stored files, not from the raw tables.
+A stored table is written whole and read back, so the returned DataFrame no
+longer depends on the lineage that built it: a lost executor recomputes from the
+stored files, not from the raw tables. Each version has a folder of its own, so
+results read from an earlier version stay readable after a rebuild.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortly.sources.raw import CSV_OPTIONS
+from cohortly.sources.state import committed_folders, write_committed
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -32,10 +36,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 class Warehouse:
-    """Named Parquet tables under ``<root>/<namespace>/<name>``.
+    """Named Parquet tables under ``<root>/<namespace>/<name>``, a folder per version.
 
-    ``store`` replaces a table whole and registers a temporary view of the same
-    name, so later SQL and DataFrame code read the stored rows.
+    ``store`` adds a version and registers a temporary view of the table's name;
+    ``read`` finds the latest complete version from any session. Old versions
+    are left for the warehouse's owner to remove once nothing reads them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -46,20 +51,18 @@ class Warehouse:
         return os.path.join(self.root, namespace, name)
 
     def store(self, df: DataFrame, name: str, namespace: str = "marts") -> DataFrame:
-        path = self.path(name, namespace)
-        df.write.mode("overwrite").parquet(path)
-        stored = self.spark.read.parquet(path)
+        version = f"{self.path(name, namespace)}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+        write_committed(df, version)
+        stored = self.spark.read.parquet(version)
         stored.createOrReplaceTempView(name)
         return stored
 
-    def exists(self, name: str, namespace: str = "marts") -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name, namespace))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path.suffix("/_SUCCESS"))
-
     def read(self, name: str, namespace: str = "marts") -> DataFrame:
-        return self.spark.read.parquet(self.path(name, namespace))
+        path = self.path(name, namespace)
+        versions = committed_folders(self.spark, path)
+        if not versions:
+            raise FileNotFoundError(f"no stored table {path}")
+        return self.spark.read.parquet(f"{path}/{versions[-1]}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

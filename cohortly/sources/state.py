@@ -1,30 +1,23 @@
-"""Stored tables that are updated in place, one hash bucket of keys at a time.
-
-A ``BucketedTable`` is a Parquet table partitioned by ``bucket = pmod(xxhash64(key), n)``.
-An update reads only the buckets a batch touches (partition pruning), computes
-their new contents, writes them to a staging folder first (so the new rows no
-longer depend on the files about to be replaced) and then swaps them in with a
-dynamic partition overwrite. Untouched buckets are never rewritten, so the cost
-of a batch follows the keys it touches, not the size of the table.
-
-Updates must be idempotent (re-applying a batch gives the same table), which is
-what makes a job that stops between the swap and its progress record safe to
-rerun.
+"""Stored tables that grow batch by batch and are merged when they are read.
+
+A ``BatchLog`` keeps each batch's rows in a folder of their own and never
+touches an earlier folder. A folder counts from the moment its marker file
+exists, so a job can stop at any point: what was committed stays, and what was
+not is written again. Each batch is one ordinary distributed write.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
+from pyspark.sql.types import LongType, StructField, StructType
 
-def bucket_of(key: str | Column, buckets: int) -> Column:
-    k = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
+# With more folders than this, the next batch first merges the older ones into one.
+FOLD_AFTER = 50
+_MARKER = "_COMMITTED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,86 +26,73 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
+def write_committed(df: DataFrame, folder: str) -> None:
+    """Write a new folder of Parquet files, then mark it as complete."""
+    df.write.parquet(folder)
+    marker, fs = _fs(df.sparkSession, f"{folder}/{_MARKER}")
+    fs.create(marker, True).close()
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    p, fs = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete folders under ``root``, in order."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return sorted(n for n in names if fs.exists(_fs(spark, f"{root}/{n}/{_MARKER}")[0]))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file whole, replacing it (used for progress records)."""
-    p, fs = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
+def latest_per(key: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge in which a key's rows from its last batch replace its earlier ones."""
 
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(key).agg(F.max("batch").alias("batch"))
+        return rows.join(newest, [key, "batch"], "left_semi")
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-    )
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
-class BucketedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int = 16):
+    return merge
+
+
+class BatchLog:
+    """Rows of numbered batches under ``path``; ``merge`` reduces those of several batches to the ones that count.
+
+    Writing a batch number again is harmless if its rows are the same: one of
+    the copies is read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
         self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.key = key
-        self.buckets = buckets
-
-    def read(self, buckets: DataFrame | None = None) -> DataFrame:
-        """The stored rows (with their ``bucket`` column), optionally only some buckets."""
-        if not path_exists(self.spark, self.path):
-            empty = self.spark.createDataFrame([], self.schema)
-            return empty.withColumn("bucket", F.lit(0)).limit(0)
-        with_bucket = StructType([*self.schema.fields, StructField("bucket", IntegerType())])
-        stored = self.spark.read.schema(with_bucket).parquet(self.path)
-        if buckets is None:
-            return stored
-        return stored.join(F.broadcast(buckets), "bucket", "left_semi")
-
-    def touched(self, batch: DataFrame) -> DataFrame:
-        """Distinct buckets of a batch: at most ``self.buckets`` rows, safe to broadcast."""
-        return batch.select(bucket_of(self.key, self.buckets).alias("bucket")).distinct()
-
-    def replace_buckets(self, rows: DataFrame) -> DataFrame:
-        """Swap in new contents for the buckets present in ``rows`` (which carry ``bucket``).
-
-        Returns the staged rows, already materialised, for follow-up work.
-        """
-        staging = f"{self.path.rstrip('/')}__staging_{uuid.uuid4().hex}"
-        # One shuffle by bucket: each bucket is then written by one task, as one file.
-        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
-        self._staging = staging
-        return staged
-
-    def drop_staging(self) -> None:
-        staging = getattr(self, "_staging", None)
-        if staging:
-            remove_own_folder(self.spark, staging)
-            self._staging = None
+        self.path = path.rstrip("/")
+        self.names = schema.names
+        self.schema = StructType([*schema.fields, StructField("batch", LongType())])
+        self.merge = merge
+
+    def _folders(self) -> dict[int, str]:
+        """A folder per batch, from the last one that also holds all batches before it."""
+        found: dict[int, str] = {}
+        for name in committed_folders(self.spark, self.path):
+            batch, kind, _ = name.split("-")
+            if kind == "all":
+                found = {b: n for b, n in found.items() if b > int(batch)}
+            found.setdefault(int(batch), name)
+        return found
+
+    def next_batch(self) -> int:
+        return max(self._folders(), default=-1) + 1
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders]))
+
+    def read(self) -> DataFrame:
+        """The merged rows of all complete batches."""
+        return self._rows(list(self._folders().values())).select(*self.names)
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch and return its stored rows."""
+        older = {b: name for b, name in self._folders().items() if b < batch}
+        if len(older) > FOLD_AFTER:
+            write_committed(self._rows(list(older.values())), f"{self.path}/{max(older):012d}-all-{uuid.uuid4().hex}")
+        folder = f"{self.path}/{batch:012d}-one-{uuid.uuid4().hex}"
+        write_committed(rows.select(*self.names, F.lit(batch).cast("long").alias("batch")), folder)
+        return self.spark.read.schema(self.schema).parquet(folder).select(*self.names)

@@ -8,12 +8,12 @@ idempotent merge into state keyed by user, event id or batch id, so a late row
 updates whatever it belongs to (a session, a week, an hour window) and a
 replayed batch changes nothing.
 
-* Sessions, funnel counts, retention and A/B results keep a bucketed
-  ``SessionStore`` plus per-bucket derived tables (session flags, weekly
-  activity, per-user completions) and aggregate those small tables on read.
+* Sessions, funnel counts, retention and A/B results keep a ``SessionStore``
+  plus tables derived from the sessions of each batch's users (session flags,
+  weekly activity, per-user completions) and aggregate those small tables on read.
 * LTV and hourly counts write each batch's partial aggregates under its batch
   id (rewriting a batch id replaces it) and merge them on read.
-* Event-id deduplication keeps the best row per id in a bucketed table.
+* Event-id deduplication stores each batch's best row per id and picks the best of all on read.
 * Routing uses two exactly-once file sinks.
 """
 
@@ -28,12 +28,12 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from cohortly.functions.expressions import FUNNEL_STEPS, hour_start, normalise_label, ntz_micros, week_start
 from cohortly.operators.cleaning import clean_assignments, clean_transactions, clean_users
 from cohortly.operators.cohorts import retention_cohorts, signup_cohorts
-from cohortly.operators.experiments import experiment_results
+from cohortly.operators.experiments import experiment_results, user_completions
 from cohortly.operators.funnel import _flag_aggregates, _unpivot_totals, step_columns
 from cohortly.operators.ltv import completed_totals, finish_user_ltv
 from cohortly.plans.incremental import SessionStore
 from cohortly.sources.schemas import EVENT_LOG, PAYMENTS
-from cohortly.sources.state import BucketedTable, bucket_of
+from cohortly.sources.state import BatchLog, latest_per
 
 LATE_AFTER_MICROS = 3_600_000_000
 
@@ -75,84 +75,59 @@ COMPLETIONS = StructType(
 )
 
 
-class StreamingSessions:
-    """A ``SessionStore`` plus tables derived per bucket from its sessions."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, with_sessions: bool = True):
-        self.spark = spark
-        self.store = SessionStore(spark, os.path.join(root, "store"), buckets)
-        self.with_sessions = with_sessions
-        self.flags = BucketedTable(spark, os.path.join(root, "flags"), FLAGS, "user_id", buckets)
-        self.activity = BucketedTable(spark, os.path.join(root, "activity"), ACTIVITY, "user_id", buckets)
-        self.completions = BucketedTable(spark, os.path.join(root, "completions"), COMPLETIONS, "user_id", buckets)
-        self.derive: tuple[str, ...] = ()
-
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        sessions = self.store.merge(batch, with_sessions=self.with_sessions)
-        if sessions is not None:
-            buckets = self.store.sessions.buckets
-            if "flags" in self.derive:
-                flags = sessions.groupBy("user_id", "session_id").agg(*_flag_aggregates(FUNNEL_STEPS))
-                self.flags.replace_buckets(flags.withColumn("bucket", bucket_of("user_id", buckets)))
-            if "activity" in self.derive:
-                weeks = sessions.select(
-                    "user_id", week_start("event_timestamp").alias("activity_week")
-                ).distinct()
-                self.activity.replace_buckets(weeks.withColumn("bucket", bucket_of("user_id", buckets)))
-            if "completions" in self.derive:
-                per_session = sessions.groupBy("user_id", "session_id").agg(
-                    F.max(F.when(F.col("event_name") == "checkout_complete", 1).otherwise(0)).alias("_done")
-                )
-                per_user = per_session.groupBy("user_id").agg(
-                    F.count(F.lit(1)).alias("total_sessions"), F.sum("_done").cast("long").alias("completed_sessions")
-                )
-                self.completions.replace_buckets(per_user.withColumn("bucket", bucket_of("user_id", buckets)))
-            for table in (self.flags, self.activity, self.completions):
-                table.drop_staging()
-        self.store.finish()
+def session_flags(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy("user_id", "session_id").agg(*_flag_aggregates(FUNNEL_STEPS))
+
+
+def active_weeks(sessions: DataFrame) -> DataFrame:
+    return sessions.select("user_id", week_start("event_timestamp").alias("activity_week")).distinct()
 
 
 def _sessions_job(
-    spark: SparkSession, source_dir: str, state_root: str, derive: tuple[str, ...] = (), with_sessions: bool = True
-) -> StreamingSessions:
-    state = StreamingSessions(spark, os.path.join(state_root, "state"), with_sessions=with_sessions)
-    state.derive = derive
-    run_to_end(file_stream(spark, source_dir, EVENT_LOG), state.on_batch, os.path.join(state_root, "checkpoint"))
-    return state
+    spark: SparkSession, source_dir: str, state_root: str, schema: StructType | None = None, derive=None, with_sessions: bool = True
+) -> tuple[SessionStore, BatchLog | None]:
+    """Run the session store over the stream; ``derive`` makes a further stored table from each batch's sessions."""
+    store = SessionStore(spark, os.path.join(state_root, "state"))
+    derived = BatchLog(spark, os.path.join(state_root, "derived"), schema, latest_per("user_id")) if derive else None
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        sessions = store.merge(batch, batch_id, with_sessions)
+        if derived:
+            derived.write(derive(sessions), batch_id)
+
+    run_to_end(file_stream(spark, source_dir, EVENT_LOG), on_batch, os.path.join(state_root, "checkpoint"))
+    return store, derived
 
 
 def stream_clean_events(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
     """Cleaned events kept up to date from the event stream (dedup on raw user, name, time)."""
-    return _sessions_job(spark, source_dir, state_root, with_sessions=False).store.cleaned_events()
+    return _sessions_job(spark, source_dir, state_root, with_sessions=False)[0].cleaned_events()
 
 
 def stream_sessionize_events(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
     """Sessionized events kept up to date; late rows re-sessionize their user."""
-    return _sessions_job(spark, source_dir, state_root).store.sessionized_events()
+    return _sessions_job(spark, source_dir, state_root)[0].sessionized_events()
 
 
 def stream_funnel_conversion(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
     """Funnel counts from per-session flags that each batch refreshes for the users it touches."""
-    state = _sessions_job(spark, source_dir, state_root, derive=("flags",))
-    flags = state.flags.read()
-    totals = flags.agg(*[F.sum(c).alias(c) for c in step_columns(FUNNEL_STEPS)])
+    _, flags = _sessions_job(spark, source_dir, state_root, FLAGS, session_flags)
+    totals = flags.read().agg(*[F.sum(c).alias(c) for c in step_columns(FUNNEL_STEPS)])
     return _unpivot_totals(totals, FUNNEL_STEPS, "sessions_reached", [])
 
 
 def stream_retention_cohorts(spark: SparkSession, source_dir: str, users: DataFrame, state_root: str) -> DataFrame:
     """Weekly retention from a stored (user, week) activity table refreshed per batch."""
-    state = _sessions_job(spark, source_dir, state_root, derive=("activity",))
-    activity = state.activity.read().select("user_id", "activity_week")
-    return retention_cohorts(signup_cohorts(clean_users(users)), activity)
+    _, activity = _sessions_job(spark, source_dir, state_root, ACTIVITY, active_weeks)
+    return retention_cohorts(signup_cohorts(clean_users(users)), activity.read())
 
 
 def stream_experiment_results(
     spark: SparkSession, source_dir: str, assignments: DataFrame, state_root: str
 ) -> DataFrame:
     """A/B results from stored per-user session counts refreshed per batch."""
-    state = _sessions_job(spark, source_dir, state_root, derive=("completions",))
-    completions = state.completions.read().drop("bucket")
-    return experiment_results(completions, clean_assignments(assignments))
+    _, completions = _sessions_job(spark, source_dir, state_root, COMPLETIONS, user_completions)
+    return experiment_results(completions.read(), clean_assignments(assignments))
 
 
 # ---------------------------------------------------------------- per-batch partial aggregates
@@ -218,23 +193,21 @@ def _best_row_key() -> F.Column:
     return F.struct(*parts)
 
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per event id: its earliest delivery."""
+    best = rows.groupBy("event_id").agg(F.min(F.struct(_best_row_key(), *rows.drop("event_id").columns)).alias("k"))
+    return best.select("event_id", *[F.col(f"k.{c}") for c in rows.columns if c != "event_id"])
+
+
 def stream_dedup_event_ids(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
     """One row per event id: its earliest-received delivery, remembered across batches and restarts."""
-    table = BucketedTable(spark, os.path.join(state_root, "state"), DEDUP, "event_id", 16)
+    log = BatchLog(spark, os.path.join(state_root, "state"), EVENT_LOG, first_deliveries)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("event_id").isNotNull())
-        touched = table.touched(rows)
-        candidates = table.read(touched).drop("bucket").unionByName(rows)
-        best = candidates.groupBy("event_id").agg(F.min(_best_row_key()).alias("k"))
-        merged = best.select(
-            "event_id", "k.user_id", "k.event_name", "k.event_timestamp", "k.received_at"
-        ).withColumn("bucket", bucket_of("event_id", table.buckets))
-        table.replace_buckets(merged)
-        table.drop_staging()
+        log.write(first_deliveries(batch.where(F.col("event_id").isNotNull())), batch_id)
 
     run_to_end(file_stream(spark, source_dir, EVENT_LOG), on_batch, os.path.join(state_root, "checkpoint"))
-    return table.read().select(*EVENT_LOG.names)
+    return log.read()
 
 
 def route_of() -> F.Column:

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cohortly.functions.expressions import trim_spaces
 from cohortly.operators import quality
+from cohortly.operators.cleaning import clean_transactions
+from cohortly.operators.ltv import completed_totals
+from cohortly.operators.sessions import clean_and_sessionize
 from cohortly.plans import incremental, jobs, warehouse
+from cohortly.sources import state
 from cohortly.sources.raw import read_csv, read_raw
 from cohortly.sources.schemas import EVENT_LOG
-from cohortly.sources.sinks import export_csv
+from cohortly.sources.sinks import Warehouse, export_csv
 from tests.conftest import data_root
 
 
@@ -45,7 +52,7 @@ def test_warehouse_build_counts_and_stored_marts(spark, sf001):
     counts = {r["relation"]: r["row_count"] for r in warehouse.warehouse_build(spark, sf001).collect()}
     assert counts["funnel_conversion"] == 5
     assert counts["clean_events"] == counts["sessionize_events"] == jobs.clean_events(spark, sf001).count()
-    stored = spark.read.parquet(os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "marts", "cohort_ltv"))
+    stored = Warehouse(spark).read("cohort_ltv")
     assert rows(stored) == rows(jobs.cohort_ltv(spark, sf001))
 
 
@@ -104,23 +111,70 @@ def test_export_sessions_csv_reads_back_the_sessions(spark):
     assert rows(warehouse.export_sessions_csv(spark, odd)) == rows(jobs.sessionize_events(spark, odd))
 
 
-def test_incremental_event_merge_resumes_after_a_stop(spark, tmp_path):
+def test_earlier_results_stay_readable_after_a_rebuild(spark, sf001):
+    odd = os.path.join(data_root(), "odd")
+    first = jobs.funnel_conversion(spark, sf001)
+    ordered = jobs.ordered_funnel(spark, sf001)
+    wanted = rows(jobs.funnel_conversion(spark, sf001))
+    warehouse.warehouse_build(spark, odd)
+    assert rows(first) == wanted != rows(Warehouse(spark).read("funnel_conversion"))
+    assert ordered.count() == 5
+
+
+def test_two_builds_over_one_folder_at_once(spark):
+    odd = os.path.join(data_root(), "odd")
+    with ThreadPoolExecutor(2) as pool:
+        both = [pool.submit(lambda: rows(job(spark, odd))) for job in (warehouse.warehouse_build, warehouse.warehouse_build)]
+        first, second = (b.result() for b in both)
+    assert first == second and len(first) == 10
+
+
+def test_event_merge_finds_new_rows_wherever_they_arrive(spark, tmp_path):
     odd = os.path.join(data_root(), "odd")
     raw = read_raw(spark, odd, "event_log")
-    root = str(tmp_path / f"events-{uuid.uuid4().hex[:6]}")
-    batches = incremental.arrival_batches(raw, 7)
-    # Stop after the first two batches, then run again to the end.
-    cut = batches[1][1]
-    incremental.merge_event_batches(
-        spark, raw.where(raw.received_at.cast("date") < cut), root, days_per_batch=7
-    )
-    store = incremental.merge_event_batches(spark, raw, root, days_per_batch=7)
-    assert rows(store.sessionized_events()) == rows(jobs.sessionize_events(spark, odd))
+    root = str(tmp_path / "events")
+    # Every third row is missing at first, and so is all that arrives after a time inside a day.
+    early = raw.where(F.pmod(F.xxhash64("event_id"), F.lit(3)) != 0).where("received_at < timestamp_ntz'2026-05-13 11:00:00'")
+    for known in (raw.where("false"), early, raw, raw):
+        store = incremental.merge_event_batches(spark, known, root, days_per_batch=60)
+        assert rows(store.sessionized_events()) == rows(clean_and_sessionize(known))
     assert rows(store.cleaned_events()) == rows(jobs.clean_events(spark, odd))
 
 
-def test_incremental_payment_merge_does_not_add_a_batch_twice(spark):
+def test_a_stop_between_steps_of_a_merge_loses_nothing(spark, tmp_path, monkeypatch):
     odd = os.path.join(data_root(), "odd")
-    first = rows(incremental.incremental_payment_merge(spark, odd))
-    again = rows(incremental.incremental_payment_merge(spark, odd))
-    assert first == again == rows(jobs.user_ltv(spark, odd))
+    raw = read_raw(spark, odd, "event_log")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for i, name in enumerate(["sessionize", "latest_per"]):
+        root = str(tmp_path / f"stopped-{i}")
+        incremental.merge_event_batches(spark, raw.where("received_at < timestamp_ntz'2026-04-20'"), root, days_per_batch=60)
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(incremental, name, stop)
+            incremental.merge_event_batches(spark, raw, root, days_per_batch=60)
+        assert rows(incremental.merge_event_batches(spark, raw, root, days_per_batch=60).sessionized_events()) == rows(clean_and_sessionize(raw))
+
+
+def test_payment_merge_takes_new_rows_of_old_and_new_months(spark, tmp_path):
+    raw = read_raw(spark, os.path.join(data_root(), "odd"), "payments")
+    old = raw.where("transaction_timestamp is null or transaction_timestamp < timestamp_ntz'2026-05-10'")
+    for known in (old.where(F.pmod(F.xxhash64("transaction_id"), F.lit(2)) == 0), old, raw, raw):
+        totals = incremental.merge_payment_batches(spark, known, str(tmp_path / "payments"))
+        assert rows(totals) == rows(completed_totals(clean_transactions(known)).select(totals.columns))
+
+
+def test_folded_batches_keep_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "FOLD_AFTER", 3)
+    schema = StructType([StructField("user_id", StringType()), StructField("n", LongType())])
+    log = state.BatchLog(spark, str(tmp_path / "log"), schema, state.latest_per("user_id"))
+    for batch in [*range(9), 8]:
+        log.write(spark.createDataFrame([("a", batch), (f"b{batch}", 1)], schema), batch)
+    assert rows(log.read()) == Counter([("a", 8), *((f"b{i}", 1) for i in range(9))])
+
+
+def test_only_edge_spaces_are_trimmed(spark):
+    # Made-up labels: a space before a final newline is not at the end.
+    found = spark.createDataFrame([("abc \n",), ("\u00a0abc \u2003",)], "v string").select(trim_spaces("v")).collect()
+    assert [r[0] for r in found] == ["abc \n", "abc"]
