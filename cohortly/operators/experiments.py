@@ -207,11 +207,11 @@ def bootstrap_uplift_interval(
     ).select(F.lit(experiment).alias("experiment_name"), "diff", "ci_low", "ci_high")
 
 
-def _poisson1_inverse_cdf(u: F.Column, terms: int = 12) -> F.Column:
+def _poisson1_inverse_cdf(u: F.Column, terms: int = 18) -> F.Column:
     """Poisson(1) variate from a uniform by inverting the cumulative distribution.
 
-    P(K <= k) for mean 1 is exp(-1) * sum_{j<=k} 1/j!; twelve terms cover all but
-    about 1e-10 of the mass, where the variate is capped at twelve.
+    P(K <= k) for mean 1 is exp(-1) * sum_{j<=k} 1/j!; what lies beyond eighteen
+    terms is smaller than the steps of the uniform, so no larger variate can occur.
     """
     import math
 
