@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortly.functions.expressions import FUNNEL_STEPS, ntz_micros
+from cohortly.functions.expressions import FUNNEL_STEPS, ntz_micros, trim_spaces
 
 LATE_AFTER_MICROS = 3_600_000_000
 
 
-def _day_grid(days: DataFrame) -> DataFrame:
-    """Every calendar day from the first to the last day present in ``days.activity_date``."""
-    span = days.agg(F.min("activity_date").alias("_lo"), F.max("activity_date").alias("_hi"))
-    return span.where(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence("_lo", "_hi")).alias("activity_date")
+def _without_gaps(counts: DataFrame, date: str, active: str, step_days: int = 1) -> DataFrame:
+    """Repeat each row for the dates up to the next one, as ``_date``, ending at the last date with ``active`` > 0.
+
+    ``counts`` has one row per date, so its windows over all rows are bounded by the calendar.
+    """
+    spans = counts.select(
+        "*",
+        F.lead(date).over(Window.orderBy(date)).alias("_next"),
+        F.max(F.when(F.col(active) > 0, F.col(date))).over(Window.partitionBy()).alias("_last"),
+    )
+    until = F.least(F.date_sub("_next", 1), F.col("_last"))
+    return spans.where(F.col(date) <= F.col("_last")).select(
+        "*", F.explode(F.sequence(F.col(date), until, F.make_dt_interval(F.lit(step_days)))).alias("_date")
     )
 
 
@@ -22,34 +30,35 @@ def daily_active_users(events: DataFrame, window_days: int = 7) -> DataFrame:
     """Per day between the first and last active day: distinct users that day (``dau``),
     distinct users over that day and the ``window_days - 1`` before (``wau``) and event rows.
 
-    The trailing window is exact: each distinct (user, day) pair is spread to the
-    days whose window it falls in, and pairs are made distinct again per target
-    day, so no per-day user list is ever materialised.
+    The trailing window is exact: a user enters it on an active day and leaves it
+    ``window_days`` later, or on their next active day, when they enter again. A
+    running sum of entries less exits is the number of users inside.
     """
-    timed = events.where(F.col("event_timestamp").isNotNull()).select(
-        "user_id", F.col("event_timestamp").cast("date").alias("activity_date")
+    active = (
+        events.where(F.col("event_timestamp").isNotNull())
+        .groupBy("user_id", F.col("event_timestamp").cast("date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    moves = active.select("day", "events", F.least(F.date_add("day", window_days), next_day).alias("exit")).select(
+        F.inline(
+            F.array(
+                F.struct(F.col("day"), F.lit(1).alias("users"), F.col("events"), F.lit(1).alias("change")),
+                F.struct(F.col("exit").alias("day"), F.lit(0).alias("users"), F.lit(0).cast("long").alias("events"), F.lit(-1).alias("change")),
+            )
+        )
     )
-    daily = timed.groupBy("activity_date").agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("dau")
+    daily = (
+        moves.groupBy("day")
+        .agg(F.sum("users").alias("users"), F.sum("events").alias("events"), F.sum("change").alias("change"))
+        .withColumn("inside", F.sum("change").over(Window.orderBy("day")))
     )
-    pairs = timed.distinct()
-    spread = pairs.select(
-        "user_id",
-        F.explode(
-            F.sequence(F.col("activity_date"), F.date_add("activity_date", window_days - 1))
-        ).alias("activity_date"),
-    )
-    weekly = spread.groupBy("activity_date").agg(F.count_distinct("user_id").alias("wau"))
-    grid = _day_grid(daily)
-    return (
-        grid.join(daily, "activity_date", "left")
-        .join(weekly, "activity_date", "left")
-        .select(
-            "activity_date",
-            F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
-            F.coalesce("wau", F.lit(0)).cast("long").alias("wau"),
-            F.coalesce("events", F.lit(0)).cast("long").alias("events"),
-        )
+    same_day = F.col("_date") == F.col("day")
+    return _without_gaps(daily, "day", "users").select(
+        F.col("_date").alias("activity_date"),
+        F.when(same_day, F.col("users")).otherwise(0).cast("long").alias("dau"),
+        F.col("inside").cast("long").alias("wau"),
+        F.when(same_day, F.col("events")).otherwise(0).cast("long").alias("events"),
     )
 
 
@@ -143,6 +152,7 @@ SEGMENTS = (
     ("cart_abandoner", "added to cart but never started checkout"),
     ("engaged_browser", "two or more sessions, no cart"),
     ("one_time_visitor", "a single session, no cart"),
+    ("dormant_subscriber", "no sessions, on a plan other than free"),
     ("inactive", "no sessions"),
 )
 
@@ -151,8 +161,8 @@ def user_segments(users: DataFrame, sessions: DataFrame, transactions: DataFrame
     """Behaviour segment per distinct known user, with the features the rules read.
 
     Features: sessions, deepest funnel step reached in any session (0 to 5),
-    completed payments and their amount, and the user's plan (latest cleaned
-    value by smallest signup date is not tracked, so the smallest plan text).
+    completed payments and their amount, and the user's plan (of several, the
+    first in text order).
     """
     depth_expr = F.greatest(
         *[F.when(F.col("event_name") == s, F.lit(i + 1)).otherwise(F.lit(0)) for i, s in enumerate(FUNNEL_STEPS)]
@@ -189,6 +199,7 @@ def user_segments(users: DataFrame, sessions: DataFrame, transactions: DataFrame
         .when(F.col("max_funnel_depth") == 3, "cart_abandoner")
         .when(F.col("sessions") >= 2, "engaged_browser")
         .when(F.col("sessions") == 1, "one_time_visitor")
+        .when(trim_spaces("plan_type") != "free", "dormant_subscriber")
         .otherwise("inactive")
     )
     return rows.withColumn("segment", segment).select(
@@ -200,3 +211,36 @@ def user_segments(users: DataFrame, sessions: DataFrame, transactions: DataFrame
         "completed_payments",
         "completed_amount",
     )
+
+
+def weekly_growth_accounting(activity: DataFrame) -> DataFrame:
+    """Per week from the first to the last active one: active users, split into new, retained
+    (active the week before) and returning ones, and the users who lapsed since the week before.
+
+    ``activity`` holds distinct (user_id, activity_week) rows. Each row looks only at
+    the same user's rows before and after it.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("activity_week")
+    week, week_after = F.col("activity_week"), F.date_add("activity_week", 7)
+    before, after = F.lag("activity_week").over(by_user), F.lead("activity_week").over(by_user)
+    arrival = (
+        F.when(before.isNull(), "new").when(before == F.date_sub("activity_week", 7), "retained").otherwise("returning")
+    )
+    departure = F.when(after.isNull() | (after > week_after), "lapsed")
+    moves = activity.where(week.isNotNull()).select(week, arrival.alias("arrival"), departure.alias("departure")).select(
+        F.inline(
+            F.array(
+                F.struct(week.alias("week"), F.col("arrival").alias("move")),
+                F.struct(week_after.alias("week"), F.col("departure").alias("move")),
+            )
+        )
+    )
+    weekly = moves.groupBy("week").agg(
+        F.count_if(F.col("move") != "lapsed").alias("active_users"),
+        *[F.count_if(F.col("move") == m).alias(f"{m}_users") for m in ("new", "retained", "returning", "lapsed")],
+    )
+    counts = [c for c in weekly.columns if c != "week"]
+    return _without_gaps(weekly, "week", "active_users", step_days=7).select(
+        F.col("_date").alias("week_start"),
+        *[F.when(F.col("_date") == F.col("week"), F.col(c)).otherwise(0).cast("long").alias(c) for c in counts],
+    )

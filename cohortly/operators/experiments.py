@@ -125,32 +125,31 @@ def experiment_daily_cumulative(summary: DataFrame, assignments: DataFrame) -> D
     """Cumulative sessions, completions, users and rate per (experiment, variant, day).
 
     Days run from each experiment's first to last session date, gaps included.
-    Users are counted at their first session day, so the cumulative distinct
-    count is a running sum of first-seen users, not a distinct count per day.
+    Sessions are counted per (user, day) before they meet the assignments. Users
+    are counted at their first session day, so the cumulative distinct count is a
+    running sum of first-seen users, not a distinct count per day.
     """
-    pairs = assignments.select("user_id", "experiment_name", "variant").distinct()
-    dated = summary.where(F.col("started_at").isNotNull()).select(
-        "user_id", F.col("started_at").cast("date").alias("day"), "completed"
-    )
-    rows = dated.join(pairs, "user_id", "inner")
     keys = ["experiment_name", "variant"]
-    daily = rows.groupBy(*keys, "day").agg(
-        F.count(F.lit(1)).alias("_sessions"), F.sum("completed").alias("_completed")
-    )
-    first_days = rows.groupBy(*keys, "user_id").agg(F.min("day").alias("day"))
-    new_users = first_days.groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("_new_users"))
-    spans = rows.groupBy("experiment_name").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    days = spans.select("experiment_name", F.explode(F.sequence("_lo", "_hi")).alias("day"))
-    variants = rows.select(*keys).distinct()
-    grid = days.join(variants, "experiment_name", "inner")
-    filled = grid.join(daily, [*keys, "day"], "left").join(new_users, [*keys, "day"], "left")
-    running = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = filled.select(
+    pairs = assignments.select("user_id", *keys).distinct()
+    per_user_day = (
+        summary.where(F.col("started_at").isNotNull())
+        .groupBy("user_id", F.col("started_at").cast("date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("completed").alias("completed_sessions"))
+        .withColumn("users", (F.col("day") == F.min("day").over(Window.partitionBy("user_id"))).cast("int"))
+    )
+    counts = ["users", "sessions", "completed_sessions"]
+    daily = per_user_day.join(pairs, "user_id", "inner").groupBy(*keys, "day").agg(*[F.sum(c).alias(c) for c in counts])
+    # One row per arm and day is left: each holds until the arm's next row, the first also before it, as zeros.
+    arm, experiment = Window.partitionBy(*keys).orderBy("day"), Window.partitionBy("experiment_name")
+    spans = daily.select(
         *keys,
-        "day",
-        F.sum(F.coalesce("_new_users", F.lit(0))).over(running).cast("long").alias("users"),
-        F.sum(F.coalesce("_sessions", F.lit(0))).over(running).cast("long").alias("sessions"),
-        F.sum(F.coalesce("_completed", F.lit(0))).over(running).cast("long").alias("completed_sessions"),
+        F.col("day").alias("_since"),
+        *[F.sum(c).over(arm).cast("long").alias(c) for c in counts],
+        F.when(F.lag("day").over(arm).isNull(), F.min("day").over(experiment)).otherwise(F.col("day")).alias("_from"),
+        F.coalesce(F.date_sub(F.lead("day").over(arm), 1), F.max("day").over(experiment)).alias("_to"),
+    )
+    out = spans.select("*", F.explode(F.sequence("_from", "_to")).alias("day")).select(
+        *keys, "day", *[F.when(F.col("day") >= F.col("_since"), F.col(c)).otherwise(0).alias(c) for c in counts]
     )
     return out.withColumn(
         "completion_rate_pct", round_half_up(percent(F.col("completed_sessions"), F.col("sessions")), 2)
@@ -224,3 +223,57 @@ def _poisson1_inverse_cdf(u: F.Column, terms: int = 18) -> F.Column:
     for k in reversed(range(terms)):
         expr = F.when(u <= F.lit(thresholds[k]), F.lit(k)).otherwise(expr)
     return expr.cast("double")
+
+
+def experiment_revenue_effect(assignments: DataFrame, transactions: DataFrame, status: str = "completed") -> DataFrame:
+    """Mean revenue per enrolled user in both arms of each experiment, and their difference with a 95% interval.
+
+    A unit is a user in an arm; it earns the completed payments made at or after the
+    user's first enrolment there. Payments are summed per (user, day) first; single
+    payments are compared only on the day of enrolment, so a user with very many
+    payments adds one row per day. Experiments need two units in each arm.
+    """
+    unit = ["experiment_name", "variant", "user_id"]
+    units = (
+        assignments.where(F.col("assigned_at").isNotNull())
+        .groupBy(*unit)
+        .agg(F.min("assigned_at").alias("enrolled_at"))
+        .withColumn("enrolled_on", F.col("enrolled_at").cast("date"))
+    )
+    paid = transactions.where((F.col("status") == status) & F.col("amount").isNotNull()).select(
+        "user_id", "transaction_timestamp", F.col("transaction_timestamp").cast("date").alias("paid_on"), "amount"
+    )
+    daily = paid.groupBy("user_id", "paid_on").agg(F.sum("amount").alias("amount"))
+    later_days = units.join(daily, "user_id").where(F.col("paid_on") > F.col("enrolled_on"))
+    first_day = units.join(paid.withColumnRenamed("paid_on", "enrolled_on"), ["user_id", "enrolled_on"]).where(
+        F.col("transaction_timestamp") >= F.col("enrolled_at")
+    )
+    money = F.col("amount").cast("decimal(38,2)").alias("amount")
+    revenue = (
+        units.select(*unit, F.lit(0).cast("decimal(38,2)").alias("amount"))
+        .unionByName(later_days.select(*unit, money))
+        .unionByName(first_day.select(*unit, money))
+        .groupBy(*unit)
+        .agg(F.sum("amount").cast("double").alias("revenue"))
+    )
+    arms = revenue.groupBy("experiment_name").agg(
+        *[
+            measure(F.when(F.col("variant") == arm, F.col("revenue"))).alias(f"{arm}_{name}")
+            for name, measure in (("users", F.count), ("mean", F.avg), ("variance", F.var_samp))
+            for arm in ("control", "treatment")
+        ]
+    )
+    diff = F.col("treatment_mean") - F.col("control_mean")
+    half = F.lit(1.959964) * F.sqrt(
+        F.col("control_variance") / F.col("control_users") + F.col("treatment_variance") / F.col("treatment_users")
+    )
+    return arms.where((F.col("control_users") >= 2) & (F.col("treatment_users") >= 2)).select(
+        "experiment_name",
+        "control_users",
+        "treatment_users",
+        "control_mean",
+        "treatment_mean",
+        diff.alias("diff"),
+        (diff - half).alias("ci_low"),
+        (diff + half).alias("ci_high"),
+    )

@@ -69,15 +69,16 @@ def funnel_by_group(
 ) -> DataFrame:
     """Funnel counts per group, where ``groups`` maps user_id to one or more group values.
 
-    A session counts once in every distinct group its user holds. The mapping is
+    A session counts once in every distinct group its user holds; a group without
+    sessions has zeros. The mapping is
     made distinct before the join, so a user listed twice in one group is not
     double-counted; sessions are reduced to one flag row first, so the join moves
     one row per session rather than one per event.
     """
     flags = sessions.groupBy("user_id", "session_id").agg(*_flag_aggregates(steps))
     membership = groups.select("user_id", group_col).distinct()
-    joined = flags.join(membership, "user_id", "inner")
-    totals = joined.groupBy(group_col).agg(*[F.sum(c).alias(c) for c in step_columns(steps)])
+    joined = membership.join(flags, "user_id", "left")
+    totals = joined.groupBy(group_col).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in step_columns(steps)])
     return _unpivot_totals(totals, steps, "sessions_reached", [group_col])
 
 
@@ -85,45 +86,30 @@ def ordered_funnel(sessions: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -
     """Funnel that counts step k only when reached at or after the time step k-1 was reached.
 
     Step 1 is reached at the session's earliest first-step event; step k at the
-    earliest step-k event not before step k-1's time. Each step is one join of
-    that step's events to the per-session time of the step before, then a
-    ``min`` per session: no session's events are ever gathered into one row,
-    so a session of any length stays a stream of rows, and the aggregates
-    combine map-side.
+    earliest step-k event not before step k-1's time. Each session carries the
+    times reached so far through one left join per step, and all steps are
+    counted at the end. No session's events are ever gathered into one row, so a
+    session of any length stays a stream of rows.
     """
     keys = ["user_id", "session_id"]
-    timed = sessions.where(F.col("event_timestamp").isNotNull() & F.col("event_name").isin(*steps)).select(
-        *keys, "event_name", "event_timestamp"
-    )
-    reached = (
-        timed.where(F.col("event_name") == steps[0])
-        .groupBy(*keys)
-        .agg(F.min("event_timestamp").alias("_at"))
-    )
-    counts = [reached.agg(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("step_order"), "n")]
+    timed = sessions.where(F.col("event_timestamp").isNotNull()).select(*keys, "event_name", "event_timestamp")
+    columns = step_columns(steps)
+    reached = timed.where(F.col("event_name") == steps[0]).groupBy(*keys).agg(F.min("event_timestamp").alias(columns[0]))
     for i in range(1, len(steps)):
-        candidates = timed.where(F.col("event_name") == steps[i]).join(reached, keys, "inner")
+        candidates = timed.where(F.col("event_name") == steps[i]).drop("event_name")
+        in_order = F.when(F.col("event_timestamp") >= F.col(columns[i - 1]), F.col("event_timestamp"))
         reached = (
-            candidates.where(F.col("event_timestamp") >= F.col("_at"))
+            reached.join(candidates, keys, "left")
             .groupBy(*keys)
-            .agg(F.min("event_timestamp").alias("_at"))
+            .agg(*[F.max(c).alias(c) for c in columns[:i]], F.min(in_order).alias(columns[i]))
         )
-        counts.append(reached.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i + 1).alias("step_order"), "n"))
-    totals = counts[0]
-    for c in counts[1:]:
-        totals = totals.unionByName(c)
-    skeleton = sessions.sparkSession.createDataFrame(
-        [(s, i + 1) for i, s in enumerate(steps)], "funnel_step string, step_order int"
-    )
-    long = skeleton.join(totals, "step_order", "left").select(
-        "funnel_step", "step_order", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("sessions_reached")
-    )
-    first = F.max(F.when(F.col("step_order") == 1, F.col("sessions_reached"))).over(Window.partitionBy())
+    totals = reached.agg(*[F.count(c).alias(c) for c in columns]).withColumn("_first", F.col(columns[0]))
+    long = _unpivot_totals(totals, steps, "sessions_reached", ["_first"])
     return long.select(
         "funnel_step",
         "step_order",
         "sessions_reached",
-        round_half_up(percent(F.col("sessions_reached"), F.when(first != 0, first)), 1).alias("pct_of_first"),
+        round_half_up(percent(F.col("sessions_reached"), F.col("_first")), 1).alias("pct_of_first"),
     )
 
 

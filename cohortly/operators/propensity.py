@@ -31,44 +31,46 @@ def propensity_features(users: DataFrame, events: DataFrame, transactions: DataF
             F.min("plan_type").alias("plan_type"),
             F.min("country").alias("country"),
         )
-        .withColumn(
-            "cutoff",
-            F.date_add("signup_date", FIRST_WEEK_DAYS).cast("timestamp_ntz"),
-        )
+        .withColumn("cutoff", F.date_add("signup_date", FIRST_WEEK_DAYS))
     )
-    early = (
+    # The cutoff is a midnight, so whole days fall on one side of it: events are counted per day before the join.
+    daily = (
         events.where(F.col("event_timestamp").isNotNull())
-        .join(population.select("user_id", "cutoff"), "user_id", "inner")
-        .where(F.col("event_timestamp") < F.col("cutoff"))
+        .groupBy("user_id", F.col("event_timestamp").cast("date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("events"), *[F.count_if(F.col("event_name") == s).alias(s) for s in FUNNEL_STEPS])
     )
-    behaviour = early.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("first_week_events"),
-        F.count_distinct(F.col("event_timestamp").cast("date")).alias("first_week_active_days"),
-        *[F.count_if(F.col("event_name") == s).alias(f"first_week_{s}") for s in FUNNEL_STEPS],
+    behaviour = (
+        daily.join(population.select("user_id", "cutoff"), "user_id", "inner")
+        .where(F.col("day") < F.col("cutoff"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("events").alias("first_week_events"),
+            F.count(F.lit(1)).alias("first_week_active_days"),
+            *[F.sum(s).alias(f"first_week_{s}") for s in FUNNEL_STEPS],
+        )
     )
-    paid_later = (
-        transactions.where((F.col("status") == "completed") & F.col("transaction_timestamp").isNotNull())
-        .join(population.select("user_id", "cutoff"), "user_id", "inner")
-        .where(F.col("transaction_timestamp") >= F.col("cutoff"))
-        .select("user_id")
-        .distinct()
-        .withColumn("label", F.lit(1))
+    last_payments = (
+        transactions.where(F.col("status") == "completed")
+        .groupBy("user_id")
+        .agg(F.max("transaction_timestamp").alias("last_paid_at"))
     )
     numeric = ["first_week_events", "first_week_active_days", *[f"first_week_{s}" for s in FUNNEL_STEPS]]
-    out = population.join(behaviour, "user_id", "left").join(paid_later, "user_id", "left")
+    out = population.join(behaviour, "user_id", "left").join(last_payments, "user_id", "left")
     return out.select(
         "user_id",
         F.col("user_id").endswith("0").alias("in_test"),
-        F.coalesce("label", F.lit(0)).cast("int").alias("label"),
+        F.coalesce(F.col("last_paid_at") >= F.col("cutoff"), F.lit(False)).cast("int").alias("label"),
         F.coalesce("plan_type", F.lit("unknown")).alias("plan_type"),
         F.coalesce("country", F.lit("unknown")).alias("country"),
         *[F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")).alias(c) for c in numeric],
     )
 
 
-def purchase_propensity(users: DataFrame, events: DataFrame, transactions: DataFrame) -> DataFrame:
-    """``(user_id, in_test, label, score)`` with ``score`` the fitted probability of paying."""
-    rows = propensity_features(users, events, transactions)
+def purchase_propensity(rows: DataFrame) -> DataFrame:
+    """``(user_id, in_test, label, score)`` with ``score`` the fitted probability of paying.
+
+    ``rows`` are those of ``propensity_features``. Fitting reads them many times, so store them first.
+    """
     numeric = [c for c in rows.columns if c.startswith("first_week_")]
     stages = [
         StringIndexer(inputCols=["plan_type", "country"], outputCols=["_plan_i", "_country_i"], handleInvalid="keep"),

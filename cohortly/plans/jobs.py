@@ -14,11 +14,13 @@ from cohortly.operators import (
     approx,
     cleaning,
     cohorts,
+    cube,
     experiments,
     funnel,
     ltv,
     propensity,
     quality,
+    reconciliation,
     reports,
 )
 from cohortly.plans.tables import Tables
@@ -348,7 +350,32 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return propensity.purchase_propensity(t.users, t.events, t.transactions)
+    features = propensity.propensity_features(t.users, t.events, t.transactions)
+    return propensity.purchase_propensity(Warehouse(spark).store(features, "propensity_features", namespace="staging"))
+
+
+def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.weekly_growth_accounting(Tables(spark, data_dir).activity)
+
+
+def metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    arms = experiments.experiment_assignments_of(t.assignments)
+    return cube.metrics_cube(t.users, arms, t.completions, ltv.completed_totals(t.transactions))
+
+
+def experiment_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return experiments.experiment_revenue_effect(t.assignments, t.transactions)
+
+
+def reconcile_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the outcome of every purchase, and those that do not match as ``checkout_exceptions``."""
+    t = Tables(spark, data_dir)
+    warehouse = Warehouse(spark)
+    purchases = warehouse.store(reconciliation.reconcile_checkouts(t.events, t.transactions), "reconcile_checkouts")
+    warehouse.store(purchases.where("outcome != 'matched'"), "checkout_exceptions")
+    return purchases
 
 
 # ---------------------------------------------------------------- approximate variants

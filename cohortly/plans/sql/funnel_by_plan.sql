@@ -46,5 +46,4 @@ CROSS JOIN (VALUES ('page_view', 1), ('signup', 2), ('add_to_cart', 3), ('checko
 LEFT JOIN (
     SELECT e.user_id, e.session_id, e.event_name, TRUE AS has_step FROM sessionize_events e
 ) f ON f.user_id = p.user_id AND f.event_name = s.funnel_step
-WHERE p.user_id IN (SELECT user_id FROM sessionize_events)
 GROUP BY 1, 2, 3

@@ -61,6 +61,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         df = reader.option("inferSchema", "true").csv(path)
     else:
         df = reader.option("enforceSchema", "false").schema(schema).csv(path)
+        # True for every row, but it needs all columns: a read of a few columns, or a count, parses every value too.
+        df = df.where(F.hash(*[F.col(c) for c in df.columns]) >= F.lit(-(2**31)))
     return df.select(
         [
             F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)

@@ -29,6 +29,7 @@ LAZY_JOBS = [
         "rejected_transactions",
         "rejected_assignments",
         "purchase_propensity",
+        "reconcile_checkouts",
     }
 ]
 
