@@ -86,3 +86,13 @@ def test_settings_keep_the_session_values(spark):
             spark.conf.unset(k)
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * 1024**4) == 409600
+
+
+def test_daily_active_users_reads_events_once(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(jobs.daily_active_users(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 1
