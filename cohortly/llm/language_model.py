@@ -1,36 +1,37 @@
-"""Log-probability of texts under an n-gram model held as a weighted backoff automaton.
-
-States are word sequences that often go on in a known way. An arc reads the
-next word and adds its log-probability; where a state has no arc for it, a
-failure arc leads to the state of the next shorter sequence and adds a backoff
-weight. Scoring reads a text once from left to right and carries the state.
-
-Counts cover every word and sequence of the corpus. The automaton holds those
-whose share of all tokens reaches a limit: shares add up to 1, so it has at most
-``1 / share`` words and as many arcs per order, however large the corpus. Rarer
-words are read by failure arcs down to the first state, where their exact
-counts, kept as a distributed table, are joined in.
+"""Log-probability of texts under an n-gram model with backoff, whose sequences are kept in distributed tables.
+
+Every word and every longer sequence that occurs ``LEAST_COUNT`` times or more
+is part of the model, so it grows with the corpus. Where a sequence is unknown,
+the next shorter one counts, with the backoff weight of the words before.
+
+The logarithm of that probability is a sum over the sequences that end at the
+word: each known one adds how much it changes the estimate of the next shorter
+one, and its own weight as the words before. A text's score is thus the sum of
+one term per sequence in it, and unknown sequences add nothing. The terms of
+common sequences are sent to all tasks, at most ``1 / share`` of each length;
+those of rarer ones are joined in. Sequences go by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortly.llm.storage import held_out, store
 
 ORDER = 3
+LEAST_COUNT = 2
 WORD_SHARE = 2e-6
-ARC_SHARE = 5e-6
+SEQUENCE_SHARE = 5e-6
 DISCOUNT = 0.5
 ADDED = 0.1
 END = b""
-_HELD_COUNTS = 500_000
+_HELD_SEQUENCES = 2_000_000
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -38,192 +39,152 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-class BackoffAutomaton:
-    """Arcs, failure arcs and their weights (log10), built from counted sequences.
-
-    ``words`` lists the known words with their counts, the end token among
-    them. ``grams[k]`` holds sequences of ``k + 2`` words as arrays ``(earlier,
-    word, count)``; ``earlier`` is the place of the sequence without its last
-    word in the next shorter order.
-    """
-
-    def __init__(self, words: list[tuple[bytes, int]], grams: list[tuple], tokens: int, distinct: int):
-        self.ids = {word: i for i, (word, _) in enumerate(words)}
-        self.size = len(words)
-        self.floor = tokens + ADDED * (distinct + 1)
-        counts = np.array([n for _, n in words], float)
-        chance = (counts + ADDED) / self.floor
-        self.first = np.log10(chance).tolist()
-        # Per state: where it fails to, and the weight of failing. State 0 is the empty sequence.
-        self.fails, self.weights, self.arcs = [0], [0.0], {}
-        sequences = [(i,) for i in range(self.size)]
-        chances = {s: c for s, c in zip(sequences, chance.tolist())}
-        states = {(): 0}
-
-        def longest(sequence: tuple) -> int:
-            while sequence not in states:
-                sequence = sequence[1:]
-            return states[sequence]
-
-        for earlier, last, n in grams:
-            longer = [(*sequences[e], w) for e, w in zip(earlier.tolist(), last.tolist())]
-            found = (n - DISCOUNT) / counts[earlier]
-            # What such a sequence ends with is at least as frequent, so it's known too.
-            lower = np.array([chances[s[1:]] for s in longer])
-            kept, below = np.zeros(len(sequences)), np.zeros(len(sequences))
-            np.add.at(kept, earlier, found)
-            np.add.at(below, earlier, lower)
-            for i in np.unique(earlier).tolist():
-                states[sequences[i]] = len(self.fails)
-                self.fails.append(longest(sequences[i][1:]))
-                self.weights.append(float(np.log10(max(1 - kept[i], 1e-12) / max(1 - below[i], 1e-12))))
-            chances |= dict(zip(longer, found.tolist()))
-            sequences, counts = longer, n.astype(float)
-        for sequence, p in chances.items():
-            if len(sequence) > 1:
-                key = states[sequence[:-1]] * self.size + sequence[-1]
-                self.arcs[key] = (float(np.log10(p)), longest(sequence))
-        self.next = [states.get((i,), 0) for i in range(self.size)]
-        self.start = states.get((self.ids.get(END),), 0)
-
-    def score(self, words: list[bytes]) -> tuple[float, float, list[bytes]]:
-        """``(score, base, rare)``: log-probabilities without those of the ``rare`` words, which are still to be added."""
-        arcs, fails, weights, size, ids = self.arcs, self.fails, self.weights, self.size, self.ids
-        state, total, base, rare = self.start, 0.0, 0.0, []
-        for word in words:
-            i = ids.get(word)
-            if i is None:
-                while state:
-                    total += weights[state]
-                    state = fails[state]
-                rare.append(word)
-                continue
-            base += self.first[i]
-            while state:
-                arc = arcs.get(state * size + i)
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += weights[state]
-                state = fails[state]
-            else:
-                total += self.first[i]
-                state = self.next[i]
-        return total, base, rare
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, n)`` over all of ``texts(text binary)``, the end token included; counted before the shuffle."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        for (texts,) in batches:
-            for text in texts:
-                found.update(words_of(text.as_py()))
-                if len(found) > _HELD_COUNTS:
-                    yield _counts(found)
-                    found.clear()
-        yield _counts(found)
-
-    return texts.mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _joined(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The hash of a sequence from those of its parts without the last and without the first word."""
+    x = earlier.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + later.view(np.uint64)
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (x ^ (x >> np.uint64(29))).view(np.int64)
 
 
-def _counts(found: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
+def sequences(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(row, earlier, later, sequence)`` for each length from 1 to ``order``: the text and hashes of every sequence.
 
-
-def _places(ids: np.ndarray, kept: list[np.ndarray], size: int) -> np.ndarray:
-    """Per position, the place among the last of ``kept`` of the sequence that starts there, or -1."""
-    places = ids
-    for order, keys in enumerate(kept, start=1):
-        key = places[:-1] * size + ids[order:]
-        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        places = np.where((places[:-1] >= 0) & (ids[order:] >= 0) & (keys[at] == key), at, -1)
-    return places
-
-
-def sequence_counts(texts: DataFrame, words: list[bytes], kept: list[np.ndarray], least: float) -> list[tuple[int, int]]:
-    """``(key, n)`` of sequences one word longer than the last of ``kept`` that occur ``least`` times or more.
-
-    A sequence can only be that frequent if what it begins and ends with is,
-    so only those are counted. At most ``tokens / least`` rows come back.
+    Each text is read from an end token on, which is not counted as a word. A
+    word has 0 for ``earlier`` and itself for ``later``.
     """
-    size = len(words)
-    shared = texts.sparkSession.sparkContext.broadcast((words, kept))
+    digest, read, sizes = xxhash.xxh64_intdigest, [], []
+    for text in texts:
+        words = words_of(text.as_py())
+        read.append(digest(END))
+        read.extend(map(digest, words))
+        sizes.append(len(words) + 1)
+    found, sizes = np.array(read, np.uint64).view(np.int64), np.array(sizes, np.int64)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    words = found[place > 0]
+    yield row[place > 0], np.zeros_like(words), words, words
+    for length in range(2, order + 1):
+        earlier, later = found[:-1], found[1:]
+        found, row, place = _joined(earlier, later), row[1:], place[1:]
+        inside = place >= length - 1
+        yield row[inside], earlier[inside], later[inside], found[inside]
+
+
+def sequence_counts(texts: DataFrame, order: int) -> DataFrame:
+    """``(length, earlier, later, n)`` of all words and the repeated sequences in ``texts(text binary)``."""
+    names = ["length", "earlier", "later", "n"]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, kept = shared.value
-        ids = {word: i for i, word in enumerate(words)}
-        waiting, length = [], 0
+        waiting, held = [[] for _ in range(order)], 0
         for (texts,) in batches:
-            for text in texts:
-                read = np.array([ids.get(w, -1) for w in [END, *words_of(text.as_py())]], np.int64)
-                if len(read) > len(kept) + 1:
-                    places = _places(read, kept, size)
-                    both = (places[:-1] >= 0) & (places[1:] >= 0)
-                    waiting.append((places[:-1] * size + read[len(kept) + 1 :])[both])
-                    length += len(waiting[-1])
-                if length > 4 * _HELD_COUNTS:
-                    yield close(waiting)
-                    waiting, length = [], 0
-        yield close(waiting)
-
-    def close(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
-
-    found = texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return found.where(F.col("n") >= max(least, 2)).orderBy("key").collect()
-
-
-def train(texts: DataFrame, counts: DataFrame, order: int, word_share: float, arc_share: float) -> BackoffAutomaton:
-    """The automaton for ``texts(text binary)`` with the given word counts."""
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.where(F.col("n") >= word_share * tokens).orderBy(F.desc("n"), "word").collect()
-    words = [(bytes(word), n) for word, n in common]
-    # Only words as frequent as an arc must be can be part of one; they come first.
-    in_arcs = [word for word, n in words if n >= arc_share * tokens]
-    kept, grams = [], []
-    while in_arcs and len(kept) < order - 1:
-        rows = sequence_counts(texts, in_arcs, kept, arc_share * tokens)
-        if not rows:
-            break
-        keys, n = np.array(rows, np.int64).T
-        kept.append(np.ascontiguousarray(keys))
-        grams.append((keys // len(in_arcs), keys % len(in_arcs), n))
-    return BackoffAutomaton(words, grams, tokens, distinct)
+            for parts, (_, *found) in zip(waiting, sequences(texts, order)):
+                parts.append(found)
+                held += len(found[0])
+            if held > _HELD_SEQUENCES:
+                yield from close(waiting)
+                waiting, held = [[] for _ in range(order)], 0
+        yield from close(waiting)
+
+    def close(waiting: list[list]) -> Iterator[pa.RecordBatch]:
+        for length, parts in enumerate(waiting, start=1):
+            if parts:
+                earlier, later, found = map(np.concatenate, zip(*parts))
+                _, at, n = np.unique(found, return_index=True, return_counts=True)
+                columns = [np.full(len(at), length, np.int32), earlier[at], later[at], n]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    found = texts.mapInArrow(counted, "length int, earlier long, later long, n long")
+    found = found.groupBy("length", "earlier", "later").agg(F.sum("n").alias("n"))
+    return found.where((F.col("length") == 1) | (F.col("n") >= LEAST_COUNT))
+
+
+def sequence_terms(counts: DataFrame, order: int, floor: float) -> DataFrame:
+    """``(sequence, length, n, base, term)``: what each occurrence of a known sequence adds to a score.
+
+    ``base`` is a word's own log10 probability, and null for longer sequences.
+    """
+
+    @F.arrow_udf("long")
+    def joined(earlier: pa.Array, later: pa.Array) -> pa.Array:
+        return pa.array(_joined(earlier.to_numpy(), later.to_numpy()))
+
+    chance = (F.col("n") + ADDED) / floor
+    known = counts.where("length = 1").select(F.col("later").alias("sequence"), "n", chance.alias("chance"))
+    known = known.withColumn("gain", F.log10("chance"))
+    terms = None
+    for length in range(1, order + 1):
+        weight = F.lit(0.0)
+        if length < order:
+            # What a sequence begins and ends with is at least as frequent, so it's known too.
+            longer = counts.where(F.col("length") == length + 1)
+            longer = longer.join(known.select(F.col("sequence").alias("later"), F.col("chance").alias("lower")), "later")
+            longer = store(longer.withColumn("sequence", joined("earlier", "later")), "longer-sequences")
+            after = longer.groupBy(F.col("earlier").alias("sequence")).agg(
+                F.sum(F.col("n") - DISCOUNT).alias("kept"), F.sum("lower").alias("below")
+            )
+            known = known.join(after, "sequence", "left")
+            left = F.greatest(1 - F.col("kept") / F.col("n"), F.lit(1e-12)) / F.greatest(1 - F.col("below"), F.lit(1e-12))
+            weight = F.when(F.col("kept").isNotNull(), F.log10(left)).otherwise(0.0)
+        known = store(known.select("sequence", "n", "chance", "gain", weight.alias("weight")), "known-sequences")
+        base = F.col("gain") if length == 1 else F.lit(None).cast("double")
+        found = known.select("sequence", F.lit(length).alias("length"), "n", base.alias("base"), (F.col("gain") + F.col("weight")).alias("term"))
+        terms = found if terms is None else terms.union(found)
+        if length < order:
+            before = known.select(F.col("sequence").alias("earlier"), F.col("n").alias("read"), "weight")
+            known = longer.join(before, "earlier").withColumn("chance", (F.col("n") - DISCOUNT) / F.col("read"))
+            known = known.withColumn("gain", F.log10(F.col("chance") / F.col("lower")) - F.col("weight"))
+            known = known.select("sequence", "n", "chance", "gain")
+    return terms
 
 
 def score_texts(
-    documents: DataFrame, training: DataFrame, order: int = ORDER, word_share: float = WORD_SHARE, arc_share: float = ARC_SHARE
+    documents: DataFrame,
+    training: DataFrame,
+    order: int = ORDER,
+    word_share: float = WORD_SHARE,
+    sequence_share: float = SEQUENCE_SHARE,
 ) -> DataFrame:
     """``documents``, without their text, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     The model learns from ``training(text)``. Scores are log10 probabilities of
-    the whole text and its end: ``score`` by the automaton, ``base_score`` by
+    the whole text and its end: ``score`` by the model, ``base_score`` by
     single words. ``n_known`` counts tokens that occur in training. Null text
     counts as empty and has its end as only token. Without training rows all
     tokens are unknown and both scores are 0. Repeated rows stay; existing
-    columns of the added names are replaced.
+    columns of the added names are replaced. Words and sequences that make up
+    the given shares of all tokens are sent to the tasks instead of joined,
+    which changes no score.
     """
-    texts = training.select(F.col("text").cast("binary").alias("text"))
-    counts = store(word_counts(texts), "word-counts")
-    model = train(texts, counts, order, word_share, arc_share)
-    tokens, _ = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("n_tokens long, score double, base double, rare array<binary>")
+    counts = store(sequence_counts(training.select(F.col("text").cast("binary").alias("text")), order), "sequence-counts")
+    tokens, distinct = counts.where("length = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    floor = tokens + ADDED * (distinct + 1)
+    terms = sequence_terms(counts, order, floor)
+    is_common = F.col("n") >= F.when(F.col("length") == 1, word_share * tokens).otherwise(sequence_share * tokens)
+    common = terms.where(is_common).select("sequence", F.coalesce("base", F.lit(0.0)).alias("base"), "term").toArrow()
+    columns = [c.to_numpy() for c in common.columns]
+    by_hash = np.argsort(columns[0])
+    shared = documents.sparkSession.sparkContext.broadcast([c[by_hash] for c in columns])
+
+    @F.arrow_udf("n_tokens long, score double, base double, known long, rare array<long>")
     def scored(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts:
-            words = words_of(text.as_py())
-            total, base, rare = shared.value.score(words)
-            rows.append((len(words), total, base, rare))
-        types = [pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
-        columns = zip(*rows) if rows else [()] * 4
+        hashes, bases, values = shared.value
+        rows, size = [], len(texts)
+        n_tokens, known, score, base = np.zeros(size, np.int64), np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
+        rare = []
+        for length, (row, _, _, found) in enumerate(sequences(texts, order), start=1):
+            at = np.minimum(np.searchsorted(hashes, found), max(len(hashes) - 1, 0))
+            met = hashes[at] == found if len(hashes) else np.zeros(len(found), bool)
+            score += np.bincount(row[met], values[at[met]], size)
+            if length == 1:
+                n_tokens, known = np.bincount(row, minlength=size), np.bincount(row[met], minlength=size)
+                base = np.bincount(row[met], bases[at[met]], size)
+            rows.append(row[~met])
+            rare.append(found[~met])
+        row, rare = np.concatenate(rows), np.concatenate(rare)
+        ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=size))]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(rare[np.argsort(row, kind="stable")]))
         return pa.StructArray.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types)], ["n_tokens", "score", "base", "rare"]
+            [pa.array(n_tokens), pa.array(score), pa.array(base), pa.array(known), lists], ["n_tokens", "score", "base", "known", "rare"]
         )
 
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
@@ -231,18 +192,19 @@ def score_texts(
     read = documents.select(F.struct(*kept.columns).alias("_row"), scored(F.col("text").cast("binary")).alias("_read"))
     read = store(read.select("_row", "_read.*", F.monotonically_increasing_id().alias("_at")), "scored-texts")
 
-    # Each rare word meets its count; those never seen find none and keep the least chance.
-    seen = read.select("_at", F.explode("rare").alias("word")).join(counts, "word")
-    seen = seen.groupBy("_at").agg(F.count("*").alias("met"), F.sum(F.log10(F.col("n") + ADDED)).alias("gained"))
-    unknown = F.size("rare") - F.coalesce("met", F.lit(0))
-    rest = F.coalesce("gained", F.lit(0.0)) + unknown * float(np.log10(ADDED)) - F.size("rare") * float(np.log10(model.floor))
+    # Each rare sequence meets its term; those never seen, or seen once, find none.
+    seen = read.select("_at", F.explode("rare").alias("sequence")).join(terms.where(~is_common), "sequence")
+    seen = seen.groupBy("_at").agg(F.count("base").alias("met"), F.sum("base").alias("more_base"), F.sum("term").alias("more"))
+    n_known = F.col("known") + F.coalesce("met", F.lit(0))
+    # A word never seen keeps the least chance.
+    unknown = (F.col("n_tokens") - n_known) * float(np.log10(ADDED / floor))
     return read.join(seen, "_at", "left").select(
         "_row.*",
         "n_tokens",
-        (F.col("n_tokens") - unknown).alias("n_known"),
+        n_known.alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"),
-        (F.col("score") + rest).alias("score"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + unknown).alias("base_score"),
+        (F.col("score") + F.coalesce("more", F.lit(0.0)) + unknown).alias("score"),
     )
 
 

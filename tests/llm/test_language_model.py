@@ -1,4 +1,4 @@
-"""Scores by the automaton against a plain recursive backoff model over the same small texts."""
+"""Scores by the distributed model against a plain recursive backoff model over the same small texts."""
 
 from __future__ import annotations
 
@@ -38,15 +38,14 @@ def plain_score(text: str | None, training: list[str | None], order: int) -> flo
     return sum(math.log10(chance(tuple(read[max(0, i - order + 1) : i]), read[i])) for i in range(1, len(read)))
 
 
-@pytest.mark.parametrize("order, word_share", [(1, 1e-6), (2, 1e-6), (3, 1e-6), (3, 0.07)])
-def test_scores_equal_the_plain_model(spark, order, word_share):
+@pytest.mark.parametrize("order, share", [(1, 1e-6), (2, 1e-6), (3, 1e-6), (3, 0.07), (3, 2.0)])
+def test_scores_equal_the_plain_model_however_rare_a_sequence(spark, order, share):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD)], "doc_id long, text string, score string")
-    rows = score_texts(docs, docs.where("doc_id < 8"), order, word_share, arc_share=min(word_share, 1e-6) if word_share < 0.01 else word_share)
+    rows = score_texts(docs, docs.where("doc_id < 8"), order, share, share)
     found = {r["doc_id"]: r for r in rows.collect()}
     assert len(found) == len(ODD)
     for i, text in enumerate(ODD[:10]):
-        if word_share < 0.01:
-            assert found[i]["score"] == pytest.approx(plain_score(text, TEXTS, order))
+        assert found[i]["score"] == pytest.approx(plain_score(text, TEXTS, order))
         assert found[i]["base_score"] == pytest.approx(plain_score(text, TEXTS, 1))
         assert found[i]["n_tokens"] == len(words_of(text and text.encode()))
     assert found[8]["n_known"] == 1 and found[10]["n_known"] == 3001
