@@ -2,8 +2,9 @@
 
 Texts become templates: numbers, units after a number and names inside a
 sentence turn into typed placeholders. Windows of template words are joined by
-hash, and an aligned match counts only if its slots are consistent: one value
-of the question always stands for the same value of the document.
+hash, also across words added or left out, and a match counts only if its slots
+are consistent: one value of the question always stands for the same value of
+the document.
 """
 
 from __future__ import annotations
@@ -60,6 +61,30 @@ def _windows(template: str, width: int) -> Column:
     return F.when(F.size(template) >= width, several).otherwise(whole)
 
 
+def _stretches(offset: Column, words: Column) -> Column:
+    """The groups of offsets to judge together: each one alone, and all within ``words`` of each other.
+
+    Words added to or left out of a copy move the rest of it to another offset.
+    """
+    band = F.floor(offset / words)
+    alone = F.struct(F.lit(True).alias("alone"), offset.cast("long").alias("at"))
+    return F.array(alone, *[F.struct(F.lit(False).alias("alone"), at.alias("at")) for at in (band, band + 1)])
+
+
+def _value(words: str, at: Column, first: Column, last: Column) -> Column:
+    """The word at a place; for a name, with up to two names on each side, so that a full name is one value."""
+
+    def name(i: Column) -> Column:
+        word = F.get(words, i)
+        return F.when(i.between(first, last) & word.startswith(_NAME_MARK), word)
+
+    before, after = name(at - 1), name(at + 1)
+    full = F.concat_ws(
+        " ", F.when(before.isNotNull(), name(at - 2)), before, name(at), after, F.when(after.isNotNull(), name(at + 2))
+    )
+    return F.when(name(at).isNotNull(), full).otherwise(F.get(words, at))
+
+
 def leaking_texts(documents: DataFrame, benchmark: DataFrame, window_words: int, similarity: float) -> DataFrame:
     """``(copy, item_id, similarity, changed)`` for each distinct text with a leak; ``copy`` is the text's hash.
 
@@ -78,20 +103,37 @@ def leaking_texts(documents: DataFrame, benchmark: DataFrame, window_words: int,
     templates = texts.select("copy", _templates(F.col("words")).alias("template"))
     found = templates.select("copy", F.posexplode(_windows("template", window_words)).alias("at", "window"))
     found = found.join(windows, "window").withColumn("offset", F.col("at") - F.col("item_at"))
-    aligned = found.groupBy("copy", "item_id", "windows", "offset").agg(F.size(F.collect_set("item_at")).alias("hits"))
+    aligned = found.groupBy("copy", "item_id", "windows", "offset").agg(F.collect_set("item_at").alias("places"))
+    aligned = aligned.select("*", F.explode(_stretches(F.col("offset"), F.greatest("windows", F.lit(window_words)))).alias("stretch"))
+    # Where a window is met at several offsets, the one with most windows counts.
+    offsets = F.reverse(F.array_sort(F.collect_list(F.struct(F.size("places").alias("hits"), "offset", "places"))))
+    aligned = aligned.groupBy("copy", "item_id", "windows", "stretch").agg(offsets.alias("offsets"))
+    hits = F.size(F.array_distinct(F.flatten("offsets.places")))
     # An item's first word counts as a name or not by what stands before it, so its window may differ.
-    share = F.least(F.lit(1.0), F.col("hits") / F.greatest(F.lit(1), F.col("windows") - 1))
+    share = F.least(F.lit(1.0), hits / F.greatest(F.lit(1), F.col("windows") - 1))
     aligned = store(aligned.withColumn("similarity", share).where(F.col("similarity") >= similarity), "alignments")
 
     # Only the texts that align with an item get their words back, to compare the slots.
     matched = texts.join(aligned.select("copy").distinct(), "copy", "left_semi").groupBy("copy").agg(F.first("words").alias("words"))
     near = aligned.join(items.select("item_id", "item_words"), "item_id").join(matched, "copy")
+
+    def met(i: Column) -> Column:
+        offset = F.get(F.filter("offsets", lambda o: F.array_contains(o["places"], i)), F.lit(0))["offset"]
+        last = F.size("item_words") - 1
+        return F.transform(
+            F.sequence(i, i + window_words - 1),
+            lambda k: F.struct(
+                _value("item_words", k, F.lit(0), last).alias("item"),
+                _value("words", k + offset, offset, last + offset).alias("doc"),
+            ),
+        )
+
+    # Per window of the item, its words beside those of the document; null where it isn't met.
+    pairs = F.transform(F.sequence(F.lit(0), F.col("windows") - 1), met)
+    near = near.select("copy", "item_id", "similarity", pairs.alias("pairs"))
     is_slot = f"^[{_MARKS}]"
-    pairs = F.transform(
-        "item_words", lambda w, i: F.struct(w.alias("item"), F.get("words", i + F.col("offset")).alias("doc"))
-    )
-    slots = F.array_distinct(F.filter(pairs, lambda p: p["item"].rlike(is_slot) & p["doc"].rlike(is_slot)))
-    near = near.select("copy", "item_id", "similarity", slots.alias("slots"))
+    slots = F.array_distinct(F.filter(F.flatten("pairs"), lambda p: p["item"].rlike(is_slot) & p["doc"].rlike(is_slot)))
+    near = near.withColumn("slots", slots)
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["item"])))
     changed = F.exists("slots", lambda p: p["item"] != p["doc"])
     return near.where(consistent).groupBy("copy", "item_id").agg(
@@ -105,7 +147,7 @@ def find_leaks(
     """``(doc_id, item_id, similarity, changed)`` for each document that holds a benchmark item.
 
     ``similarity`` is the share of the item's template windows found in the
-    document at one alignment with consistent slots, at least the parameter;
+    document close together with consistent slots, at least the parameter;
     ``changed`` tells that some number, name or unit differs. An item shorter
     than a window must make up the whole document. Null texts and texts
     without words match nothing; repeated items count once, under their

@@ -50,6 +50,21 @@ def test_leaks_with_other_values_are_found(spark):
     assert without_leaks(docs, benchmark.where("false")).count() == len(texts)
 
 
+def leaks_of(spark, item: str, texts: list[str]) -> set[int]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"] for r in find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+
+
+def test_leaks_with_words_added_or_left_out_are_found(spark):
+    words = [f"{a}{b}" for a in ("ba", "ko", "mi", "ta", "ru", "se") for b in ("lo", "ne", "di", "fu", "ga", "pi")]
+    question = " ".join([*words[:18], "then Anna", *words[18:]])
+    added = " ".join([*words[:10], "really", *words[10:18], "then Anna", *words[18:]])
+    left_out = " ".join([*words[:18], "then Anna", *words[18:25], *words[26:]])
+    two_names = question.replace("Anna", "Peter Miller")
+    half = " ".join(words[:18])
+    assert leaks_of(spark, question, [added, left_out, two_names, half, f"{half} {'other words ' * 60} {' '.join(words[18:])}"]) == {0, 1, 2}
+
+
 def test_mixture_meets_the_target_shares(spark):
     docs = spark.createDataFrame([*documents(2000), (9000, None, None, None, "x"), (9000, None, None, None, "x")], COLUMNS)
     rates = mixing_rates(docs, {"big": 1.0, "small": 1.0}).collect()
