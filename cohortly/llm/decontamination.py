@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, units after a number and names inside a
 sentence turn into typed placeholders. Windows of template words are joined by
-hash, also across words added or left out, and a match counts only if its slots
-are consistent: one value of the question always stands for the same value of
-the document.
+hash, also across words added or left out. A match counts if its slots are
+consistent, so that one value of the question always stands for the same value
+of the document, or if enough of the windows are equal word for word.
 """
 
 from __future__ import annotations
@@ -71,6 +71,10 @@ def _stretches(offset: Column, words: Column) -> Column:
     return F.array(alone, *[F.struct(F.lit(False).alias("alone"), at.alias("at")) for at in (band, band + 1)])
 
 
+def _unmarked(word: Column) -> Column:
+    return F.translate(word, _MARKS, "")
+
+
 def _value(words: str, at: Column, first: Column, last: Column) -> Column:
     """The word at a place; for a name, with up to two names on each side, so that a full name is one value."""
 
@@ -125,18 +129,21 @@ def leaking_texts(documents: DataFrame, benchmark: DataFrame, window_words: int,
             lambda k: F.struct(
                 _value("item_words", k, F.lit(0), last).alias("item"),
                 _value("words", k + offset, offset, last + offset).alias("doc"),
+                _unmarked(F.get("item_words", k)).eqNullSafe(_unmarked(F.get("words", k + offset))).alias("same"),
             ),
         )
 
     # Per window of the item, its words beside those of the document; null where it isn't met.
     pairs = F.transform(F.sequence(F.lit(0), F.col("windows") - 1), met)
-    near = near.select("copy", "item_id", "similarity", pairs.alias("pairs"))
+    near = near.select("copy", "item_id", "windows", "similarity", pairs.alias("pairs"))
     is_slot = f"^[{_MARKS}]"
-    slots = F.array_distinct(F.filter(F.flatten("pairs"), lambda p: p["item"].rlike(is_slot) & p["doc"].rlike(is_slot)))
-    near = near.withColumn("slots", slots)
+    slots = F.filter(F.flatten("pairs"), lambda p: p["item"].rlike(is_slot) & p["doc"].rlike(is_slot))
+    slots = F.array_distinct(F.transform(slots, lambda p: F.struct(p["item"], p["doc"])))
+    equal = F.size(F.filter("pairs", lambda window: F.forall(window, lambda p: p["same"])))
+    near = near.withColumn("slots", slots).withColumn("copied", equal >= similarity * F.col("windows"))
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["item"])))
     changed = F.exists("slots", lambda p: p["item"] != p["doc"])
-    return near.where(consistent).groupBy("copy", "item_id").agg(
+    return near.where(consistent | F.col("copied")).groupBy("copy", "item_id").agg(
         F.max("similarity").alias("similarity"), F.min(changed).alias("changed")
     )
 
@@ -147,7 +154,8 @@ def find_leaks(
     """``(doc_id, item_id, similarity, changed)`` for each document that holds a benchmark item.
 
     ``similarity`` is the share of the item's template windows found in the
-    document close together with consistent slots, at least the parameter;
+    document close together, at least the parameter. Slots must be consistent
+    unless that share of the windows is equal without placeholders.
     ``changed`` tells that some number, name or unit differs. An item shorter
     than a window must make up the whole document. Null texts and texts
     without words match nothing; repeated items count once, under their

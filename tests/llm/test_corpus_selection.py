@@ -65,6 +65,11 @@ def test_leaks_with_words_added_or_left_out_are_found(spark):
     assert leaks_of(spark, question, [added, left_out, two_names, half, f"{half} {'other words ' * 60} {' '.join(words[18:])}"]) == {0, 1, 2}
 
 
+def test_near_copies_with_one_of_two_equal_values_changed_are_found(spark):
+    question = "A train leaves the station at 40 miles per hour and Anna walks for 3 hours. How far apart are they after 3 hours?"
+    assert leaks_of(spark, question, [question.replace("3 hours?", "9 hours?"), question.replace("3 hours.", "9 hours.")]) == {0}
+
+
 def test_mixture_meets_the_target_shares(spark):
     docs = spark.createDataFrame([*documents(2000), (9000, None, None, None, "x"), (9000, None, None, None, "x")], COLUMNS)
     rates = mixing_rates(docs, {"big": 1.0, "small": 1.0}).collect()
