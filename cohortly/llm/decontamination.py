@@ -98,8 +98,15 @@ def leaking_texts(documents: DataFrame, benchmark: DataFrame, window_words: int,
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.select("item_id", _words(F.col("text")).alias("item_words"))
     items = items.select("*", _templates(F.col("item_words")).alias("template"))
-    items = store(items.select("item_id", "item_words", _windows("template", window_words).alias("wanted")), "benchmark-items")
-    windows = items.select("item_id", F.size("wanted").alias("windows"), F.posexplode("wanted").alias("item_at", "window"))
+    # An item's first word counts as a name or not by what stands before it, so its window is looked for both ways.
+    named = F.transform("template", lambda w, i: F.when(i == 0, F.lit(ord(_NAME_MARK)).cast("long")).otherwise(w))
+    items = items.withColumn("named", named).select(
+        "item_id", "item_words", _windows("template", window_words).alias("wanted"), F.get(_windows("named", window_words), F.lit(0)).alias("first")
+    )
+    items = store(items.where("wanted is not null"), "benchmark-items")
+    places = F.transform("wanted", lambda w, i: F.struct(i.alias("item_at"), w.alias("window")))
+    first = F.struct(F.lit(0).alias("item_at"), F.col("first").alias("window"))
+    windows = items.select("item_id", F.size("wanted").alias("windows"), F.inline(F.array_append(places, first)))
     if windows.count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
 
@@ -113,9 +120,7 @@ def leaking_texts(documents: DataFrame, benchmark: DataFrame, window_words: int,
     offsets = F.reverse(F.array_sort(F.collect_list(F.struct(F.size("places").alias("hits"), "offset", "places"))))
     aligned = aligned.groupBy("copy", "item_id", "windows", "stretch").agg(offsets.alias("offsets"))
     hits = F.size(F.array_distinct(F.flatten("offsets.places")))
-    # An item's first word counts as a name or not by what stands before it, so its window may differ.
-    share = F.least(F.lit(1.0), hits / F.greatest(F.lit(1), F.col("windows") - 1))
-    aligned = store(aligned.withColumn("similarity", share).where(F.col("similarity") >= similarity), "alignments")
+    aligned = store(aligned.withColumn("hits", hits).where(F.col("hits") / F.col("windows") >= similarity), "alignments")
 
     # Only the texts that align with an item get their words back, to compare the slots.
     matched = texts.join(aligned.select("copy").distinct(), "copy", "left_semi").groupBy("copy").agg(F.first("words").alias("words"))
@@ -135,7 +140,12 @@ def leaking_texts(documents: DataFrame, benchmark: DataFrame, window_words: int,
 
     # Per window of the item, its words beside those of the document; null where it isn't met.
     pairs = F.transform(F.sequence(F.lit(0), F.col("windows") - 1), met)
-    near = near.select("copy", "item_id", "windows", "similarity", pairs.alias("pairs"))
+    near = store(near.select("copy", "item_id", "windows", "hits", pairs.alias("pairs")), "met-windows")
+    # A first word met as a name must be the same word.
+    start = F.get(F.get("pairs", F.lit(0)), F.lit(0))
+    other = start["doc"].startswith(_NAME_MARK) & ~start["item"].startswith(_NAME_MARK) & ~start["same"]
+    hits = F.col("hits") - F.coalesce(other, F.lit(False)).cast("int")
+    near = near.withColumn("similarity", hits / F.col("windows")).where(F.col("similarity") >= similarity)
     is_slot = f"^[{_MARKS}]"
     slots = F.filter(F.flatten("pairs"), lambda p: p["item"].rlike(is_slot) & p["doc"].rlike(is_slot))
     slots = F.array_distinct(F.transform(slots, lambda p: F.struct(p["item"], p["doc"])))

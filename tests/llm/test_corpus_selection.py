@@ -70,6 +70,16 @@ def test_near_copies_with_one_of_two_equal_values_changed_are_found(spark):
     assert leaks_of(spark, question, [question.replace("3 hours?", "9 hours?"), question.replace("3 hours.", "9 hours.")]) == {0}
 
 
+def test_short_questions_need_all_their_windows(spark):
+    texts = [
+        "they asked what is the capital of the north",
+        "we know that Paris is the capital of France",
+        "now answer What is the capital of France? and go on",
+        "What is the capital of Spain?",
+    ]
+    assert leaks_of(spark, "What is the capital of France?", texts) == {2, 3}
+
+
 def test_mixture_meets_the_target_shares(spark):
     docs = spark.createDataFrame([*documents(2000), (9000, None, None, None, "x"), (9000, None, None, None, "x")], COLUMNS)
     rates = mixing_rates(docs, {"big": 1.0, "small": 1.0}).collect()
