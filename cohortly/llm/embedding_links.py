@@ -5,7 +5,9 @@ graph whose edges lead to near vectors in different directions (Subramanya et
 al., "DiskANN", 2019), and the edge lists of a vector from all its shards are
 united. A greedy search then walks from the shard's medoids towards each
 vector, and once it meets vectors in range, it goes on from all of them until
-no new one turns up. Every link is checked in double precision.
+no new one turns up. Every link is checked in double precision. A sample of
+the vectors is compared with all others; if too many of its links are missing,
+the search is repeated with more overlap between the shards.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ MIN_COSINE = 0.93
 CLUSTER_VECTORS = 1000
 MAX_CLUSTERS = 20_000
 OVERLAP = 3
+MIN_RECALL = 0.99
+RECALL_VECTORS = 2000
 BLOCK_VECTORS = 4000
 EDGES, CANDIDATES, FAR_CANDIDATES, SLACK = 16, 48, 16, 1.2
 MEDOIDS = 8
@@ -206,8 +210,9 @@ def link_embeddings(
     marks the row that has it. Equal vectors are one node of the graph with a
     number of copies. Rows with a null id or label, and vectors that are null,
     empty, zero or hold null or non-finite components, link with nothing. All
-    vectors of a label need the same length. ``link_recall`` measures which
-    share of the links the search finds.
+    vectors of a label need the same length. Each vector is first put into
+    ``overlap`` shards; that number doubles until ``link_recall`` finds
+    ``MIN_RECALL`` of a sample's links, or every shard holds its whole label.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), F.col("label").cast("long"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
@@ -216,9 +221,18 @@ def link_embeddings(
     classes = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     classes = store(classes, "embedding-classes")
 
-    found = store(near_links(classes, min_cosine, cluster_vectors, overlap, block_vectors), "embedding-links")
+    total = classes.count()
+    while True:
+        found = store(near_links(classes, min_cosine, cluster_vectors, overlap, block_vectors), "embedding-links")
+        linked = found.groupBy("vec_id").agg(F.sum("linked").alias("linked"))
+        if overlap * cluster_vectors >= total:
+            break
+        counted = classes.join(linked, "vec_id").select("vec_id", (F.col("linked") + F.col("copies") - 1).alias("n_links"))
+        every, blocks = max(1, total // RECALL_VECTORS), max(16, total // 20_000)
+        if link_recall(rows.where(usable), counted, min_cosine, every, blocks) >= MIN_RECALL:
+            break
+        overlap *= 2
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    linked = found.groupBy("vec_id").agg(F.sum("linked").alias("linked"))
     named = classes.join(linked, "vec_id").join(groups, F.col("vec_id") == F.col("node"), "left")
     named = store(
         named.select(
@@ -231,7 +245,7 @@ def link_embeddings(
     return members.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
-def link_recall(embeddings: DataFrame, links: DataFrame, min_cosine: float = MIN_COSINE, every: int = 100) -> float:
+def link_recall(embeddings: DataFrame, links: DataFrame, min_cosine: float = MIN_COSINE, every: int = 100, n_blocks: int = 16) -> float:
     """Share of the true links of vectors with an id divisible by ``every`` that ``links(vec_id, n_links)`` counts.
 
     These vectors are compared with all others, in blocks, by plain
@@ -247,9 +261,9 @@ def link_recall(embeddings: DataFrame, links: DataFrame, min_cosine: float = MIN
         near = unit_vectors(left["embedding"].combine_chunks()) @ unit_vectors(right["embedding"].combine_chunks()).T >= min_cosine
         return pa.table({"vec_id": left["vec_id"], "wanted": near.sum(axis=1)})
 
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(15)))
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     left = asked.withColumn("block", blocks).groupBy("label", "block")
-    right = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(16)).cast("int")).groupBy("label", "block")
+    right = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")).groupBy("label", "block")
     wanted = left.cogroup(right).applyInArrow(compare, "vec_id long, wanted long").groupBy("vec_id").agg((F.sum("wanted") - 1).alias("wanted"))
     found, all_links = wanted.join(links, "vec_id").agg(F.sum(F.least("n_links", "wanted")), F.sum("wanted")).first()
     return found / all_links if all_links else 1.0

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from cohortly.llm import embedding_links
 from cohortly.llm.embedding_links import link_embeddings, link_recall
 
 
@@ -48,6 +49,17 @@ def test_links_and_components(spark, sizes):
     assert link_recall(table, links, every=7) > 0.95
 
 
+def test_search_is_repeated_until_few_links_are_missing(spark, monkeypatch):
+    dice = np.random.default_rng(5)
+    x = dice.normal(size=(500, 64))
+    x = np.concatenate([x, x + 0.36 * dice.normal(size=x.shape)])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    sizes = {"cluster_vectors": 10, "overlap": 3}
+    assert link_recall(table, link_embeddings(table, **sizes), every=1) >= 0.99
+    monkeypatch.setattr(embedding_links, "MIN_RECALL", 0)
+    assert link_recall(table, link_embeddings(table, **sizes), every=1) < 0.97
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.0], 2), (4, [1.0, 0.0], None), (5, None, 1), (6, [0.0, 0.0], 1),
