@@ -3,8 +3,8 @@
 For each language, a suffix automaton of labelled text accepts every string
 that occurs in it. A new text is parsed greedily into the longest phrases an
 automaton accepts (Ziv and Merhav, 1993): the fewer phrases per character, the
-closer the text is to that language. Phrases end at word ends, so the number
-of phrases of a word is counted once and reused. Only letters count.
+closer the text is to that language. Phrases run on over word ends, so the order
+of words counts as well. Only letters and the spaces between words count.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ from cohortly.llm.storage import held_out
 SAMPLE_DOCUMENTS = 48
 SAMPLE_CHARACTERS = 60_000
 UNKNOWN = "und"
-_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED = 48
+_DEAD_END: dict = {}
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -55,15 +54,24 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
     return arcs
 
 
-def phrases(word: str, arcs: list[dict[str, int]]) -> int:
-    """Number of longest phrases from the automaton's text that make up ``word``; an unseen letter is one phrase."""
-    count, state = 0, None
-    for letter in word:
-        following = arcs[state].get(letter) if state is not None else None
-        if following is None:
+def linked(arcs: list[dict[str, int]]) -> dict[str, dict]:
+    """The automaton's start, with each letter leading straight to the next state's own letters."""
+    states = [{} for _ in arcs]
+    for state, following in zip(states, arcs):
+        for letter, target in following.items():
+            state[letter] = states[target]
+    return states[0]
+
+
+def phrases(text: str, start: dict[str, dict]) -> int:
+    """Number of longest phrases from the automaton's text that make up ``text``; an unseen letter is one phrase."""
+    count, state = 0, _DEAD_END
+    for letter in text:
+        if letter in state:
+            state = state[letter]
+        else:
             count += 1
-            following = arcs[0].get(letter)
-        state = following
+            state = start.get(letter, _DEAD_END)
     return count
 
 
@@ -101,37 +109,17 @@ class LanguageModel:
         joined = {lang: "".join(sorted(parts, key=lambda t: (len(t), t)))[:characters] for lang, parts in texts.items()}
         self.languages = sorted(joined, key=lambda lang: (-documents[lang], lang))
         self.automata = [suffix_automaton(joined[lang]) for lang in self.languages]
-        self._forget()
-
-    def _forget(self) -> None:
-        self._places: dict[str, int] = {}
-        self._counts = np.zeros((1024, len(self.languages)), np.int32)
-
-    def _count(self, word: str) -> list[int]:
-        letters = _letters(word)
-        return [phrases(f" {letters} ", arcs) if letters else 0 for arcs in self.automata]
+        self._starts: list[dict[str, dict]] = []
 
-    def _place(self, word: str) -> int:
-        place = self._places[word] = len(self._places)
-        if place == len(self._counts):
-            self._counts = np.concatenate([self._counts, np.zeros_like(self._counts)])
-        self._counts[place] = self._count(word)
-        return place
+    def __getstate__(self) -> dict:
+        # Linked states nest too deeply to be sent; they are linked anew where they are used.
+        return {**self.__dict__, "_starts": []}
 
     def total_phrases(self, text: str) -> np.ndarray:
         """Phrases of the whole text under each language."""
-        if len(self._places) > _REMEMBERED_WORDS:
-            self._forget()
-        known, total = [], np.zeros(len(self.languages), np.int64)
-        for word in text.lower().split():
-            place = self._places.get(word)
-            if place is not None:
-                known.append(place)
-            elif len(word) <= _LONGEST_REMEMBERED:
-                known.append(self._place(word))
-            else:
-                total += self._count(word)
-        return total + self._counts[known].sum(axis=0)
+        self._starts = self._starts or [linked(arcs) for arcs in self.automata]
+        spaced = _spaced(text)
+        return np.array([phrases(spaced, start) for start in self._starts])
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language needing fewest phrases, and how clearly: 0.5 is a tie, towards 1 no other comes near."""

@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 from cohortly.llm.decontamination import find_leaks, without_leaks
-from cohortly.llm.language import evaluate_languages, in_known_language
+from cohortly.llm.language import evaluate_languages, identify_languages, in_known_language
 from cohortly.llm.mixing import mixed, mixing_rates
 
 SYLLABLES = {"aa": "ba ko mi ta ru se".split(), "bb": "schu ein tz pf lich ung".split()}
@@ -36,6 +36,13 @@ def test_held_out_language_accuracy_and_odd_texts(spark):
     assert in_known_language(docs).columns == docs.columns and in_known_language(docs).count() == 400
 
 
+def test_word_order_tells_languages_with_the_same_words_apart(spark):
+    texts = {"aa": "the red house stands here", "bb": "house the here red stands"}
+    rows = [(i, texts[lang], lang) for i, lang in enumerate(["aa", "aa", "aa", "bb"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.5 for r in identify_languages(docs, docs).collect())
+
+
 def test_leaks_with_other_values_are_found(spark):
     question = "A train leaves the station at 40 miles per hour and Anna walks for 3 hours. How far apart are they after 3 hours?"
     changed = question.replace("40", "55").replace("3", "7").replace("Anna", "Peter")
