@@ -104,7 +104,8 @@ def _links(radius: int):
             yield found(rest, np.array([0, len(rest)]))
 
     def found(rows: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
-        prints, ids = rows[:, 2].view(np.uint64), rows[:, 3]
+        ids = rows[:, 2]
+        prints = ids.view(np.uint64)
         size = np.diff(edges)
         pairs = edges[:-1][size == 2]
         pairs = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= radius]
@@ -129,7 +130,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     bits, itself included. Null text counts as empty; texts without words
     share fingerprint zero. Repeated rows stay, and equal fingerprints are one
     node, so groups of copies cost one row each. A null doc_id never names a
-    component; a component of such rows alone has a null component_id.
+    component, but its row links others; a component of such rows alone has a
+    null component_id.
     """
 
     def prints_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,14 +144,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     classes = store(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprint-classes")
 
     masks = F.array(*[F.lit(_signed(m)) for m in covering_masks(max_bits)])
-    keys = classes.where("first is not null").select("print", "first", F.posexplode(masks).alias("mask", "bits"))
-    keys = keys.select(F.col("mask").cast("long"), F.col("bits").bitwiseAND(F.col("print")).alias("key"), "print", "first")
+    keys = classes.select("print", F.posexplode(masks).alias("mask", "bits"))
+    keys = keys.select(F.col("mask").cast("long"), F.col("bits").bitwiseAND(F.col("print")).alias("key"), "print")
     sorted_keys = keys.repartition("mask", "key").sortWithinPartitions("mask", "key")
     links = sorted_keys.mapInArrow(_links(max_bits), "a long, b long")
     groups = connected_components(links)
 
-    named = classes.join(groups, classes["first"] == groups["node"], "left")
-    named = store(named.select("print", F.coalesce("component", "first").alias("component_id")), "fingerprint-components")
+    members = classes.join(groups, classes["print"] == groups["node"], "left")
+    members = store(members.select("print", "first", F.coalesce("component", "print").alias("component")), "fingerprint-members")
+    firsts = store(members.groupBy("component").agg(F.min("first").alias("component_id")), "fingerprint-firsts")
+    named = store(members.join(firsts, "component").select("print", "component_id"), "fingerprint-components")
     return prints.join(named, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -40,6 +40,21 @@ def test_groups_equal_all_pairs(spark):
     assert near_duplicates(docs.where("false")).count() == 0
 
 
+def test_rows_without_an_id_link_others(spark):
+    dice = random.Random(3)
+    words = [f"word{i}" for i in dice.choices(range(300), k=400)]
+    # Change word after word until the ends are too far apart to be linked but through the texts between them.
+    chain = [" ".join(words)]
+    while (plain_fingerprint(chain[0]) ^ plain_fingerprint(chain[-1])).bit_count() <= 4:
+        words[10 * len(chain)] = "other"
+        chain.append(" ".join(words))
+    rows = [(7, chain[0]), *[(None, text) for text in chain[1:-1]], (3, chain[-1]), (None, "alone")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    alone = f"{plain_fingerprint('alone'):016x}"
+    assert len(found) == len(rows)
+    assert all(r["component_id"] == (None if r["fingerprint"] == alone else 3) for r in found)
+
+
 def test_masks_cover_every_difference_within_the_radius():
     dice, masks = random.Random(1), covering_masks(4)
     for _ in range(5000):
