@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortly.llm import (
     decontamination,
     embedding_links,
+    fill_middle,
     language,
     language_model,
     mixing,
+    nearest_neighbours,
     personal_data,
     simhash,
     token_files,
     toxicity,
     web_archives,
+    whitening,
 )
 
 
@@ -58,6 +61,22 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_data.personal_data_digest(_table(spark, data_dir, "documents"))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings to every twentieth one."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whitened_components(_table(spark, data_dir, "embeddings"))
+
+
+def fill_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for filling in the middle, restore them and return digests of both."""
+    return fill_middle.fill_middle_digests(_table(spark, data_dir, "documents"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate and number of copies per document that bring the sources to flattened token shares."""
     documents = _table(spark, data_dir, "documents")
