@@ -229,9 +229,8 @@ def quality_relations(t: Tables, marts: dict[str, DataFrame]) -> dict[str, DataF
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts, then run every declared check over them and the cleaned tables."""
     t = Tables(spark, data_dir, store_sessions=True)
-    warehouse = Warehouse(spark)
-    marts = {name: warehouse.store(df, name) for name, df in t.marts().items()}
-    return warehouse.store(quality.quality_report(quality_relations(t, marts)), "quality_report")
+    report = quality.quality_report(quality_relations(t, t.store_marts()))
+    return Warehouse(spark).store(report, "quality_report")
 
 
 # ---------------------------------------------------------------- breakdowns and analyses

@@ -35,6 +35,12 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
+    def store_marts(self) -> dict[str, DataFrame]:
+        """Store the five marts; those per cohort are computed from the stored ones per user."""
+        warehouse = Warehouse(self.spark)
+        self.user_ltv = warehouse.store(self.user_ltv, "user_ltv")
+        return {name: df if name == "user_ltv" else warehouse.store(df, name) for name, df in self.marts().items()}
+
     @cached_property
     def users(self) -> DataFrame:
         return cleaning.clean_users(self.raw("app_users"))
@@ -108,3 +114,13 @@ class Tables:
             "cohort_ltv": self.cohort_ltv,
             "experiment_results": self.experiment_results,
         }
+
+
+class StoredTables(Tables):
+    """Relations of a build over the raw tables that the warehouse stores, instead of a folder of raw files."""
+
+    def __init__(self, spark: SparkSession, store_sessions: bool = False):
+        super().__init__(spark, "", store_sessions)
+
+    def raw(self, name: str) -> DataFrame:
+        return Warehouse(self.spark).read(name, namespace="raw")

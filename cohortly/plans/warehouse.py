@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortly.operators import quality, reports
 from cohortly.plans.incremental import SESSIONS
 from cohortly.plans.jobs import quality_relations
-from cohortly.plans.tables import Tables
+from cohortly.plans.tables import StoredTables, Tables
 from cohortly.sources.raw import raw_path, read_csv, row_counts
 from cohortly.sources.schemas import EVENT_LOG, RAW_TABLES
 from cohortly.sources.sinks import Warehouse, export_csv, publish_view
@@ -64,7 +65,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> tuple[Tables, dict[st
     ):
         publish_view(df, name)
     publish_view(t.sessions, "sessionize_events")
-    marts = {name: warehouse.store(df, name) for name, df in t.marts().items()}
+    marts = t.store_marts()
     report = warehouse.store(quality.quality_report(quality_relations(t, marts)), "quality_report")
     return t, marts, report
 
@@ -84,6 +85,32 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.col("table_name").alias("relation"), "row_count")
 
 
+def describe_tables(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
+    """One row per column of the named ``(schema, table)`` pairs: its place, the table's rows and the column's nulls."""
+    parts = []
+    for schema, table in tables:
+        df = spark.table(f"`{schema}`.`{table}`")
+        # One pass over the table gives all its counts, which then become a row per column.
+        nulls = [F.count_if(F.col(f"`{c}`").isNull()) for c in df.columns]
+        columns = [F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"), n.alias("null_count")) for i, (c, n) in enumerate(zip(df.columns, nulls), 1)]
+        counted = df.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
+        parts.append(counted.select(F.lit(schema).alias("table_schema"), F.lit(table).alias("table_name"), "row_count", F.inline("columns")))
+    order = ["table_schema", "table_name", "column_name", "position", "row_count", "null_count"]
+    return reduce(DataFrame.unionByName, parts).select(*order)
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw tables and marts under permanent names, and describe them as another session finds them.
+
+    The other session knows only schemas and names. The description is stored as a
+    report, so that it belongs to the calling session.
+    """
+    load_raw_tables(spark, data_dir)
+    StoredTables(spark, store_sessions=True).store_marts()
+    names = [("raw", table) for table in RAW_TABLES] + [("marts", mart) for mart in MARTS]
+    return Warehouse(spark).store(describe_tables(spark.newSession(), names), "warehouse_catalog", namespace="reports")
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and store the marts, write the four display tables, return the headline row.
 
@@ -91,7 +118,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark)
     t = Tables(spark, data_dir, store_sessions=True)
-    marts = {name: warehouse.store(df, name) for name, df in t.marts().items()}
+    marts = t.store_marts()
     displays = (
         ("funnel_report", reports.funnel_report(marts["funnel_conversion"])),
         ("retention_curves", reports.retention_curves(marts["retention_cohorts"])),

@@ -3,7 +3,9 @@
 A stored table is written whole and read back, so the returned DataFrame no
 longer depends on the lineage that built it: a lost executor recomputes from the
 stored files, not from the raw tables. Each version has a folder of its own, so
-results read from an earlier version stay readable after a rebuild.
+results read from an earlier version stay readable after a rebuild. The session
+catalog knows each table by a permanent name, which always leads to its latest
+version.
 """
 
 from __future__ import annotations
@@ -38,9 +40,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 class Warehouse:
     """Named Parquet tables under ``<root>/<namespace>/<name>``, a folder per version.
 
-    ``store`` adds a version and registers a temporary view of the table's name;
-    ``read`` finds the latest complete version from any session. Old versions
-    are left for the warehouse's owner to remove once nothing reads them.
+    ``store`` adds a version and points the catalog's table ``<namespace>.<name>``
+    to it, so any session that shares the catalog reads it by that name; it also
+    registers a temporary view of the plain name. ``read`` finds the latest
+    complete version by its folder, also where no catalog outlives the session.
+    Old versions are left for the warehouse's owner to remove once nothing reads
+    them; ``old_versions`` lists them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -55,14 +60,41 @@ class Warehouse:
         write_committed(df, version)
         stored = self.spark.read.parquet(version)
         stored.createOrReplaceTempView(name)
+        name_table(stored, f"`{namespace}`.`{name}`", version)
         return stored
 
-    def read(self, name: str, namespace: str = "marts") -> DataFrame:
+    def _versions(self, name: str, namespace: str) -> list[str]:
         path = self.path(name, namespace)
-        versions = committed_folders(self.spark, path)
+        return [f"{path}/{version}" for version in committed_folders(self.spark, path)]
+
+    def read(self, name: str, namespace: str = "marts") -> DataFrame:
+        versions = self._versions(name, namespace)
         if not versions:
-            raise FileNotFoundError(f"no stored table {path}")
-        return self.spark.read.parquet(f"{path}/{versions[-1]}")
+            raise FileNotFoundError(f"no stored table {self.path(name, namespace)}")
+        return self.spark.read.parquet(versions[-1])
+
+    def old_versions(self, name: str, namespace: str = "marts") -> list[str]:
+        """Folders of all complete versions but the latest."""
+        return self._versions(name, namespace)[:-1]
+
+
+def name_table(stored: DataFrame, table: str, folder: str) -> None:
+    """Make ``table``, given as schema and name, lead to the stored rows in ``folder``, whatever it led to before.
+
+    Its files stay where they are. While the columns stay the same, a reader finds
+    either the old rows or the new ones at any moment.
+    """
+    spark = stored.sparkSession
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.split('.')[0]}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema.fields)
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    create = f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{location}'"
+    spark.sql(create)
+    if spark.table(table).schema != stored.schema:
+        # The table of an earlier version: dropping it removes the name only.
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(create)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

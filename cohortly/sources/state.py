@@ -42,12 +42,12 @@ def committed_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in names if fs.exists(_fs(spark, f"{root}/{n}/{_MARKER}")[0]))
 
 
-def latest_per(key: str) -> Callable[[DataFrame], DataFrame]:
+def latest_per(*key: str) -> Callable[[DataFrame], DataFrame]:
     """A merge in which a key's rows from its last batch replace its earlier ones."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(key).agg(F.max("batch").alias("batch"))
-        return rows.join(newest, [key, "batch"], "left_semi")
+        newest = rows.groupBy(*key).agg(F.max("batch").alias("batch"))
+        return rows.join(newest, [*key, "batch"], "left_semi")
 
     return merge
 

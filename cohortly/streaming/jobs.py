@@ -13,6 +13,8 @@ replayed batch changes nothing.
   weekly activity, per-user completions) and aggregate those small tables on read.
 * LTV and hourly counts write each batch's partial aggregates under its batch
   id (rewriting a batch id replaces it) and merge them on read.
+* Abandoned checkouts keep each client's checkouts per half hour in Spark's
+  state store; a batch writes the current list of the half hours it touches.
 * Event-id deduplication stores each batch's best row per id and picks the best of all on read.
 * Routing uses two exactly-once file sinks.
 """
@@ -20,10 +22,20 @@ replayed batch changes nothing.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from cohortly.functions.expressions import FUNNEL_STEPS, hour_start, normalise_label, ntz_micros, week_start
 from cohortly.operators.cleaning import clean_assignments, clean_transactions, clean_users
@@ -48,10 +60,11 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_
     )
 
 
-def run_to_end(stream: DataFrame, on_batch, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, on_batch, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop."""
     query = (
         stream.writeStream.foreachBatch(on_batch)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -180,6 +193,61 @@ def stream_hourly_event_counts(spark: SparkSession, source_dir: str, state_root:
     )
 
 
+# ---------------------------------------------------------------- abandoned checkouts
+
+HALF_HOUR_MICROS = 1_800_000_000
+ABANDONED = StructType(
+    [
+        StructField("user_id", StringType()),
+        StructField("half_hour", LongType()),
+        StructField("started", ArrayType(TimestampNTZType())),
+    ]
+)
+
+
+def checkouts_by_half_hour(events: DataFrame) -> DataFrame:
+    """Per user and half hour: the distinct times of checkouts started in it, and of those completed in it or the next one."""
+    name, at = normalise_label("event_name"), F.col("event_timestamp")
+    slot = F.floor(ntz_micros(at) / F.lit(HALF_HOUR_MICROS))
+    checkouts = events.where(F.col("user_id").isNotNull() & at.isNotNull() & name.isin("checkout_start", "checkout_complete"))
+    started = F.when(name == "checkout_start", at)
+    # A completion can close checkouts of its own half hour and of the one before.
+    slots = F.when(started.isNotNull(), F.array(slot)).otherwise(F.array(slot, slot - 1))
+    placed = checkouts.select("user_id", started.alias("started"), F.when(started.isNull(), at).alias("completed"), F.explode(slots).alias("half_hour"))
+    return placed.groupBy("user_id", "half_hour").agg(F.collect_set("started").alias("started"), F.collect_set("completed").alias("completed"))
+
+
+def not_completed(started: str, completed: str) -> F.Column:
+    """The started times that no completed one follows within 30 minutes, both ends included."""
+    later = F.expr("INTERVAL 30 MINUTES")
+    return F.filter(started, lambda s: ~F.exists(completed, lambda c: (c >= s) & (c <= s + later)))
+
+
+def stream_abandoned_checkouts(
+    spark: SparkSession, source_dir: str, users: DataFrame, state_root: str, due_by: datetime | None = None
+) -> DataFrame:
+    """Checkouts started but not completed within 30 minutes, with the user's smallest e-mail address.
+
+    A completion that arrives late withdraws its checkouts from the list: every
+    batch writes the half hours it touches anew, and the last list of each counts.
+    Spark's state store holds the checkouts seen, so a batch reads no earlier events;
+    a user's half hour is the largest unit of work, however busy the user. With
+    ``due_by``, checkouts whose 30 minutes weren't over by then aren't listed yet.
+    """
+    log = BatchLog(spark, os.path.join(state_root, "abandoned"), ABANDONED, latest_per("user_id", "half_hour"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch.withColumn("started", not_completed("started", "completed")), batch_id)
+
+    checkouts = checkouts_by_half_hour(file_stream(spark, source_dir, EVENT_LOG))
+    run_to_end(checkouts, on_batch, os.path.join(state_root, "checkpoint"), mode="update")
+    listed = log.read().select("user_id", F.explode("started").alias("started_at"))
+    if due_by is not None:
+        listed = listed.where(F.col("started_at") + F.expr("INTERVAL 30 MINUTES") < F.lit(due_by).cast("timestamp_ntz"))
+    addresses = clean_users(users).groupBy("user_id").agg(F.min("email").alias("email"))
+    return listed.join(addresses, "user_id", "left")
+
+
 # ---------------------------------------------------------------- deduplication and routing
 
 DEDUP = StructType([*EVENT_LOG.fields])
