@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortly.functions.expressions import FUNNEL_STEPS, ntz_micros, trim_spaces
@@ -244,3 +244,42 @@ def weekly_growth_accounting(activity: DataFrame) -> DataFrame:
         F.col("_date").alias("week_start"),
         *[F.when(F.col("_date") == F.col("week"), F.col(c)).otherwise(0).cast("long").alias(c) for c in counts],
     )
+
+
+def unusual_event_days(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS, limit: float = 5.0) -> DataFrame:
+    """Per funnel step and day, the tracked events, the number to be expected and how far apart they are.
+
+    The expected number follows the level of the days around and the usual ratio of
+    the weekday, so weekends and growth are not unusual. All of these are medians,
+    which a few odd days do not move. ``score`` is the deviation on a logarithmic
+    scale, in robust standard deviations of the step; null if nearly all days are
+    as expected.
+    """
+    timed = events.where(F.col("event_timestamp").isNotNull()).withColumn("day", F.col("event_timestamp").cast("date"))
+    step = F.when(F.col("event_name").isin(*steps), F.col("event_name"))
+    counts = timed.groupBy("day", step.alias("event_name")).agg(F.count("*").alias("events"))
+    # One row per day and step is left. Other events only stretch the span of days.
+    spans = counts.agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("first").isNotNull())
+    days = spans.select(F.explode(F.sequence("first", "last")).alias("day"), F.array(*map(F.lit, steps)).alias("names"))
+    daily = days.select("day", F.explode("names").alias("event_name")).join(counts, ["day", "event_name"], "left").fillna(0, ["events"])
+
+    whole = Window.partitionBy("event_name")
+    same_weekday = Window.partitionBy("event_name", F.weekday("day"))
+
+    def around(days: int) -> WindowSpec:
+        return whole.orderBy("day").rowsBetween(-days, days)
+
+    daily = daily.withColumn("a", F.log1p("events"))
+    daily = daily.withColumn("near", F.percentile("a", F.lit(0.5)).over(around(3)))
+    daily = daily.withColumn("w", F.percentile(F.col("a") - F.col("near"), F.lit(0.5)).over(same_weekday))
+    daily = daily.withColumn("level", F.percentile(F.col("a") - F.col("w"), F.lit(0.5)).over(around(5)))
+    daily = daily.withColumn("off", F.col("a") - F.col("w") - F.col("level"))
+    usual = F.percentile(F.abs("off"), F.lit(0.5)).over(whole)
+    daily = daily.withColumn("usual", usual)
+    return daily.select(
+        "event_name",
+        "day",
+        "events",
+        (F.exp(F.col("level") + F.col("w")) - 1).alias("expected"),
+        F.when(F.col("usual") >= 1e-9, F.col("off") / (1.4826 * F.col("usual"))).alias("score"),
+    ).withColumn("unusual", F.coalesce(F.abs("score") > limit, F.lit(False)))

@@ -7,7 +7,7 @@ per user. Rates are ratios of sums, as percentages rounded half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortly.functions.expressions import (
@@ -19,6 +19,10 @@ from cohortly.functions.expressions import (
 )
 
 MAIN_EXPERIMENT = "checkout_flow_b"
+ARMS = ("control", "treatment")
+UNIT = ["experiment_name", "variant", "user_id"]
+# Half the width of a 95% interval, in standard errors.
+Z_95 = 1.959964
 
 
 def user_completions(sessions: DataFrame, goal: str = "checkout_complete") -> DataFrame:
@@ -225,46 +229,55 @@ def _poisson1_inverse_cdf(u: F.Column, terms: int = 18) -> F.Column:
     return expr.cast("double")
 
 
+def enrolled_units(assignments: DataFrame) -> DataFrame:
+    """A unit is a user in an arm of an experiment, enrolled there at the earliest given time."""
+    timed = assignments.where(F.col("assigned_at").isNotNull())
+    return timed.groupBy(*UNIT).agg(F.min("assigned_at").alias("enrolled_at"))
+
+
+def around_enrolment(units: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per unit, the sums of ``rows(user_id, at, value)`` ``before`` its enrolment and from then on, ``after``.
+
+    Rows are summed per (user, day) first; single rows are compared only on the day
+    of enrolment, so a user with very many rows adds one row per day.
+    """
+    units = units.withColumn("day", F.col("enrolled_at").cast("date"))
+    dated = rows.withColumn("day", F.col("at").cast("date"))
+    daily = dated.groupBy("user_id", "day").agg(F.sum("value").alias("value"))
+    other_days = units.join(daily.withColumnRenamed("day", "on"), "user_id").where(F.col("on") != F.col("day"))
+    same_day = units.join(dated, ["user_id", "day"])
+    none = F.lit(0).cast(daily.schema["value"].dataType).alias("value")
+    placed = (
+        other_days.select(*UNIT, (F.col("on") > F.col("day")).alias("later"), "value")
+        .unionByName(same_day.select(*UNIT, (F.col("at") >= F.col("enrolled_at")).alias("later"), F.col("value").cast(daily.schema["value"].dataType)))
+        .unionByName(units.select(*UNIT, F.lit(None).cast("boolean").alias("later"), none))
+    )
+    sums = {"after": F.col("later"), "before": ~F.col("later")}
+    return placed.groupBy(*UNIT).agg(*[F.coalesce(F.sum(F.when(when, F.col("value"))), F.lit(0)).cast("double").alias(c) for c, when in sums.items()])
+
+
+def unit_revenue(assignments: DataFrame, transactions: DataFrame, status: str = "completed") -> DataFrame:
+    """Per unit, the completed payments ``before`` enrolment and from then on, ``after``."""
+    paid = transactions.where((F.col("status") == status) & F.col("amount").isNotNull())
+    paid = paid.select("user_id", F.col("transaction_timestamp").alias("at"), F.col("amount").alias("value"))
+    return around_enrolment(enrolled_units(assignments), paid)
+
+
 def experiment_revenue_effect(assignments: DataFrame, transactions: DataFrame, status: str = "completed") -> DataFrame:
     """Mean revenue per enrolled user in both arms of each experiment, and their difference with a 95% interval.
 
-    A unit is a user in an arm; it earns the completed payments made at or after the
-    user's first enrolment there. Payments are summed per (user, day) first; single
-    payments are compared only on the day of enrolment, so a user with very many
-    payments adds one row per day. Experiments need two units in each arm.
+    A unit earns the completed payments made at or after its enrolment. Experiments
+    need two units in each arm.
     """
-    unit = ["experiment_name", "variant", "user_id"]
-    units = (
-        assignments.where(F.col("assigned_at").isNotNull())
-        .groupBy(*unit)
-        .agg(F.min("assigned_at").alias("enrolled_at"))
-        .withColumn("enrolled_on", F.col("enrolled_at").cast("date"))
-    )
-    paid = transactions.where((F.col("status") == status) & F.col("amount").isNotNull()).select(
-        "user_id", "transaction_timestamp", F.col("transaction_timestamp").cast("date").alias("paid_on"), "amount"
-    )
-    daily = paid.groupBy("user_id", "paid_on").agg(F.sum("amount").alias("amount"))
-    later_days = units.join(daily, "user_id").where(F.col("paid_on") > F.col("enrolled_on"))
-    first_day = units.join(paid.withColumnRenamed("paid_on", "enrolled_on"), ["user_id", "enrolled_on"]).where(
-        F.col("transaction_timestamp") >= F.col("enrolled_at")
-    )
-    money = F.col("amount").cast("decimal(38,2)").alias("amount")
-    revenue = (
-        units.select(*unit, F.lit(0).cast("decimal(38,2)").alias("amount"))
-        .unionByName(later_days.select(*unit, money))
-        .unionByName(first_day.select(*unit, money))
-        .groupBy(*unit)
-        .agg(F.sum("amount").cast("double").alias("revenue"))
-    )
-    arms = revenue.groupBy("experiment_name").agg(
+    arms = unit_revenue(assignments, transactions, status).groupBy("experiment_name").agg(
         *[
-            measure(F.when(F.col("variant") == arm, F.col("revenue"))).alias(f"{arm}_{name}")
+            measure(F.when(F.col("variant") == arm, F.col("after"))).alias(f"{arm}_{name}")
             for name, measure in (("users", F.count), ("mean", F.avg), ("variance", F.var_samp))
-            for arm in ("control", "treatment")
+            for arm in ARMS
         ]
     )
     diff = F.col("treatment_mean") - F.col("control_mean")
-    half = F.lit(1.959964) * F.sqrt(
+    half = F.lit(Z_95) * F.sqrt(
         F.col("control_variance") / F.col("control_users") + F.col("treatment_variance") / F.col("treatment_users")
     )
     return arms.where((F.col("control_users") >= 2) & (F.col("treatment_users") >= 2)).select(
@@ -277,3 +290,106 @@ def experiment_revenue_effect(assignments: DataFrame, transactions: DataFrame, s
         (diff - half).alias("ci_low"),
         (diff + half).alias("ci_high"),
     )
+
+
+def adjusted_revenue_effect(assignments: DataFrame, transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """The revenue effect of each experiment, allowing for what its users paid and did before they were enrolled.
+
+    Revenue is fitted by least squares on the arm, earlier payments and earlier
+    events. Within the arms, deviations from the arm's mean carry the whole fit of the
+    earlier payments and events, so one row of variances and covariances per arm is
+    all it needs. ``variance_ratio`` compares the estimate's variance with that of
+    the plain difference of means.
+    """
+    acts = events.select("user_id", F.col("event_timestamp").alias("at"), F.lit(1).alias("value"))
+    seen = around_enrolment(enrolled_units(assignments), acts).select(*UNIT, F.col("before").alias("x2"))
+    units = unit_revenue(assignments, transactions).select(*UNIT, F.col("after").alias("y"), F.col("before").alias("x1")).join(seen, UNIT)
+    pairs = ("yy", "11", "22", "1y", "2y", "12")
+    value = {"y": "y", "1": "x1", "2": "x2"}
+    per_arm = [(a, F.col("variant") == a) for a in ARMS]
+    sums = units.groupBy("experiment_name").agg(
+        *[F.count_if(inside).alias(f"{arm}_users") for arm, inside in per_arm],
+        *[F.avg(F.when(inside, F.col(v))).alias(f"{arm}_{v}") for arm, inside in per_arm for v in value.values()],
+        *[
+            F.covar_samp(F.when(inside, F.col(value[i])), F.when(inside, F.col(value[j]))).alias(f"{arm}_{i}{j}")
+            for arm, inside in per_arm
+            for i, j in pairs
+        ],
+    )
+    sums = sums.where((F.col("control_users") >= 2) & (F.col("treatment_users") >= 2))
+    # Sums of products within both arms.
+    s = {p: sum((F.col(f"{arm}_{p}") * (F.col(f"{arm}_users") - 1) for arm in ARMS), F.lit(0.0)) for p in pairs}
+    sums = sums.select("*", *[total.alias(f"s{p}") for p, total in s.items()])
+    # What the earlier payments leave of the earlier events, next to nothing if they determine them.
+    share = F.when(F.col("s11") > 0, F.col("s12") / F.col("s11")).otherwise(0.0)
+    left = F.col("s22") - share * F.col("s12")
+    sums = sums.withColumn("b2", F.when(left > F.lit(1e-10) * F.col("s22"), (F.col("s2y") - share * F.col("s1y")) / left).otherwise(0.0))
+    sums = sums.withColumn("b1", F.when(F.col("s11") > 0, (F.col("s1y") - F.col("b2") * F.col("s12")) / F.col("s11")).otherwise(0.0))
+    b1, b2 = F.col("b1"), F.col("b2")
+
+    def gap(v: str) -> Column:
+        return F.col(f"treatment_{v}") - F.col(f"control_{v}")
+
+    def variance(arm: str) -> Column:
+        yy, v11, v22, v1y, v2y, v12 = (F.col(f"{arm}_{p}") for p in pairs)
+        return (yy + b1 * b1 * v11 + b2 * b2 * v22 - 2 * b1 * v1y - 2 * b2 * v2y + 2 * b1 * b2 * v12) / F.col(f"{arm}_users")
+
+    plain = sum((F.col(f"{arm}_yy") / F.col(f"{arm}_users") for arm in ARMS), F.lit(0.0))
+    fitted = sums.select(
+        "experiment_name",
+        "control_users",
+        "treatment_users",
+        (gap("y") - b1 * gap("x1") - b2 * gap("x2")).alias("diff"),
+        F.greatest(variance("control") + variance("treatment"), F.lit(0.0)).alias("se2"),
+        plain.alias("plain"),
+    )
+    half = F.lit(Z_95) * F.sqrt("se2")
+    return fitted.select(
+        "experiment_name",
+        "control_users",
+        "treatment_users",
+        "diff",
+        (F.col("diff") - half).alias("ci_low"),
+        (F.col("diff") + half).alias("ci_high"),
+        F.when(F.col("plain") > 0, F.col("se2") / F.col("plain")).alias("variance_ratio"),
+    )
+
+
+def experiment_anytime_test(
+    assignments: DataFrame, events: DataFrame, goal: str = "checkout_complete", days: int = 7, spread: float = 0.0004, alpha: float = 0.05
+) -> DataFrame:
+    """Per experiment and day, the difference in users who reached the goal, with an interval that holds on all days at once.
+
+    A unit counts from ``days`` days after its enrolment on, as having reached the goal
+    in that time or not. The interval is that of a normal mixture of effects with
+    variance ``spread`` (Robbins, "Statistical methods related to the law of the
+    iterated logarithm", 1970): whatever day it is read on, and however often, it
+    leaves out the true difference in at most ``alpha`` of all experiments. ``signal``
+    says that the interval has left out 0 by that day.
+    """
+    week = F.expr(f"INTERVAL {days} DAYS")
+    latest = events.agg(F.max("event_timestamp")).scalar()
+    units = enrolled_units(assignments).withColumn("enters_at", F.col("enrolled_at") + week).where(F.col("enters_at") <= latest)
+    # Of a user's day, the first and the last time are enough to tell whether one falls into a unit's days.
+    at = F.col("event_timestamp")
+    reached = events.where((F.col("event_name") == goal) & at.isNotNull()).groupBy("user_id", at.cast("date")).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    inside = units.join(reached, "user_id").where((F.col("last") >= F.col("enrolled_at")) & (F.col("first") < F.col("enters_at")))
+    every = units.select(*UNIT, "enters_at", F.lit(0).alias("y")).unionByName(inside.select(*UNIT, "enters_at", F.lit(1).alias("y")))
+    every = every.groupBy(*UNIT).agg(F.min("enters_at").cast("date").alias("day"), F.max("y").alias("y"))
+
+    so_far = Window.partitionBy("experiment_name").orderBy("day")
+    daily = every.groupBy("experiment_name", "day").agg(
+        *[F.count_if(F.col("variant") == arm).alias(f"{arm}_users") for arm in ARMS],
+        *[F.count_if((F.col("variant") == arm) & (F.col("y") == 1)).alias(f"{arm}_reached") for arm in ARMS],
+    )
+    running = daily.select("experiment_name", "day", *[F.sum(c).over(so_far).alias(c) for c in daily.columns[2:]])
+    rate = {arm: F.try_divide(F.col(f"{arm}_reached"), F.col(f"{arm}_users")) for arm in ARMS}
+    v = sum((rate[arm] * (1 - rate[arm]) / F.nullif(F.col(f"{arm}_users") - 1, F.lit(0)) for arm in ARMS), F.lit(0.0))
+    enough = F.least("control_users", "treatment_users") >= 100
+    running = running.withColumn("diff", rate["treatment"] - rate["control"]).withColumn("v", F.when(enough & (v > 0), v))
+    wide = F.col("v") + spread
+    half = F.sqrt(F.col("v") * wide / spread * F.log(wide / (alpha**2 * F.col("v"))))
+    running = running.withColumn("ci_low", F.col("diff") - half).withColumn("ci_high", F.col("diff") + half)
+    excluded = F.coalesce((F.col("ci_low") > 0) | (F.col("ci_high") < 0), F.lit(False))
+    columns = ["experiment_name", "day", "control_users", "treatment_users", "diff", "ci_low", "ci_high"]
+    return running.select(*columns, F.max(excluded).over(so_far).alias("signal"))

@@ -8,10 +8,11 @@ combined), and the per-step totals are unpivoted once, never re-scanned per step
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortly.functions.expressions import FUNNEL_STEPS, percent, round_half_up, seconds_between
+from cohortly.functions.expressions import FUNNEL_STEPS, minute_index, percent, round_half_up, seconds_between
 
 
 def step_columns(steps: tuple[str, ...] = FUNNEL_STEPS) -> list[str]:
@@ -199,3 +200,67 @@ def session_funnel_paths(sessions: DataFrame, steps: tuple[str, ...] = FUNNEL_ST
         round_half_up(percent(F.col("sessions"), total), 2).alias("pct_of_sessions"),
         rank.alias("path_rank"),
     )
+
+
+def funnel_moves(sessions: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
+    """``(step, next, n)``: how often sessions went from one step to the next, counted from 1.
+
+    ``step`` 0 is the start of a session and ``next`` 0 its end. A session ends with
+    its first completed last step. Steps at the same moment follow in funnel order.
+    Events are first brought together per session and half hour, so a session that
+    never ends is spread over many tasks; only half hours are then put in order.
+    """
+    at, goal = F.col("event_timestamp"), len(steps)
+    known = sessions.where(at.isNotNull() & F.col("event_name").isin(*steps))
+    step = F.array_position(F.array(*map(F.lit, steps)), F.col("event_name")).cast("int")
+    seen = F.array_sort(F.collect_set(F.struct(at.alias("at"), step.alias("step"))))
+    slots = known.groupBy("session_id", F.floor(minute_index(at) / 30).alias("slot")).agg(seen["step"].alias("path"))
+    ordered = Window.partitionBy("session_id").orderBy("slot")
+    done = F.array_contains("path", goal)
+    slots = slots.select(
+        "path",
+        done.alias("done"),
+        F.max(done).over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("over"),
+        F.lag("slot").over(ordered).isNull().alias("first"),
+        F.coalesce(F.lead(F.col("path")[0]).over(ordered), F.lit(0)).alias("after"),
+    )
+    slots = slots.where(~F.coalesce("over", F.lit(False)))
+    path = F.when(F.col("done"), F.slice("path", F.lit(1), F.array_position("path", goal).cast("int"))).otherwise(F.concat("path", F.array("after")))
+    path = F.when(F.col("first"), F.concat(F.array(F.lit(0)), path)).otherwise(path)
+    moves = slots.select(path.alias("path")).where(F.size("path") > 1)
+    pairs = F.arrays_zip(F.slice("path", F.lit(1), F.size("path") - 1).alias("step"), F.slice("path", F.lit(2), F.size("path") - 1).alias("next"))
+    return moves.select(F.inline(pairs)).groupBy("step", "next").agg(F.count("*").alias("n"))
+
+
+def funnel_step_value(sessions: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS, fewer_leave: float = 0.1) -> DataFrame:
+    """Per step before the last: how often sessions leave there, the chance to complete from there, and the gain if fewer left.
+
+    The next move is taken to depend on the current step only, which makes a session
+    an absorbing Markov chain. ``extra_completions`` is how many more sessions would
+    complete if the step's share of leaving fell by ``fewer_leave`` of itself and its
+    other moves grew in proportion. Only the counted moves, at most one for each pair
+    of steps, come to the driver.
+    """
+    k = len(steps)
+    counts = np.zeros((k, k + 1))
+    for step, after, n in funnel_moves(sessions, steps).collect():
+        counts[step, after] = n
+    starts, visits = counts[0, 1:], counts[1:].sum(axis=1)
+    shares = counts[1:] / np.maximum(visits, 1)[:, None]
+
+    def completing(shares: np.ndarray) -> np.ndarray:
+        """The chance to reach the last step from each earlier one."""
+        return np.linalg.solve(np.eye(k - 1) - shares[:, 1:k], shares[:, k])
+
+    chance, rows = completing(shares), []
+    for i, step in enumerate(steps[:-1]):
+        leave, extra = shares[i, 0], 0.0
+        if 0 < leave < 1:
+            better = shares.copy()
+            better[i] *= (1 - leave * (1 - fewer_leave)) / (1 - leave)
+            better[i, 0] = leave * (1 - fewer_leave)
+            extra = float(starts[: k - 1] @ (completing(better) - chance))
+        seen = visits[i] > 0
+        rows.append((step, i + 1, int(visits[i]), float(leave) if seen else None, float(chance[i]) if seen else None, extra))
+    schema = "funnel_step string, step_order int, visits long, leave_rate double, completion_probability double, extra_completions double"
+    return sessions.sparkSession.createDataFrame(rows, schema)

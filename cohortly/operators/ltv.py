@@ -195,6 +195,32 @@ def time_to_first_purchase(users: DataFrame, transactions: DataFrame, status: st
     )
 
 
+def first_payment_curve(users: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per sign-up week and day since sign-up, the estimated share of users who have paid by then.
+
+    Users who have not paid yet count until the last day on which payments were
+    observed, and then leave the estimate instead of counting as never paying
+    (Kaplan and Meier, "Nonparametric estimation from incomplete observations",
+    1958). Only days with a first payment have a row.
+    """
+    last_day = transactions.agg(F.max(F.col("transaction_timestamp").cast("date"))).scalar()
+    people = time_to_first_purchase(users, transactions).where(F.col("signup_date").isNotNull())
+    paid_on = F.col("days_to_first_purchase")
+    day = F.when(paid_on.isNotNull(), F.greatest(paid_on, F.lit(0))).otherwise(F.datediff(last_day, F.col("signup_date")))
+    daily = (
+        people.select(week_start("signup_date").alias("cohort_week"), day.alias("day"), paid_on.isNotNull().alias("paid"))
+        .where(F.col("day") >= 0)
+        .groupBy("cohort_week", "day")
+        .agg(F.count("*").alias("users"), F.count_if("paid").alias("first_payments"))
+    )
+    # One row per week and day is left.
+    from_day_on = Window.partitionBy("cohort_week").orderBy(F.desc("day"))
+    until_day = Window.partitionBy("cohort_week").orderBy("day")
+    curve = daily.withColumn("at_risk", F.sum("users").over(from_day_on)).where(F.col("first_payments") > 0)
+    still_unpaid = F.product(1 - F.col("first_payments") / F.col("at_risk")).over(until_day)
+    return curve.select("cohort_week", "day", "at_risk", "first_payments", (1 - still_unpaid).alias("paid_share"))
+
+
 def weekly_revenue(transactions: DataFrame) -> DataFrame:
     """Per (Monday week, cleaned status): rows, exact amount total, negative rows, distinct users."""
     return (

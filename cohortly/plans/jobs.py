@@ -368,6 +368,29 @@ def experiment_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_revenue_effect(t.assignments, t.transactions)
 
 
+def adjusted_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return experiments.adjusted_revenue_effect(t.assignments, t.transactions, t.events)
+
+
+def experiment_anytime_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return experiments.experiment_anytime_test(t.assignments, t.events)
+
+
+def first_payment_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ltv.first_payment_curve(t.users, t.transactions)
+
+
+def funnel_step_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.funnel_step_value(Tables(spark, data_dir).sessions)
+
+
+def unusual_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.unusual_event_days(Tables(spark, data_dir).events)
+
+
 def reconcile_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the outcome of every purchase, and those that do not match as ``checkout_exceptions``."""
     t = Tables(spark, data_dir)
