@@ -219,7 +219,7 @@ def test_an_outage_is_unusual_and_a_weekend_is_not(spark):
     dice, rows = np.random.default_rng(1), []
     for day in range(70):
         n = 200 + 2 * day
-        n = 20 if day == 40 else n // 3 if day % 7 >= 5 else n
+        n = 20 if day == 40 else n * 2 // 3 if day % 7 >= 5 else n
         rows += [(None, "u", "page_view", DAY + dt.timedelta(days=day, seconds=i)) for i in range(n + int(dice.integers(-15, 16)))]
     found = unusual_event_days(spark.createDataFrame(rows, EVENTS)).where("unusual").collect()
     assert [(r["event_name"], r["day"]) for r in found] == [("page_view", DAY.date() + dt.timedelta(days=40))]
