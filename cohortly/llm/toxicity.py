@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortly.llm.language import labelled_sample
 from cohortly.llm.storage import held_out, store
 
 THRESHOLD = 0.7
@@ -173,18 +172,33 @@ def _features(grammar) -> Column:
     return found("text")
 
 
-def score_toxicity(documents: DataFrame, labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def labelled_texts(training: DataFrame, labels: DataFrame, texts_per_label: int) -> DataFrame:
+    """``(toxic, text, documents)``: at most ``texts_per_label`` texts of each label, spread evenly by id.
+
+    Ids are dealt into as many cells as texts are wanted; each cell gives the one
+    with the smallest hash and the number of documents it stands for. Only ids and
+    labels are shuffled; texts are read for the chosen ids alone.
+    """
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
+    rank = F.xxhash64("doc_id")
+    cells = training.where("text is not null").select("doc_id").join(known, "doc_id").groupBy("toxic", F.pmod(rank, F.lit(texts_per_label)))
+    chosen = cells.agg(F.min_by("doc_id", rank).alias("doc_id"), F.count("*").alias("documents")).select("doc_id", "toxic", "documents")
+    found = training.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", "toxic", "documents").agg(F.min("text").alias("text")).drop("doc_id")
+
+
+def score_toxicity(documents: DataFrame, training: DataFrame, labels: DataFrame, texts_per_label: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``documents`` with ``score``, the chance that the whole text is toxic, and ``predicted``, 1 from 0.7 on.
 
-    Learns from ``labelled(doc_id, text, toxic)``, of which at most
-    ``sample_documents`` texts per label are read, chosen evenly by id; rows
-    without text or label teach nothing. Without any, the built-in words and
+    Learns from the texts of ``training(doc_id, text)`` that ``labels(doc_id, toxic)``
+    marks, of which at most ``texts_per_label`` for each label are read, chosen
+    evenly by id; rows without id, text or label teach nothing, and of different
+    texts with one id the smallest does. Without any, the built-in words and
     weights decide. Null and empty texts get the score of a text without
     matches. Existing columns of the two names are replaced.
     """
     spark = documents.sparkSession
-    labels = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("long").alias("lang"))
-    sample = store(labelled_sample(labels, sample_documents).withColumnRenamed("lang", "toxic"), "toxicity-sample")
+    sample = store(labelled_texts(training, labels, texts_per_label), "toxicity-sample")
     grammar = spark.sparkContext.broadcast(ClauseGrammar(learned_stems(sample)))
 
     rows = sample.select(_features(grammar).alias("features"), "toxic", "documents").collect()
@@ -202,5 +216,5 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, sample_documents:
 def evaluate_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, held_out, score, predicted)``, learned from the labels of two thirds of the documents."""
     apart = held_out("doc_id", 3, 1)
-    labelled = documents.where(~apart).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(documents.select("doc_id", apart.alias("held_out"), "text"), labelled).drop("text")
+    scored = score_toxicity(documents.select("doc_id", apart.alias("held_out"), "text"), documents.where(~apart), labels)
+    return scored.drop("text")

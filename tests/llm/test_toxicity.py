@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from cohortly.llm.toxicity import KINDS, ClauseGrammar, evaluate_toxicity, score_toxicity
+from cohortly.llm.toxicity import KINDS, ClauseGrammar, evaluate_toxicity, labelled_texts, score_toxicity
 
 
 def test_clause_kinds():
@@ -42,7 +42,17 @@ def test_held_out_accuracy_and_learned_stems(spark):
 def test_odd_rows_without_labels(spark):
     rows = [(None, None, "x"), (None, None, "x"), (1, "", "x"), (2, "you idiot, you scum! " * 2000, "x"), (2, "…", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
-    found = score_toxicity(docs, docs.selectExpr("doc_id", "text", "cast(null as int) toxic")).collect()
+    found = score_toxicity(docs, docs, docs.selectExpr("doc_id", "cast(null as int) toxic")).collect()
     assert len(found) == 5 and sorted(r["predicted"] for r in found) == [0, 0, 0, 0, 1]
     assert all(0 <= r["score"] <= 1 for r in found)
-    assert score_toxicity(docs.where("false"), docs.selectExpr("doc_id", "text", "1 toxic")).count() == 0
+    assert score_toxicity(docs.where("false"), docs, docs.selectExpr("doc_id", "1 toxic")).count() == 0
+
+
+def test_only_few_texts_are_read_for_learning(spark):
+    texts = [(i % 400, f"text {i % 400}") for i in range(1200)]
+    docs = spark.createDataFrame([*texts, (7, None), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(500)] + [(None, 1), (3, None), (4, 2)], "doc_id long, toxic int")
+    found = labelled_texts(docs, labels, 20).collect()
+    assert sorted(r["toxic"] for r in found) == [0] * 20 + [1] * 20
+    assert sum(r["documents"] for r in found) == 1200
+    assert all(int(r["text"].split()[1]) % 2 == r["toxic"] for r in found)
