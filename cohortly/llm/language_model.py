@@ -1,15 +1,16 @@
-"""Log-probability of texts under an n-gram model with backoff, whose sequences are kept in distributed tables.
-
-Every word and every longer sequence that occurs ``LEAST_COUNT`` times or more
-is part of the model, so it grows with the corpus. Where a sequence is unknown,
-the next shorter one counts, with the backoff weight of the words before.
-
-The logarithm of that probability is a sum over the sequences that end at the
-word: each known one adds how much it changes the estimate of the next shorter
-one, and its own weight as the words before. A text's score is thus the sum of
-one term per sequence in it, and unknown sequences add nothing. The terms of
-common sequences are sent to all tasks, at most ``1 / share`` of each length;
-those of rarer ones are joined in. Sequences go by 64-bit hashes.
+"""Log-probability of texts under a word model, read by a weighted automaton with failure arcs.
+
+Every word and every longer sequence of the training texts counts, so the model
+grows with the corpus. A history gives each next word its own frequency there,
+mixed with what the next shorter history says (MacKay and Peto, "A hierarchical
+Dirichlet language model", 1995).
+
+No task holds the whole model. Texts are dealt into groups of bounded size. Each
+group sends its distinct sequences, as sorted and packed hashes, to be totalled
+over all groups, and gets the totals back in the same order. From these it
+builds the part of the automaton that its texts can reach: a state per history,
+an arc per known next word, and a failure arc to the next shorter history. One
+pass from left to right through a text then adds up its log-probability.
 """
 
 from __future__ import annotations
@@ -19,19 +20,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cohortly.llm.storage import held_out, store
+from cohortly.llm.storage import held_out
 
 ORDER = 3
-LEAST_COUNT = 2
-WORD_SHARE = 2e-6
-SEQUENCE_SHARE = 5e-6
-DISCOUNT = 0.5
+# What a history's own counts are weighed against: so many occurrences of the next shorter one.
+PRIOR = 32.0
 ADDED = 0.1
 END = b""
-_HELD_SEQUENCES = 2_000_000
+GROUP_BYTES = 8 << 20
+_WORDS_AT_ONCE = 50_000
+_PACKED = "range int, group int, keys binary, counts binary"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -39,176 +42,216 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def _joined(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """The hash of a sequence from those of its parts without the last and without the first word."""
-    x = earlier.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + later.view(np.uint64)
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (x ^ (x >> np.uint64(29))).view(np.int64)
-
+def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, each text led by an end token too, and where each text starts."""
+    found, starts = [], [0]
+    for text in texts:
+        words = [END, *words_of(text.as_py())]
+        found.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+        starts.append(starts[-1] + len(words))
+    return np.concatenate([np.zeros(0, np.uint64), *found]), np.array(starts)
 
-def sequences(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``(row, earlier, later, sequence)`` for each length from 1 to ``order``: the text and hashes of every sequence.
 
-    Each text is read from an end token on, which is not counted as a word. A
-    word has 0 for ``earlier`` and itself for ``later``.
-    """
-    digest, read, sizes = xxhash.xxh64_intdigest, [], []
-    for text in texts:
-        words = words_of(text.as_py())
-        read.append(digest(END))
-        read.extend(map(digest, words))
-        sizes.append(len(words) + 1)
-    found, sizes = np.array(read, np.uint64).view(np.int64), np.array(sizes, np.int64)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    words = found[place > 0]
-    yield row[place > 0], np.zeros_like(words), words, words
+def sequence_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """A row per length up to ``order``: the 56-bit key of the sequence that ends at each word; 0 where it would begin before the text."""
+    place = np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
+    keys = [words | np.uint64(256)]
     for length in range(2, order + 1):
-        earlier, later = found[:-1], found[1:]
-        found, row, place = _joined(earlier, later), row[1:], place[1:]
-        inside = place >= length - 1
-        yield row[inside], earlier[inside], later[inside], found[inside]
-
-
-def sequence_counts(texts: DataFrame, order: int) -> DataFrame:
-    """``(length, earlier, later, n)`` of all words and the repeated sequences in ``texts(text binary)``."""
-    names = ["length", "earlier", "later", "n"]
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [[] for _ in range(order)], 0
-        for (texts,) in batches:
-            for parts, (_, *found) in zip(waiting, sequences(texts, order)):
-                parts.append(found)
-                held += len(found[0])
-            if held > _HELD_SEQUENCES:
-                yield from close(waiting)
-                waiting, held = [[] for _ in range(order)], 0
-        yield from close(waiting)
-
-    def close(waiting: list[list]) -> Iterator[pa.RecordBatch]:
-        for length, parts in enumerate(waiting, start=1):
-            if parts:
-                earlier, later, found = map(np.concatenate, zip(*parts))
-                _, at, n = np.unique(found, return_index=True, return_counts=True)
-                columns = [np.full(len(at), length, np.int32), earlier[at], later[at], n]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    found = texts.mapInArrow(counted, "length int, earlier long, later long, n long")
-    found = found.groupBy("length", "earlier", "later").agg(F.sum("n").alias("n"))
-    return found.where((F.col("length") == 1) | (F.col("n") >= LEAST_COUNT))
-
-
-def sequence_terms(counts: DataFrame, order: int, floor: float) -> DataFrame:
-    """``(sequence, length, n, base, term)``: what each occurrence of a known sequence adds to a score.
-
-    ``base`` is a word's own log10 probability, and null for longer sequences.
-    """
+        x = np.zeros_like(words)
+        x[1:] = keys[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[-1][1:]
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        keys.append(np.where(place >= length - 1, x ^ (x >> np.uint64(29)) | np.uint64(256), 0))
+    return np.stack(keys) >> np.uint64(8)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers with their bytes sorted by place, compressed."""
+    return _compressor.compress(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(_decompressor.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+_compressor, _decompressor = zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
+
+
+def _range_ends(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each of ``ranges`` equal ranges of all possible keys ends in the sorted ``keys``."""
+    return np.searchsorted(keys, np.array([(i << 56) // ranges for i in range(ranges + 1)], np.uint64))
+
+
+def packed_sequences(texts: DataFrame, order: int, ranges: int) -> DataFrame:
+    """Per group and range of keys, the group's distinct sequences in order, with their number in texts that train."""
+
+    def counted(group: pa.Table) -> pa.Table:
+        words, starts = read_words(group["text"].combine_chunks())
+        keys = sequence_keys(words, starts, order)
+        trains = np.repeat(group["trains"].to_numpy(), np.diff(starts)).astype(np.int64)
+        # The leading end token is only a history.
+        weights = np.tile(trains, (order, 1))
+        weights[0, starts[:-1]] = 0
+        distinct, place = np.unique(keys, return_inverse=True)
+        counts = np.bincount(place.ravel(), weights.ravel(), len(distinct))
+        ends, number = _range_ends(distinct, ranges), group["group"][0].as_py()
+        rows = [
+            {"range": i, "group": number, "keys": pack(np.diff(distinct[a:b], prepend=np.uint64(0))), "counts": pack(counts[a:b])}
+            for i, (a, b) in enumerate(zip(ends, ends[1:]))
+            if a < b
+        ]
+        return pa.Table.from_pylist(rows, pa.schema([("range", pa.int32()), ("group", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
-    @F.arrow_udf("long")
-    def joined(earlier: pa.Array, later: pa.Array) -> pa.Array:
-        return pa.array(_joined(earlier.to_numpy(), later.to_numpy()))
-
-    chance = (F.col("n") + ADDED) / floor
-    known = counts.where("length = 1").select(F.col("later").alias("sequence"), "n", chance.alias("chance"))
-    known = known.withColumn("gain", F.log10("chance"))
-    terms = None
-    for length in range(1, order + 1):
-        weight = F.lit(0.0)
-        if length < order:
-            # What a sequence begins and ends with is at least as frequent, so it's known too.
-            longer = counts.where(F.col("length") == length + 1)
-            longer = longer.join(known.select(F.col("sequence").alias("later"), F.col("chance").alias("lower")), "later")
-            longer = store(longer.withColumn("sequence", joined("earlier", "later")), "longer-sequences")
-            after = longer.groupBy(F.col("earlier").alias("sequence")).agg(
-                F.sum(F.col("n") - DISCOUNT).alias("kept"), F.sum("lower").alias("below")
-            )
-            known = known.join(after, "sequence", "left")
-            left = F.greatest(1 - F.col("kept") / F.col("n"), F.lit(1e-12)) / F.greatest(1 - F.col("below"), F.lit(1e-12))
-            weight = F.when(F.col("kept").isNotNull(), F.log10(left)).otherwise(0.0)
-        known = store(known.select("sequence", "n", "chance", "gain", weight.alias("weight")), "known-sequences")
-        base = F.col("gain") if length == 1 else F.lit(None).cast("double")
-        found = known.select("sequence", F.lit(length).alias("length"), "n", base.alias("base"), (F.col("gain") + F.col("weight")).alias("term"))
-        terms = found if terms is None else terms.union(found)
-        if length < order:
-            before = known.select(F.col("sequence").alias("earlier"), F.col("n").alias("read"), "weight")
-            known = longer.join(before, "earlier").withColumn("chance", (F.col("n") - DISCOUNT) / F.col("read"))
-            known = known.withColumn("gain", F.log10(F.col("chance") / F.col("lower")) - F.col("weight"))
-            known = known.select("sequence", "n", "chance", "gain")
-    return terms
+    return texts.groupBy("group").applyInArrow(counted, _PACKED)
+
+
+def _totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The total of each distinct key of a range, the place of every row's keys among them, and the rows' ends."""
+    keys = [np.cumsum(unpack(k.as_py()), dtype=np.uint64) for k in rows["keys"]]
+    counts = np.concatenate([unpack(c.as_py()) for c in rows["counts"]])
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return np.bincount(place, counts, len(distinct)), place, np.cumsum([0, *map(len, keys)]).tolist()
+
+
+def totalled(sequences: DataFrame) -> DataFrame:
+    """``(group, range, totals)``: for every group's sequences, in their order, the number in all texts that train."""
+
+    def added(rows: pa.Table) -> pa.Table:
+        totals, place, ends = _totals(rows)
+        found = [pack(totals[place[a:b]]) for a, b in zip(ends, ends[1:])]
+        return pa.table({"group": rows["group"], "range": rows["range"], "totals": pa.array(found, pa.binary())})
+
+    return sequences.groupBy("range").applyInArrow(added, "group int, range int, totals binary")
+
+
+def corpus_size(texts: DataFrame, ranges: int) -> tuple[int, int]:
+    """Tokens and distinct tokens of the texts that train."""
+
+    def counted(rows: pa.Table) -> pa.Table:
+        totals = _totals(rows)[0]
+        return pa.table({"tokens": [int(totals.sum())], "different": [int((totals > 0).sum())]})
+
+    found = packed_sequences(texts, 1, ranges).groupBy("range").applyInArrow(counted, "tokens long, different long")
+    return tuple(found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first())
+
+
+def automaton(words: np.ndarray, keys: np.ndarray, counts: np.ndarray, chances: np.ndarray, prior: float) -> tuple[dict, dict[int, dict]]:
+    """The states that texts can reach: the one without history, and the others by key.
+
+    All arrays have a column per word. A state maps each next word to its
+    log-probability and the state after it, and None to the cost of failing and
+    the state to fail to.
+    """
+    start: dict = {}
+    states: dict[int, dict] = {}
+    order = len(keys)
+    firsts = [np.unique(row, return_index=True)[1] for row in keys]
+    firsts = [at[(row[at] > 0) & (n[at] > 0)] for row, n, at in zip(keys, counts, firsts)]
+    for length in range(order - 1):
+        at = firsts[length]
+        cost = np.log10(prior / (counts[length, at] + prior))
+        shorter = keys[length - 1, at].tolist() if length else [None] * len(at)
+        for key, loss, suffix in zip(keys[length, at].tolist(), cost.tolist(), shorter):
+            states[key] = {None: (loss, states[suffix] if length else start)}
+    # Words that never occur in training have an arc back to the start.
+    firsts[0] = np.unique(words, return_index=True)[1]
+    for length in range(order):
+        at = firsts[length]
+        history = keys[length - 1, at - 1].tolist() if length else [None] * len(at)
+        after = keys[min(length, max(order - 2, 0)), at].tolist()
+        for key, word, chance, following in zip(history, words[at].tolist(), np.log10(chances[length, at]).tolist(), after):
+            (states[key] if length else start)[word] = chance, states.get(following, start)
+    return start, states
+
+
+def traverse(state: dict, words: list[int]) -> float:
+    """The log-probability of words read from a state on."""
+    total = 0.0
+    for word in words:
+        while word not in state:
+            cost, state = state[None]
+            total += cost
+        chance, state = state[word]
+        total += chance
+    return total
+
+
+def _scores(texts: pa.Array, ranges: pa.Table, order: int, n_ranges: int, floor: float, prior: float) -> Iterator[tuple]:
+    """Number of tokens and of known ones, score by single words and score by the automaton, per text."""
+    words, starts = read_words(texts)
+    keys = sequence_keys(words, starts, order)
+    distinct, place = np.unique(keys, return_inverse=True)
+    totals = np.zeros(len(distinct))
+    ends = _range_ends(distinct, n_ranges)
+    for number, data in zip(ranges["range"].to_pylist(), ranges["totals"]):
+        totals[ends[number] : ends[number + 1]] = unpack(data.as_py())
+    counts = np.where(keys > 0, totals[place.reshape(keys.shape)], 0)
+    chances = np.empty(counts.shape)
+    chances[0] = (counts[0] + ADDED) / floor
+    for length in range(1, order):
+        chances[length, :1] = 1
+        chances[length, 1:] = (counts[length, 1:] + prior * chances[length - 1, 1:]) / (counts[length - 1, :-1] + prior)
+
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(starts, starts[low] + _WORDS_AT_ONCE)) - 1)
+        part = slice(starts[low], starts[high])
+        begin, states = automaton(words[part], keys[:, part], counts[:, part], chances[:, part], prior)
+        for a, b in zip(starts[low:high], starts[low + 1 : high + 1]):
+            first = states.get(int(keys[0, a]), begin)
+            yield b - a - 1, int((counts[0, a + 1 : b] > 0).sum()), np.log10(chances[0, a + 1 : b]).sum(), traverse(first, words[a + 1 : b].tolist())
+        low = high
 
 
 def score_texts(
-    documents: DataFrame,
-    training: DataFrame,
-    order: int = ORDER,
-    word_share: float = WORD_SHARE,
-    sequence_share: float = SEQUENCE_SHARE,
+    documents: DataFrame, trains: Column, order: int = ORDER, prior: float = PRIOR, group_bytes: int = GROUP_BYTES
 ) -> DataFrame:
     """``documents``, without their text, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-    The model learns from ``training(text)``. Scores are log10 probabilities of
-    the whole text and its end: ``score`` by the model, ``base_score`` by
-    single words. ``n_known`` counts tokens that occur in training. Null text
-    counts as empty and has its end as only token. Without training rows all
-    tokens are unknown and both scores are 0. Repeated rows stay; existing
-    columns of the added names are replaced. Words and sequences that make up
-    the given shares of all tokens are sent to the tasks instead of joined,
-    which changes no score.
+    The model learns from the rows for which ``trains`` is true. Scores are log10
+    probabilities of the whole text and its end: ``score`` by the model,
+    ``base_score`` by single words. ``n_known`` counts tokens that occur in
+    training. Null text counts as empty and has its end as only token. Without
+    training rows all tokens are unknown and both scores are 0. Repeated rows
+    stay; existing columns of the added names are replaced; an empty table gives
+    an empty result. A text is always read whole, by one task.
     """
-    counts = store(sequence_counts(training.select(F.col("text").cast("binary").alias("text")), order), "sequence-counts")
-    tokens, distinct = counts.where("length = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    floor = tokens + ADDED * (distinct + 1)
-    terms = sequence_terms(counts, order, floor)
-    is_common = F.col("n") >= F.when(F.col("length") == 1, word_share * tokens).otherwise(sequence_share * tokens)
-    common = terms.where(is_common).select("sequence", F.coalesce("base", F.lit(0.0)).alias("base"), "term").toArrow()
-    columns = [c.to_numpy() for c in common.columns]
-    by_hash = np.argsort(columns[0])
-    shared = documents.sparkSession.sparkContext.broadcast([c[by_hash] for c in columns])
-
-    @F.arrow_udf("n_tokens long, score double, base double, known long, rare array<long>")
-    def scored(texts: pa.Array) -> pa.Array:
-        hashes, bases, values = shared.value
-        rows, size = [], len(texts)
-        n_tokens, known, score, base = np.zeros(size, np.int64), np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
-        rare = []
-        for length, (row, _, _, found) in enumerate(sequences(texts, order), start=1):
-            at = np.minimum(np.searchsorted(hashes, found), max(len(hashes) - 1, 0))
-            met = hashes[at] == found if len(hashes) else np.zeros(len(found), bool)
-            score += np.bincount(row[met], values[at[met]], size)
-            if length == 1:
-                n_tokens, known = np.bincount(row, minlength=size), np.bincount(row[met], minlength=size)
-                base = np.bincount(row[met], bases[at[met]], size)
-            rows.append(row[~met])
-            rare.append(found[~met])
-        row, rare = np.concatenate(rows), np.concatenate(rare)
-        ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=size))]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(rare[np.argsort(row, kind="stable")]))
-        return pa.StructArray.from_arrays(
-            [pa.array(n_tokens), pa.array(score), pa.array(base), pa.array(known), lists], ["n_tokens", "score", "base", "known", "rare"]
-        )
-
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = documents.drop(*added, "text")
-    read = documents.select(F.struct(*kept.columns).alias("_row"), scored(F.col("text").cast("binary")).alias("_read"))
-    read = store(read.select("_row", "_read.*", F.monotonically_increasing_id().alias("_at")), "scored-texts")
-
-    # Each rare sequence meets its term; those never seen, or seen once, find none.
-    seen = read.select("_at", F.explode("rare").alias("sequence")).join(terms.where(~is_common), "sequence")
-    seen = seen.groupBy("_at").agg(F.count("base").alias("met"), F.sum("base").alias("more_base"), F.sum("term").alias("more"))
-    n_known = F.col("known") + F.coalesce("met", F.lit(0))
-    # A word never seen keeps the least chance.
-    unknown = (F.col("n_tokens") - n_known) * float(np.log10(ADDED / floor))
-    return read.join(seen, "_at", "left").select(
-        "_row.*",
-        "n_tokens",
-        n_known.alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + unknown).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0)) + unknown).alias("score"),
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(1, -(-size // group_bytes))
+    group = F.pmod(F.xxhash64(*documents.columns), F.lit(groups)).cast("int")
+    texts = documents.select(
+        F.struct(*kept.columns).alias("row"), F.col("text").cast("binary").alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"), group.alias("group")
+    )
+    tokens, different = corpus_size(texts, groups)
+    floor = tokens + ADDED * (different + 1)
+
+    def scored(group: pa.Table, ranges: pa.Table) -> pa.Table:
+        found = list(_scores(group["text"].combine_chunks(), ranges, order, groups, floor, prior)) if len(group) else []
+        columns = zip(*found) if found else [[]] * 4
+        names = ["n_tokens", "n_known", "base_score", "score"]
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        return pa.table({"row": group["row"], **{name: pa.array(map(kind_of(kind), column), kind) for name, kind, column in zip(names, kinds, columns)}})
+
+    def kind_of(kind: pa.DataType) -> type:
+        return int if pa.types.is_integer(kind) else float
+
+    schema = StructType(
+        [
+            texts.schema["row"],
+            StructField("n_tokens", LongType()),
+            StructField("n_known", LongType()),
+            StructField("base_score", DoubleType()),
+            StructField("score", DoubleType()),
+        ]
     )
+    # Both uses of the texts are grouped alike, so Spark shuffles them once.
+    totals = totalled(packed_sequences(texts, order, groups))
+    found = texts.groupBy("group").cogroup(totals.groupBy("group")).applyInArrow(scored, schema)
+    return found.select("row.*", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def evaluate_scores(documents: DataFrame) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``, learned from nine tenths of the documents."""
-    apart = held_out("doc_id", 10, 0)
-    return score_texts(documents.select("doc_id", apart.alias("held_out"), "text"), documents.where(~apart))
+    return score_texts(documents.select("doc_id", held_out("doc_id", 10, 0).alias("held_out"), "text"), ~held_out("doc_id", 10, 0))

@@ -1,4 +1,4 @@
-"""Scores by the distributed model against a plain recursive backoff model over the same small texts."""
+"""Scores by the distributed automaton against the model's plain recursive definition, over small texts made for the test."""
 
 from __future__ import annotations
 
@@ -6,15 +6,16 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from cohortly.llm.language_model import ADDED, DISCOUNT, END, score_texts, words_of
+from cohortly.llm.language_model import ADDED, END, PRIOR, score_texts, words_of
 
 TEXTS = ["the cat sat", "the cat sat on the mat", "The cat ran", "a dog sat on the mat", "", None, "the the the", "on the mat"]
-ODD = [*TEXTS, "unseen words only", "the\tmat\x0bÉcole", "cat " * 3000]
+ODD = [*TEXTS, "unseen words only", "the\tmat\x0bÉcole", "cat " * 3000, "the cat sat on unseen mat the cat"]
 
 
 def plain_score(text: str | None, training: list[str | None], order: int) -> float:
-    """Every probability from its definition, with all sequences counted that occur twice."""
+    """Every probability from its definition."""
     counts = Counter()
     for t in training:
         read = [END, *words_of(t and t.encode())]
@@ -23,28 +24,22 @@ def plain_score(text: str | None, training: list[str | None], order: int) -> flo
         counts.update((w,) for w in read[1:])
     total = sum(n for g, n in counts.items() if len(g) == 1)
     distinct = sum(len(g) == 1 for g in counts)
-    kept = {g for g, n in counts.items() if len(g) > 1 and n >= 2}
 
     def chance(history: tuple, word: bytes) -> float:
         if not history:
             return (counts[(word,)] + ADDED) / (total + ADDED * (distinct + 1))
-        if (*history, word) in kept:
-            return (counts[(*history, word)] - DISCOUNT) / counts[history]
-        after = [g[-1] for g in kept if g[:-1] == history]
-        left = 1 - sum(chance(history, w) for w in after)
-        return left / (1 - sum(chance(history[1:], w) for w in after)) * chance(history[1:], word)
+        return (counts[(*history, word)] + PRIOR * chance(history[1:], word)) / (counts[history] + PRIOR)
 
     read = [END, *words_of(text and text.encode())]
     return sum(math.log10(chance(tuple(read[max(0, i - order + 1) : i]), read[i])) for i in range(1, len(read)))
 
 
-@pytest.mark.parametrize("order, share", [(1, 1e-6), (2, 1e-6), (3, 1e-6), (3, 0.07), (3, 2.0)])
-def test_scores_equal_the_plain_model_however_rare_a_sequence(spark, order, share):
+@pytest.mark.parametrize("order, group_bytes", [(1, 1000), (2, 1000), (3, 1 << 20), (3, 1500), (4, 900)])
+def test_scores_equal_the_plain_model_in_any_number_of_groups(spark, order, group_bytes):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD)], "doc_id long, text string, score string")
-    rows = score_texts(docs, docs.where("doc_id < 8"), order, share, share)
-    found = {r["doc_id"]: r for r in rows.collect()}
+    found = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") < 8, order, group_bytes=group_bytes).collect()}
     assert len(found) == len(ODD)
-    for i, text in enumerate(ODD[:10]):
+    for i, text in enumerate(ODD):
         assert found[i]["score"] == pytest.approx(plain_score(text, TEXTS, order))
         assert found[i]["base_score"] == pytest.approx(plain_score(text, TEXTS, 1))
         assert found[i]["n_tokens"] == len(words_of(text and text.encode()))
@@ -54,6 +49,6 @@ def test_scores_equal_the_plain_model_however_rare_a_sequence(spark, order, shar
 
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "any text"), (None, None), (None, None)], "doc_id long, text string")
-    rows = score_texts(docs, docs.where("false")).collect()
+    rows = score_texts(docs, F.lit(False)).collect()
     assert len(rows) == 3 and all(r["score"] == 0 and r["n_known"] == 0 for r in rows)
-    assert score_texts(docs.where("false"), docs).count() == 0
+    assert score_texts(docs.where("false"), F.lit(True)).count() == 0
