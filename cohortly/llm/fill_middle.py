@@ -29,7 +29,7 @@ FRAME_BYTES = 1 << 16
 FRAMES = "array<struct<lines: long, chars: long, bytes: long, data: binary>>"
 _FRAMES = pa.list_(pa.struct([("lines", pa.int64()), ("chars", pa.int64()), ("bytes", pa.int64()), ("data", pa.binary())]))
 _CONTINUED = bytes(range(0x80, 0xC0))
-_compressor, _decompressor = zstandard.ZstdCompressor(), zstandard.ZstdDecompressor()
+_compressor, _decompressor = zstandard.ZstdCompressor(6), zstandard.ZstdDecompressor()
 
 
 def to_frames(chunks: Iterable[bytes], frame_bytes: int = FRAME_BYTES) -> list[dict]:
