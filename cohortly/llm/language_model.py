@@ -33,7 +33,10 @@ PRIOR = 32.0
 ADDED = 0.1
 END = b""
 GROUP_BYTES = 8 << 20
-_WORDS_AT_ONCE = 50_000
+# Enough for next to no two sequences to share a key, even among trillions; fewer bits pack better.
+KEY_BITS = 52
+_WORDS_AT_ONCE = 20_000
+_WORDS_HELD = 2_000_000
 _PACKED = "range int, group int, keys binary, counts binary"
 
 
@@ -53,15 +56,17 @@ def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sequence_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
-    """A row per length up to ``order``: the 56-bit key of the sequence that ends at each word; 0 where it would begin before the text."""
+    """A row per length up to ``order``: the key of the sequence that ends at each word; 0 where it would begin before the text."""
     place = np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
-    keys = [words | np.uint64(256)]
+    spare = np.uint64(64 - KEY_BITS)
+    lowest = np.uint64(1) << spare
+    keys = [words | lowest]
     for length in range(2, order + 1):
         x = np.zeros_like(words)
         x[1:] = keys[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[-1][1:]
         x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        keys.append(np.where(place >= length - 1, x ^ (x >> np.uint64(29)) | np.uint64(256), 0))
-    return np.stack(keys) >> np.uint64(8)
+        keys.append(np.where(place >= length - 1, x ^ (x >> np.uint64(29)) | lowest, 0))
+    return np.stack(keys) >> spare
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -79,28 +84,34 @@ _compressor, _decompressor = zstandard.ZstdCompressor(1), zstandard.ZstdDecompre
 
 def _range_ends(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Where each of ``ranges`` equal ranges of all possible keys ends in the sorted ``keys``."""
-    return np.searchsorted(keys, np.array([(i << 56) // ranges for i in range(ranges + 1)], np.uint64))
+    return np.searchsorted(keys, np.array([(i << KEY_BITS) // ranges for i in range(ranges + 1)], np.uint64))
+
+
+def _packed(words: np.ndarray, starts: np.ndarray, trains: np.ndarray, group: int, order: int, ranges: int) -> pa.RecordBatch:
+    """Per range of keys, the distinct sequences in order, with their number in texts that train."""
+    keys = sequence_keys(words, starts, order)
+    # The leading end token is only a history.
+    weights = np.tile(np.repeat(trains.astype(np.int64), np.diff(starts)), (order, 1))
+    weights[0, starts[:-1]] = 0
+    distinct, place = np.unique(keys, return_inverse=True)
+    counts = np.bincount(place.ravel(), weights.ravel(), len(distinct))
+    ends = _range_ends(distinct, ranges)
+    filled = [(i, a, b) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+    columns = [
+        pa.array([i for i, _, _ in filled], pa.int32()),
+        pa.array([group] * len(filled), pa.int32()),
+        pa.array([pack(np.diff(distinct[a:b], prepend=np.uint64(0))) for _, a, b in filled], pa.binary()),
+        pa.array([pack(counts[a:b]) for _, a, b in filled], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["range", "group", "keys", "counts"])
 
 
 def packed_sequences(texts: DataFrame, order: int, ranges: int) -> DataFrame:
-    """Per group and range of keys, the group's distinct sequences in order, with their number in texts that train."""
+    """The sequences of each group of ``texts(text, trains, group)``, packed by range of keys."""
 
     def counted(group: pa.Table) -> pa.Table:
         words, starts = read_words(group["text"].combine_chunks())
-        keys = sequence_keys(words, starts, order)
-        trains = np.repeat(group["trains"].to_numpy(), np.diff(starts)).astype(np.int64)
-        # The leading end token is only a history.
-        weights = np.tile(trains, (order, 1))
-        weights[0, starts[:-1]] = 0
-        distinct, place = np.unique(keys, return_inverse=True)
-        counts = np.bincount(place.ravel(), weights.ravel(), len(distinct))
-        ends, number = _range_ends(distinct, ranges), group["group"][0].as_py()
-        rows = [
-            {"range": i, "group": number, "keys": pack(np.diff(distinct[a:b], prepend=np.uint64(0))), "counts": pack(counts[a:b])}
-            for i, (a, b) in enumerate(zip(ends, ends[1:]))
-            if a < b
-        ]
-        return pa.Table.from_pylist(rows, pa.schema([("range", pa.int32()), ("group", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
+        return pa.Table.from_batches([_packed(words, starts, group["trains"].to_numpy(), group["group"][0].as_py(), order, ranges)])
 
     return texts.groupBy("group").applyInArrow(counted, _PACKED)
 
@@ -127,53 +138,73 @@ def totalled(sequences: DataFrame) -> DataFrame:
 def corpus_size(texts: DataFrame, ranges: int) -> tuple[int, int]:
     """Tokens and distinct tokens of the texts that train."""
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for (texts,) in batches:
+            words, starts = read_words(texts)
+            # Without the leading end tokens, which are not counted.
+            waiting.append(np.delete(words, starts[:-1]))
+            held += len(waiting[-1])
+            if held > _WORDS_HELD:
+                yield close(waiting)
+                waiting, held = [], 0
+        if held:
+            yield close(waiting)
+
+    def close(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate([np.zeros(1, np.uint64), *waiting])
+        return _packed(words, np.array([0, len(words)]), np.ones(1), 0, 1, ranges)
+
     def counted(rows: pa.Table) -> pa.Table:
         totals = _totals(rows)[0]
         return pa.table({"tokens": [int(totals.sum())], "different": [int((totals > 0).sum())]})
 
-    found = packed_sequences(texts, 1, ranges).groupBy("range").applyInArrow(counted, "tokens long, different long")
+    words = texts.where("trains").select("text").mapInArrow(packed, _PACKED)
+    found = words.groupBy("range").applyInArrow(counted, "tokens long, different long")
     return tuple(found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first())
 
 
-def automaton(words: np.ndarray, keys: np.ndarray, counts: np.ndarray, chances: np.ndarray, prior: float) -> tuple[dict, dict[int, dict]]:
-    """The states that texts can reach: the one without history, and the others by key.
+class Automaton:
+    """The states that some texts can reach, and their arcs.
 
-    All arrays have a column per word. A state maps each next word to its
-    log-probability and the state after it, and None to the cost of failing and
-    the state to fail to.
+    An arc leads from a state by its next word. A state without an arc for a word
+    fails, at a cost, to the state of the next shorter history. States and arcs go by
+    a place where their sequence occurs: ``length * size + place of its last word``.
+    Places below ``size`` thus stand for the state without history. The arrays given
+    have a row per length of sequences and a column per word of the texts: the
+    sequence's number, whether training texts hold it, the chance of its last word
+    after the others, and the cost of failing after it.
     """
-    start: dict = {}
-    states: dict[int, dict] = {}
-    order = len(keys)
-    firsts = [np.unique(row, return_index=True)[1] for row in keys]
-    firsts = [at[(row[at] > 0) & (n[at] > 0)] for row, n, at in zip(keys, counts, firsts)]
-    for length in range(order - 1):
-        at = firsts[length]
-        cost = np.log10(prior / (counts[length, at] + prior))
-        shorter = keys[length - 1, at].tolist() if length else [None] * len(at)
-        for key, loss, suffix in zip(keys[length, at].tolist(), cost.tolist(), shorter):
-            states[key] = {None: (loss, states[suffix] if length else start)}
-    # Words that never occur in training have an arc back to the start.
-    firsts[0] = np.unique(words, return_index=True)[1]
-    for length in range(order):
-        at = firsts[length]
-        history = keys[length - 1, at - 1].tolist() if length else [None] * len(at)
-        after = keys[min(length, max(order - 2, 0)), at].tolist()
-        for key, word, chance, following in zip(history, words[at].tolist(), np.log10(chances[length, at]).tolist(), after):
-            (states[key] if length else start)[word] = chance, states.get(following, start)
-    return start, states
-
-
-def traverse(state: dict, words: list[int]) -> float:
-    """The log-probability of words read from a state on."""
-    total = 0.0
-    for word in words:
-        while word not in state:
-            cost, state = state[None]
-            total += cost
-        chance, state = state[word]
-        total += chance
-    return total
+
+    def __init__(self, ids: np.ndarray, known: np.ndarray, chances: np.ndarray, costs: np.ndarray):
+        order, self.size = ids.shape
+        longest, self.words = max(order - 1, 1), ids[0].tolist()
+        step = int(ids.max()) + 2
+        # Without a history, a state's number is 0.
+        state = np.concatenate([np.zeros((1, self.size), np.int64), ids[:longest] + 1]) * step
+        place, arcs = np.arange(self.size), {}
+        following = [np.where(known[0] & (order > 1), self.size + place, place)]
+        # Words that never occur in training lead from the first state back to it.
+        arcs.update(zip(self.words, range(self.size)))
+        for length in range(1, order):
+            at = np.flatnonzero(known[length])
+            arcs.update(zip((state[length, at - 1] + ids[0, at]).tolist(), (length * self.size + at).tolist()))
+            following.append(min(length + 1, longest) * self.size + place)
+        self.arcs, self.states, self.after_end = arcs, state.ravel().tolist(), following[0]
+        self.following, self.gains = np.concatenate(following).tolist(), np.log10(chances).ravel().tolist()
+        self.costs = np.concatenate([np.zeros((1, self.size)), costs]).ravel().tolist()
+
+    def traverse(self, start: int, end: int) -> float:
+        """The log-probability of the text whose leading end token is word ``start``, read from left to right."""
+        arcs, states, gains, following = self.arcs, self.states, self.gains, self.following
+        state, total = int(self.after_end[start]), 0.0
+        for word in self.words[start + 1 : end]:
+            while (arc := arcs.get(states[state] + word)) is None:
+                total += self.costs[state]
+                state -= self.size
+            total += gains[arc]
+            state = following[arc]
+        return total
 
 
 def _scores(texts: pa.Array, ranges: pa.Table, order: int, n_ranges: int, floor: float, prior: float) -> Iterator[tuple]:
@@ -185,21 +216,21 @@ def _scores(texts: pa.Array, ranges: pa.Table, order: int, n_ranges: int, floor:
     ends = _range_ends(distinct, n_ranges)
     for number, data in zip(ranges["range"].to_pylist(), ranges["totals"]):
         totals[ends[number] : ends[number + 1]] = unpack(data.as_py())
-    counts = np.where(keys > 0, totals[place.reshape(keys.shape)], 0)
-    chances = np.empty(counts.shape)
+    ids = place.reshape(keys.shape)
+    counts = np.where(keys > 0, totals[ids], 0)
+    chances = np.ones(counts.shape)
     chances[0] = (counts[0] + ADDED) / floor
     for length in range(1, order):
-        chances[length, :1] = 1
         chances[length, 1:] = (counts[length, 1:] + prior * chances[length - 1, 1:]) / (counts[length - 1, :-1] + prior)
+    known, costs = counts > 0, np.log10(prior / (counts[: max(order - 1, 1)] + prior))
 
     low = 0
     while low < len(texts):
         high = max(low + 1, int(np.searchsorted(starts, starts[low] + _WORDS_AT_ONCE)) - 1)
-        part = slice(starts[low], starts[high])
-        begin, states = automaton(words[part], keys[:, part], counts[:, part], chances[:, part], prior)
+        first, part = starts[low], slice(starts[low], starts[high])
+        reached = Automaton(*(table[:, part] for table in (ids, known, chances, costs)))
         for a, b in zip(starts[low:high], starts[low + 1 : high + 1]):
-            first = states.get(int(keys[0, a]), begin)
-            yield b - a - 1, int((counts[0, a + 1 : b] > 0).sum()), np.log10(chances[0, a + 1 : b]).sum(), traverse(first, words[a + 1 : b].tolist())
+            yield b - a - 1, known[0, a + 1 : b].sum(), np.log10(chances[0, a + 1 : b]).sum(), reached.traverse(a - first, b - first)
         low = high
 
 
