@@ -1,13 +1,15 @@
 """Near-duplicate embeddings through a robust-pruned flat graph.
 
-Vectors of a label are dealt into overlapping cluster shards. Each shard gets a
-graph whose edges lead to near vectors in different directions (Subramanya et
-al., "DiskANN", 2019), and the edge lists of a vector from all its shards are
-united. A greedy search then walks from the shard's medoids towards each
-vector, and once it meets vectors in range, it goes on from all of them until
-no new one turns up. Every link is checked in double precision. A sample of
-the vectors is compared with all others; if too many of its links are missing,
-the search is repeated with more overlap between the shards.
+Vectors of a label are dealt into small overlapping cluster shards. Each shard
+gets a graph whose edges lead to near vectors in different directions (Subramanya
+et al., "DiskANN", 2019), and the edge lists of a vector from all its shards are
+united. That makes one graph of the label, or of each of its large parts if it
+doesn't fit into one task. A greedy search walks through it from medoids and from
+the vector itself, and once it meets vectors in range, it goes on from all of
+them until no new one turns up. Every link is checked in double precision. A
+sample of the vectors is compared with all others; labels in which too many of
+its links are missing are searched again with more overlap between the parts,
+and compared in full if that doesn't help.
 """
 
 from __future__ import annotations
@@ -23,13 +25,15 @@ from cohortly.llm.storage import store
 MIN_COSINE = 0.93
 CLUSTER_VECTORS = 1000
 MAX_CLUSTERS = 20_000
+SEARCH_VECTORS = 20_000
 OVERLAP = 3
 MIN_RECALL = 0.99
 RECALL_VECTORS = 2000
 BLOCK_VECTORS = 4000
+SEARCHES = 3
 EDGES, CANDIDATES, FAR_CANDIDATES, SLACK = 16, 48, 16, 1.2
-MEDOIDS = 8
-_QUERIES_AT_ONCE = 64
+MEDOIDS, ENTRIES = 8, 512
+_QUERIES_AT_ONCE, _ROWS_AT_ONCE = 64, 500
 
 
 def unit_vectors(rows: pa.Array) -> np.ndarray:
@@ -78,16 +82,21 @@ def search_range(x: np.ndarray, edges: np.ndarray, queries: np.ndarray, own: np.
     """``(query, place)`` pairs with a cosine of at least ``min_cosine``.
 
     ``own`` is a query's place in ``x``, or -1 if it is not part of it; the walk
-    also starts there. A round follows the edges of every vector in range and
+    also starts there, or else from the nearest of ``ENTRIES`` vectors spread over
+    ``x``. A round follows the edges of every vector in range and
     of those that came nearer to the query than any before.
     """
     found_q, found_n = [], []
-    starts = np.array(medoids(x))
+    starts, entries = np.array(medoids(x)), np.linspace(0, len(x) - 1, min(ENTRIES, len(x))).astype(int)
     for low in range(0, len(queries), _QUERIES_AT_ONCE):
         part, mine = queries[low : low + _QUERIES_AT_ONCE], own[low : low + _QUERIES_AT_ONCE]
         seen = np.zeros((len(part), len(x)), bool)
         seen[:, starts] = True
         seen[np.flatnonzero(mine >= 0), mine[mine >= 0]] = True
+        if (mine < 0).any():
+            close = part[mine < 0] @ x[entries].T
+            nearest = np.argpartition(-close, min(MEDOIDS, len(entries) - 1), axis=1)[:, :MEDOIDS]
+            seen[np.flatnonzero(mine < 0)[:, None], entries[nearest]] = True
         q, n = np.nonzero(seen)
         best = np.full(len(part), -2.0)
         while len(q):
@@ -112,7 +121,7 @@ def _with_clusters(classes: DataFrame, cluster_vectors: int, overlap: int) -> Da
     total = sizes.agg(F.sum("n")).first()[0] or 0
     # Clusters over all labels stay within MAX_CLUSTERS, which bounds the broadcast; shards beyond a block are split.
     each = F.ceil(F.col("n") / max(cluster_vectors, total / MAX_CLUSTERS))
-    ranked = classes.join(F.broadcast(sizes), "label").withColumn("rank", F.xxhash64("vec_id"))
+    ranked = classes.join(sizes, "label").withColumn("rank", F.xxhash64("node"))
     cells = ranked.groupBy("label", F.pmod("rank", each).alias("cell")).agg(F.min_by("embedding", "rank").alias("centre"))
     centres: dict[int, list] = {}
     for label, centre in cells.select("label", "centre").collect():
@@ -125,59 +134,83 @@ def _with_clusters(classes: DataFrame, cluster_vectors: int, overlap: int) -> Da
         labels, found = labels.to_numpy(zero_copy_only=False), np.empty(len(labels), object)
         for label in np.unique(labels).tolist():
             at = np.flatnonzero(labels == label)
-            if label in shared.value:
-                order = np.argsort(-(unit_vectors(vectors.take(pa.array(at))) @ shared.value[label].T), axis=1)
-                found[at] = list(order[:, :overlap].astype(np.int32))
-            else:
+            if label not in shared.value:
                 found[at] = [np.zeros(1, np.int32)] * len(at)
+                continue
+            centres = shared.value[label]
+            for low in range(0, len(at), _ROWS_AT_ONCE):
+                some = at[low : low + _ROWS_AT_ONCE]
+                close = unit_vectors(vectors.take(pa.array(some))) @ centres.T
+                best = np.argpartition(-close, min(overlap, len(centres)) - 1, axis=1)[:, :overlap]
+                order = np.argsort(-np.take_along_axis(close, best, axis=1), axis=1)
+                found[some] = list(np.take_along_axis(best, order, axis=1).astype(np.int32))
         return pa.array(found, pa.list_(pa.int32()))
 
     placed = classes.select("*", F.posexplode(nearest("label", "embedding")).alias("_rank", "cluster"))
     return placed.withColumn("home", F.col("_rank") == 0).drop("_rank")
 
 
-def near_links(classes: DataFrame, min_cosine: float, cluster_vectors: int, overlap: int, block_vectors: int) -> DataFrame:
-    """``(vec_id, linked, root)`` per vector and block searched: rows in range, and a vector it is connected to there."""
-    placed = store(_with_clusters(classes, cluster_vectors, overlap), "embedding-shards")
+def _in_blocks(placed: DataFrame, block_vectors: int) -> DataFrame:
+    """``placed`` with the number of ``blocks`` of its shard, one for all but the largest, and the ``block`` it is in."""
     blocks = placed.groupBy("label", "cluster").agg(F.ceil(F.count("*") / block_vectors).cast("int").alias("blocks"))
-    placed = placed.join(F.broadcast(blocks), ["label", "cluster"])
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    return placed.join(blocks, ["label", "cluster"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+
+
+def label_graph(classes: DataFrame, cluster_vectors: int, overlap: int, block_vectors: int) -> DataFrame:
+    """``(node, edges)``: for every vector its neighbours in the graphs of all its shards."""
 
     def edges_of(shard: pa.Table) -> pa.Table:
-        ids = shard["vec_id"].to_numpy()
+        ids = shard["node"].to_numpy()
         edges = build_graph(unit_vectors(shard["embedding"].combine_chunks())) if len(ids) > 1 else np.full((1, 1), -1)
         lists = [ids[row[row >= 0]] for row in edges]
-        return pa.table({"vec_id": ids, "edges": pa.array(lists, pa.list_(pa.int64()))})
+        return pa.table({"node": ids, "edges": pa.array(lists, pa.list_(pa.int64()))})
+
+    placed = _in_blocks(store(_with_clusters(classes, cluster_vectors, overlap), "embedding-shards"), block_vectors)
+    edges = placed.groupBy("label", "cluster", "block").applyInArrow(edges_of, "node long, edges array<long>")
+    return store(edges.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")), "embedding-graph")
+
+
+def _places(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted id in ``ids``, -1 if it isn't there."""
+    order = np.argsort(ids)
+    at = order[np.minimum(np.searchsorted(ids, wanted, sorter=order), len(ids) - 1)]
+    return np.where(ids[at] == wanted, at, -1)
+
 
-    edges = placed.groupBy("label", "cluster", "block").applyInArrow(edges_of, "vec_id long, edges array<long>")
-    edges = store(edges.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")), "embedding-graph")
+def near_links(classes: DataFrame, graph: DataFrame, min_cosine: float, search_vectors: int, overlap: int, in_full: bool = False) -> DataFrame:
+    """``(label, node, linked, root)`` per vector and block searched: rows in range, and a vector it is connected to there.
 
-    # A block of a shard's vectors is searched for each block of the vectors at home there.
+    ``in_full`` compares all vectors of a label instead of walking through its graph.
+    """
+    placed = classes.withColumn("cluster", F.lit(0)).withColumn("home", F.lit(True)) if in_full else _with_clusters(classes, search_vectors, overlap)
+    placed = _in_blocks(store(placed, "embedding-parts"), 2 * overlap * search_vectors)
+
+    # A block of a part's vectors is searched for each block of the vectors at home there.
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    fields = ["label", "cluster", "vec_id", "embedding", "copies"]
-    nodes = placed.join(edges, "vec_id").select(*fields, "edges", "block", others.alias("of"))
+    fields = ["label", "cluster", "node", "embedding", "copies"]
+    nodes = placed.join(graph, "node").select(*fields, "edges", "block", others.alias("of"))
     no_edges = F.lit(None).cast("array<long>").alias("edges")
     queries = placed.where("home").select(*fields, no_edges, others.alias("block"), F.col("block").alias("of"))
 
     def search(rows: pa.Table) -> pa.Table:
         is_node = rows["edges"].is_valid().to_numpy()
-        ids, copies, x = rows["vec_id"].to_numpy(), rows["copies"].to_numpy(), unit_vectors(rows["embedding"].combine_chunks())
+        ids, copies, x = rows["node"].to_numpy(), rows["copies"].to_numpy(), unit_vectors(rows["embedding"].combine_chunks())
         node_ids, query_ids = ids[is_node], ids[~is_node]
         if not len(node_ids) or not len(query_ids):
-            return pa.table({"vec_id": query_ids, "linked": np.zeros(len(query_ids), np.int64), "root": query_ids})
-        place = {v: i for i, v in enumerate(node_ids.tolist())}
-        lists = [[place[v] for v in found if v in place] for found in rows["edges"].filter(pa.array(is_node)).to_pylist()]
-        edges = np.full((len(lists), max(1, *map(len, lists))), -1)
-        for i, found in enumerate(lists):
-            edges[i, : len(found)] = found
-        own = np.array([place.get(v, -1) for v in query_ids.tolist()])
-        q, n = search_range(x[is_node], edges, x[~is_node], own, min_cosine)
+            return pa.table({"label": rows["label"].filter(pa.array(~is_node)), "node": query_ids, "linked": np.zeros(len(query_ids), np.int64), "root": query_ids})
+        own = _places(node_ids, query_ids)
+        if in_full:
+            found = [np.nonzero(x[~is_node][low : low + _QUERIES_AT_ONCE] @ x[is_node].T >= min_cosine) for low in range(0, len(query_ids), _QUERIES_AT_ONCE)]
+            q = np.concatenate([part + i * _QUERIES_AT_ONCE for i, (part, _) in enumerate(found)])
+            n = np.concatenate([part for _, part in found])
+        else:
+            q, n = search_range(x[is_node], _edge_table(rows["edges"].filter(pa.array(is_node)).combine_chunks(), node_ids), x[~is_node], own, min_cosine)
         other = own[q] != n
         q, n = q[other], n[other]
         linked = np.bincount(q, copies[is_node][n], len(query_ids)).astype(np.int64)
-        return connected(node_ids, query_ids, q, n, linked)
+        return connected(rows["label"][0].as_py(), node_ids, query_ids, q, n, linked)
 
-    def connected(node_ids: np.ndarray, query_ids: np.ndarray, q: np.ndarray, n: np.ndarray, linked: np.ndarray) -> pa.Table:
+    def connected(label: int, node_ids: np.ndarray, query_ids: np.ndarray, q: np.ndarray, n: np.ndarray, linked: np.ndarray) -> pa.Table:
         # One link per vector joins what is connected in this block, instead of all its pairs.
         every, place = np.unique(np.concatenate([query_ids, node_ids]), return_inverse=True)
         a, b, root = place[q], place[len(query_ids) + n], np.arange(len(every))
@@ -191,9 +224,19 @@ def near_links(classes: DataFrame, min_cosine: float, cluster_vectors: int, over
             root = lower
         count = np.zeros(len(every), np.int64)
         count[place[: len(query_ids)]] = linked
-        return pa.table({"vec_id": every, "linked": count, "root": every[root]})
+        return pa.table({"label": np.full(len(every), label), "node": every, "linked": count, "root": every[root]})
+
+    schema = "label long, node long, linked long, root long"
+    return nodes.union(queries).groupBy("label", "cluster", "block", "of").applyInArrow(search, schema)
 
-    return nodes.union(queries).groupBy("label", "cluster", "block", "of").applyInArrow(search, "vec_id long, linked long, root long")
+
+def _edge_table(lists: pa.ListArray, ids: np.ndarray) -> np.ndarray:
+    """Edges as places in ``ids``, a row per vector; unused ones and those that lead elsewhere are -1."""
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    column = np.arange(len(row)) - np.searchsorted(row, row)
+    edges = np.full((len(lists), int(column.max(initial=0)) + 1), -1)
+    edges[row, column] = _places(ids, lists.flatten().to_numpy())
+    return edges
 
 
 def link_embeddings(
@@ -202,6 +245,7 @@ def link_embeddings(
     cluster_vectors: int = CLUSTER_VECTORS,
     overlap: int = OVERLAP,
     block_vectors: int = BLOCK_VECTORS,
+    search_vectors: int = SEARCH_VECTORS,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``embeddings(vec_id, embedding, label)``.
 
@@ -209,42 +253,71 @@ def link_embeddings(
     ``component_id`` is the smallest vec_id reachable by links, and ``kept``
     marks the row that has it. Equal vectors are one node of the graph with a
     number of copies. Rows with a null id or label, and vectors that are null,
-    empty, zero or hold null or non-finite components, link with nothing. All
-    vectors of a label need the same length. Each vector is first put into
-    ``overlap`` shards; that number doubles until ``link_recall`` finds
-    ``MIN_RECALL`` of a sample's links, or every shard holds its whole label.
+    empty, zero or hold null or non-finite components, link with nothing; rows
+    with the same id but other vectors are vectors of their own. All vectors of a
+    label need the same length. A label of up to twice ``search_vectors`` vectors is
+    searched as a whole, larger ones in parts; a vector is first put into the
+    ``overlap`` nearest parts, and into twice as many each time fewer than
+    ``MIN_RECALL`` of a sample's links were found. After ``SEARCHES`` times, the
+    label's vectors are all compared.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), F.col("label").cast("long"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
     usable = finite & F.exists("embedding", lambda v: v != 0) & F.col("vec_id").isNotNull() & F.col("label").isNotNull()
     usable = F.coalesce(usable, F.lit(False))
     classes = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    classes = store(classes, "embedding-classes")
-
-    total = classes.count()
-    while True:
-        found = store(near_links(classes, min_cosine, cluster_vectors, overlap, block_vectors), "embedding-links")
-        linked = found.groupBy("vec_id").agg(F.sum("linked").alias("linked"))
-        if overlap * cluster_vectors >= total:
-            break
-        counted = classes.join(linked, "vec_id").select("vec_id", (F.col("linked") + F.col("copies") - 1).alias("n_links"))
-        every, blocks = max(1, total // RECALL_VECTORS), max(16, total // 20_000)
-        if link_recall(rows.where(usable), counted, min_cosine, every, blocks) >= MIN_RECALL:
+    classes = store(classes.withColumn("node", F.monotonically_increasing_id()), "embedding-classes")
+
+    graph = label_graph(classes, cluster_vectors, overlap, block_vectors)
+    left, found = classes, None
+    for search in range(SEARCHES + 1):
+        links = store(near_links(left, graph, min_cosine, search_vectors, overlap * 2**search, search == SEARCHES), "embedding-links")
+        again = store(_poorly_found(left, links, min_cosine), "embedding-labels") if search < SEARCHES else None
+        done = links.join(again, "label", "left_anti") if again else links
+        found = done if found is None else found.union(done)
+        if not again or again.isEmpty():
             break
-        overlap *= 2
-    groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    named = classes.join(linked, "vec_id").join(groups, F.col("vec_id") == F.col("node"), "left")
-    named = store(
-        named.select(
-            "label", "embedding", (F.col("linked") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
-        ),
-        "embedding-components",
-    )
+        left = left.join(again, "label", "left_semi").select(left.columns)
+
+    linked = found.groupBy("node").agg(F.sum("linked").alias("linked"))
+    groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    named = classes.join(linked, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = store(named.select("label", "embedding", "vec_id", "component", (F.col("linked") + F.col("copies") - 1).alias("n_links")), "embedding-components")
+    smallest = named.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    named = named.join(smallest, "component").select("label", "embedding", "n_links", "component_id")
     members = rows.where(usable).join(named, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
     return members.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
+def _poorly_found(classes: DataFrame, links: DataFrame, min_cosine: float) -> DataFrame:
+    """The labels in which fewer than ``MIN_RECALL`` of a sample's links were found."""
+    total = classes.count()
+    every = max(1, total // RECALL_VECTORS)
+    asked = store(classes.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0), "recall-queries")
+    wanted = _true_links(asked, classes, min_cosine, max(16, total // 20_000))
+    counted = links.groupBy("node").agg(F.sum("linked").alias("linked"))
+    shares = wanted.join(counted, "node").groupBy("label").agg(F.sum(F.least("linked", "wanted")).alias("met"), F.sum("wanted").alias("all"))
+    return shares.where(F.col("met") < MIN_RECALL * F.col("all")).select("label")
+
+
+def _true_links(asked: DataFrame, classes: DataFrame, min_cosine: float, n_blocks: int) -> DataFrame:
+    """``(label, node, wanted)``: links of the vectors asked for to other classes, by comparing with all of them in blocks."""
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({"label": pa.array([], pa.int64()), "node": pa.array([], pa.int64()), "wanted": pa.array([], pa.int64())})
+        near = unit_vectors(left["embedding"].combine_chunks()) @ unit_vectors(right["embedding"].combine_chunks()).T >= min_cosine
+        near &= left["node"].to_numpy()[:, None] != right["node"].to_numpy()
+        return pa.table({"label": left["label"], "node": left["node"], "wanted": near @ right["copies"].to_numpy()})
+
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    left = asked.select("label", "node", "embedding", blocks.alias("block")).groupBy("label", "block")
+    right = classes.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks)).cast("int")).groupBy("label", "block")
+    found = left.cogroup(right).applyInArrow(compare, "label long, node long, wanted long")
+    return found.groupBy("label", "node").agg(F.sum("wanted").alias("wanted"))
+
+
 def link_recall(embeddings: DataFrame, links: DataFrame, min_cosine: float = MIN_COSINE, every: int = 100, n_blocks: int = 16) -> float:
     """Share of the true links of vectors with an id divisible by ``every`` that ``links(vec_id, n_links)`` counts.
 

@@ -35,7 +35,10 @@ def plain_links(rows: list[tuple]) -> dict[int, tuple[int, int]]:
     return {r[0]: (int(near[i].sum()) - 1, int(root[i])) for i, r in enumerate(rows)}
 
 
-@pytest.mark.parametrize("sizes", [{}, {"cluster_vectors": 60, "overlap": 3}, {"block_vectors": 50}])
+SIZES = [{}, {"cluster_vectors": 60}, {"block_vectors": 50}, {"cluster_vectors": 60, "search_vectors": 20, "overlap": 2}]
+
+
+@pytest.mark.parametrize("sizes", SIZES)
 def test_links_and_components(spark, sizes):
     rows = made_vectors(600)
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, kept string")
@@ -44,20 +47,38 @@ def test_links_and_components(spark, sizes):
     wanted = plain_links(rows)
     assert all(found[i][0] <= wanted[i][0] for i in wanted)
     right = sum(found[i] == wanted[i] for i in wanted) / len(wanted)
-    # Within one shard each walk starts at the vector itself; across shards and blocks it may miss some.
-    assert right == 1 if not sizes else right > 0.9
-    assert link_recall(table, links, every=7) > 0.95
+    # A label searched as a whole is complete; in parts, a few links may be missing.
+    assert right == 1 if "search_vectors" not in sizes else right > 0.95
+    assert link_recall(table, links, every=7) >= 0.99
 
 
-def test_search_is_repeated_until_few_links_are_missing(spark, monkeypatch):
+def pairs_of_near_vectors(n: int) -> list[tuple]:
     dice = np.random.default_rng(5)
-    x = dice.normal(size=(500, 64))
+    x = dice.normal(size=(n, 64))
     x = np.concatenate([x, x + 0.36 * dice.normal(size=x.shape)])
-    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
-    sizes = {"cluster_vectors": 10, "overlap": 3}
-    assert link_recall(table, link_embeddings(table, **sizes), every=1) >= 0.99
+    return [(i, v.tolist(), 1) for i, v in enumerate(x)]
+
+
+@pytest.mark.parametrize("searches", [0, 3])
+def test_search_is_repeated_until_few_links_are_missing(spark, monkeypatch, searches):
+    table = spark.createDataFrame(pairs_of_near_vectors(500), "vec_id long, embedding array<float>, label int")
+    sizes = {"cluster_vectors": 10, "search_vectors": 10, "overlap": 1}
+    monkeypatch.setattr(embedding_links, "SEARCHES", searches)
+    assert link_recall(table, link_embeddings(table, **sizes), every=1) >= (0.99 if searches else 1)
+    monkeypatch.setattr(embedding_links, "SEARCHES", 1)
     monkeypatch.setattr(embedding_links, "MIN_RECALL", 0)
-    assert link_recall(table, link_embeddings(table, **sizes), every=1) < 0.97
+    assert link_recall(table, link_embeddings(table, **sizes), every=1) < 0.9
+
+
+def test_a_large_label_is_complete(spark):
+    table = spark.createDataFrame(pairs_of_near_vectors(4500), "vec_id long, embedding array<float>, label int")
+    assert link_recall(table, link_embeddings(table), every=3) >= 0.99
+
+
+def test_rows_that_share_an_id(spark):
+    rows = [(5, [1.0, 0.0], 1), (5, [0.0, 1.0], 1), (5, [0.0, 1.0], 1), (3, [0.1, 1.0], 1), (9, [1.0, 0.1], 1)]
+    found = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted(map(tuple, found)) == [(3, 2, 3, True), (5, 1, 5, True), (5, 2, 3, False), (5, 2, 3, False), (9, 1, 5, False)]
 
 
 def test_odd_vectors(spark):
