@@ -170,9 +170,13 @@ def evaluate_languages(documents: DataFrame) -> DataFrame:
 
 
 def in_known_language(documents: DataFrame, **parameters: int) -> DataFrame:
-    """The documents whose text is in some language, as learned from their own labels; all columns stay.
+    """The documents whose text is in some language, with a missing ``lang`` filled in from the text.
 
-    Rejects texts identified as ``und``: null or empty ones and those without a letter.
+    Learns from the documents' own labels. Rejects texts that are null, empty or
+    without a letter. If no document has a label, the others stay and none gets one.
+    All columns stay, and so do repeated rows; an empty table gives an empty result.
     """
-    found = identify_languages(documents.select("*", F.struct("*").alias("_row")), documents, **parameters)
-    return found.where(F.col("lang_pred") != UNKNOWN).select("_row.*")
+    found = identify_languages(documents.select("text", F.struct("*").alias("_row")), documents, **parameters)
+    known = F.coalesce(F.col("_row.lang"), F.nullif("lang_pred", F.lit(UNKNOWN)))
+    columns = [known.alias(c) if c == "lang" else F.col("_row")[c].alias(c) for c in documents.columns]
+    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(columns)

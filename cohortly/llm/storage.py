@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +28,41 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _stored.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Folders written by ``store`` since the innermost ``stored_tables`` began; outside of one, none is remembered.
+_stored: ContextVar[list[str]] = ContextVar("stored", default=deque(maxlen=0))
+
+
+class StoredTables:
+    """Folders of the tables stored while this is in force."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: list[str] = []
+
+    def remove_all_but_last(self) -> None:
+        """Delete the tables that only led to the last one."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in self.folders[:-1]:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+        del self.folders[:-1]
+
+
+@contextmanager
+def stored_tables(spark: SparkSession) -> Iterator[StoredTables]:
+    """Keeps account of the tables stored by this thread, so that a long job can remove those it needs no more."""
+    tables = StoredTables(spark)
+    before = _stored.set(tables.folders)
+    try:
+        yield tables
+    finally:
+        _stored.reset(before)
+
+
 def held_out(doc_id: str, modulus: int, remainder: int) -> Column:
     """Whether a document is kept from training: CRC-32 of its id as text, modulo ``modulus``. A null id trains."""
     digest = F.crc32(F.col(doc_id).cast("string").cast("binary"))
