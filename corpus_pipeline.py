@@ -1,4 +1,9 @@
-"""From raw documents to training tokens: five stages, each stored before the next one reads it."""
+"""From raw documents to training tokens: five stages, each stored before the next one reads it.
+
+Null and empty texts leave at the first stage. Rows without an id go through all
+stages like others. Of repeated rows, as of all near duplicates, one stays. An empty
+table gives an empty result. Extra columns stay up to the last stage.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortly.llm import decontamination, language, mixing, simhash, token_files
 from cohortly.llm.queries import word_tokenizer
-from cohortly.llm.storage import store
+from cohortly.llm.storage import store, stored_tables
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in an identified language; those without a letter go."""
+    """Documents with text in some language, a missing label filled in; those without a letter go."""
     return language.in_known_language(docs)
 
 
@@ -44,8 +49,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table."""
+    """All stages over the documents table. Once a stage is stored, what led to it is removed."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with stored_tables(spark) as tables:
+        for name, stage in STAGES:
+            tables.remove_all_but_last()
+            docs = store(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
