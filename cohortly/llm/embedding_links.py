@@ -14,6 +14,8 @@ and compared in full if that doesn't help.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +28,7 @@ MIN_COSINE = 0.93
 CLUSTER_VECTORS = 1000
 MAX_CLUSTERS = 20_000
 SEARCH_VECTORS = 20_000
-OVERLAP = 3
+OVERLAP = 4
 MIN_RECALL = 0.99
 RECALL_VECTORS = 2000
 BLOCK_VECTORS = 4000
@@ -153,7 +155,7 @@ def _with_clusters(classes: DataFrame, cluster_vectors: int, overlap: int) -> Da
 def _in_blocks(placed: DataFrame, block_vectors: int) -> DataFrame:
     """``placed`` with the number of ``blocks`` of its shard, one for all but the largest, and the ``block`` it is in."""
     blocks = placed.groupBy("label", "cluster").agg(F.ceil(F.count("*") / block_vectors).cast("int").alias("blocks"))
-    return placed.join(blocks, ["label", "cluster"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    return placed.join(blocks, ["label", "cluster"]).withColumn("block", F.pmod(F.xxhash64("node", "cluster"), "blocks").cast("int"))
 
 
 def label_graph(classes: DataFrame, cluster_vectors: int, overlap: int, block_vectors: int) -> DataFrame:
@@ -258,8 +260,8 @@ def link_embeddings(
     label need the same length. A label of up to twice ``search_vectors`` vectors is
     searched as a whole, larger ones in parts; a vector is first put into the
     ``overlap`` nearest parts, and into twice as many each time fewer than
-    ``MIN_RECALL`` of a sample's links were found. After ``SEARCHES`` times, the
-    label's vectors are all compared.
+    ``MIN_RECALL`` of a sample's links were found. After ``SEARCHES`` times, or if the
+    label was searched as a whole, its vectors are all compared.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), F.col("label").cast("long"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
@@ -269,15 +271,19 @@ def link_embeddings(
     classes = store(classes.withColumn("node", F.monotonically_increasing_id()), "embedding-classes")
 
     graph = label_graph(classes, cluster_vectors, overlap, block_vectors)
-    left, found = classes, None
-    for search in range(SEARCHES + 1):
-        links = store(near_links(left, graph, min_cosine, search_vectors, overlap * 2**search, search == SEARCHES), "embedding-links")
-        again = store(_poorly_found(left, links, min_cosine), "embedding-labels") if search < SEARCHES else None
-        done = links.join(again, "label", "left_anti") if again else links
-        found = done if found is None else found.union(done)
-        if not again or again.isEmpty():
+    left, found = classes, []
+    for search in range(1, SEARCHES + 1):
+        links = store(near_links(left, graph, min_cosine, search_vectors, overlap * 2 ** (search - 1)), "embedding-links")
+        poor = store(_poorly_found(left, links, min_cosine), "embedding-labels")
+        found.append(links.join(poor, "label", "left_anti"))
+        if poor.isEmpty():
             break
-        left = left.join(again, "label", "left_semi").select(left.columns)
+        # More overlap helps only labels that were searched in parts.
+        compared = poor.where((F.col("size") <= 2 * search_vectors) | F.lit(search == SEARCHES))
+        in_full = near_links(left.join(compared, "label", "left_semi").select(left.columns), graph, min_cosine, search_vectors, overlap, in_full=True)
+        found.append(store(in_full, "embedding-links"))
+        left = left.join(poor.join(compared, "label", "left_anti"), "label", "left_semi").select(left.columns)
+    found = reduce(DataFrame.union, found)
 
     linked = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -291,14 +297,15 @@ def link_embeddings(
 
 
 def _poorly_found(classes: DataFrame, links: DataFrame, min_cosine: float) -> DataFrame:
-    """The labels in which fewer than ``MIN_RECALL`` of a sample's links were found."""
+    """``(label, size)`` of those in which fewer than ``MIN_RECALL`` of a sample's links were found."""
     total = classes.count()
     every = max(1, total // RECALL_VECTORS)
     asked = store(classes.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0), "recall-queries")
     wanted = _true_links(asked, classes, min_cosine, max(16, total // 20_000))
     counted = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     shares = wanted.join(counted, "node").groupBy("label").agg(F.sum(F.least("linked", "wanted")).alias("met"), F.sum("wanted").alias("all"))
-    return shares.where(F.col("met") < MIN_RECALL * F.col("all")).select("label")
+    sizes = classes.groupBy("label").agg(F.count("*").alias("size"))
+    return shares.where(F.col("met") < MIN_RECALL * F.col("all")).join(sizes, "label").select("label", "size")
 
 
 def _true_links(asked: DataFrame, classes: DataFrame, min_cosine: float, n_blocks: int) -> DataFrame:

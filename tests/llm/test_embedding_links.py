@@ -59,13 +59,13 @@ def pairs_of_near_vectors(n: int) -> list[tuple]:
     return [(i, v.tolist(), 1) for i, v in enumerate(x)]
 
 
-@pytest.mark.parametrize("searches", [0, 3])
+@pytest.mark.parametrize("searches", [1, 3])
 def test_search_is_repeated_until_few_links_are_missing(spark, monkeypatch, searches):
     table = spark.createDataFrame(pairs_of_near_vectors(500), "vec_id long, embedding array<float>, label int")
     sizes = {"cluster_vectors": 10, "search_vectors": 10, "overlap": 1}
     monkeypatch.setattr(embedding_links, "SEARCHES", searches)
-    assert link_recall(table, link_embeddings(table, **sizes), every=1) >= (0.99 if searches else 1)
-    monkeypatch.setattr(embedding_links, "SEARCHES", 1)
+    # After a single search, all vectors are compared.
+    assert link_recall(table, link_embeddings(table, **sizes), every=1) >= (1 if searches == 1 else 0.99)
     monkeypatch.setattr(embedding_links, "MIN_RECALL", 0)
     assert link_recall(table, link_embeddings(table, **sizes), every=1) < 0.9
 
