@@ -13,6 +13,8 @@ back one number per source.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,16 +85,21 @@ def fit_rates(profiles: DataFrame, targets: list[float], tolerance: float, max_s
 
     Each domain's error is measured relative to its tokens at rate 1. In that
     scale a gradient step of length 1 can't overshoot, because the memberships
-    of a document add up to 1.
+    of a document add up to 1. Warns if the targets aren't met after
+    ``max_steps``, as when no document belongs to a source.
     """
     tokens = [F.sum(F.col("tokens") * F.get("member", F.lit(d))) for d in range(len(targets))]
     start = [float(x or 0) for x in profiles.agg(*tokens).first()]
     wanted = [sum(start) * t / sum(targets) for t in targets]
     steps: list[list[float]] = []
-    while len(steps) < max_steps:
+    while True:
         rated = [F.sum(F.col("tokens") * F.col("rate") * F.get("member", F.lit(d))) for d in range(len(targets))]
         reached = [float(x or 0) for x in profiles.withColumn("rate", _rate(steps)).agg(*rated).first()]
-        if max(abs(r - w) for r, w in zip(reached, wanted)) <= tolerance * sum(start):
+        off = max(abs(r - w) for r, w in zip(reached, wanted))
+        if off <= tolerance * sum(start):
+            break
+        if len(steps) == max_steps:
+            warnings.warn(f"a source is still {off / sum(start):.2%} of all tokens away from its target after {max_steps} steps")
             break
         steps.append([(r - w) / max(s, 1.0) for r, w, s in zip(reached, wanted, start)])
     return profiles.withColumn("rate", _rate(steps))

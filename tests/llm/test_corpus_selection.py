@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from cohortly.llm.decontamination import find_leaks, without_leaks
 from cohortly.llm.language import evaluate_languages, identify_languages, in_known_language
 from cohortly.llm.mixing import mixed, mixing_rates
@@ -99,3 +101,9 @@ def test_mixture_meets_the_target_shares(spark):
     drawn = mixed(docs, {"big": 1.0, "small": 1.0})
     assert drawn.columns == docs.columns and abs(drawn.count() / 2000 - 1) < 0.05
     assert mixed(docs, {}).count() == 2002 and mixed(docs.where("false"), {"big": 1.0}).count() == 0
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    docs = spark.createDataFrame(documents(200), COLUMNS)
+    with pytest.warns(UserWarning, match="away from its target after 2 steps"):
+        mixing_rates(docs, {"big": 1.0, "small": 40.0}, max_steps=2)
