@@ -112,9 +112,15 @@ class LanguageModel:
         self._starts: list[dict[str, dict]] = []
 
     def __getstate__(self) -> dict:
-        # Linked states nest too deeply to be sent; they are linked anew where they are used.
+        # Linked states nest too deeply to be sent.
         return {**self.__dict__, "_starts": []}
 
+    def __setstate__(self, state: dict) -> None:
+        # Where the model arrives it is only read, so the linked states take the place of the automata.
+        self.__dict__.update(state)
+        while self.automata:
+            self._starts.insert(0, linked(self.automata.pop()))
+
     def total_phrases(self, text: str) -> np.ndarray:
         """Phrases of the whole text under each language."""
         self._starts = self._starts or [linked(arcs) for arcs in self.automata]
@@ -176,7 +182,8 @@ def in_known_language(documents: DataFrame, **parameters: int) -> DataFrame:
     without a letter. If no document has a label, the others stay and none gets one.
     All columns stay, and so do repeated rows; an empty table gives an empty result.
     """
-    found = identify_languages(documents.select("text", F.struct("*").alias("_row")), documents, **parameters)
-    known = F.coalesce(F.col("_row.lang"), F.nullif("lang_pred", F.lit(UNKNOWN)))
-    columns = [known.alias(c) if c == "lang" else F.col("_row")[c].alias(c) for c in documents.columns]
+    clashing = {c: f"_{c}" for c in documents.columns if c in ("lang_pred", "score")}
+    found = identify_languages(documents.withColumnsRenamed(clashing), documents, **parameters)
+    known = F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))
+    columns = [known.alias(c) if c == "lang" else F.col(clashing.get(c, c)).alias(c) for c in documents.columns]
     return found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(columns)
