@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -108,22 +109,18 @@ class LanguageModel:
             documents[lang] += n
         joined = {lang: "".join(sorted(parts, key=lambda t: (len(t), t)))[:characters] for lang, parts in texts.items()}
         self.languages = sorted(joined, key=lambda lang: (-documents[lang], lang))
-        self.automata = [suffix_automaton(joined[lang]) for lang in self.languages]
-        self._starts: list[dict[str, dict]] = []
+        self.samples = [joined[lang] for lang in self.languages]
 
     def __getstate__(self) -> dict:
-        # Linked states nest too deeply to be sent.
-        return {**self.__dict__, "_starts": []}
+        # The texts are far smaller than their automata, and quickly turned into them where the model arrives.
+        return {"languages": self.languages, "samples": self.samples}
 
-    def __setstate__(self, state: dict) -> None:
-        # Where the model arrives it is only read, so the linked states take the place of the automata.
-        self.__dict__.update(state)
-        while self.automata:
-            self._starts.insert(0, linked(self.automata.pop()))
+    @cached_property
+    def _starts(self) -> list[dict[str, dict]]:
+        return [linked(suffix_automaton(sample)) for sample in self.samples]
 
     def total_phrases(self, text: str) -> np.ndarray:
         """Phrases of the whole text under each language."""
-        self._starts = self._starts or [linked(arcs) for arcs in self.automata]
         spaced = _spaced(text)
         return np.array([phrases(spaced, start) for start in self._starts])
 
