@@ -6,8 +6,8 @@ all history:
 * ``SessionStore`` appends each batch's deduplicated events, and new sessions
   for the users it touches, computed over their whole history: a late row can
   merge or split sessions and renumber later ones.
-* Payment totals are stored per user and month. A month whose rows changed is
-  summed again and replaces its earlier totals.
+* Payment totals are stored per user and month. A month whose rows changed or
+  vanished is summed again and replaces its earlier totals.
 
 Progress is a count and checksum per arrival day or payment month, so any part
 of the input that gained rows since the last run is found and merged, wherever
@@ -94,10 +94,16 @@ class SessionStore:
 
 
 def changed_parts(rows: DataFrame, part: str, merged: BatchLog) -> DataFrame:
-    """``(part, n, digest)`` for each value of the ``part`` column whose rows differ from those merged before."""
+    """``(part, n, digest)`` for each value of the ``part`` column whose rows differ from those merged before.
+
+    ``n`` is 0 for a part of which no rows are left.
+    """
     digest = F.sum(F.shiftright(F.xxhash64(*rows.columns), 24)).alias("digest")
     now = rows.groupBy(part).agg(F.count("*").alias("n"), digest)
-    return now.join(merged.read(), ["part", "n", "digest"], "left_anti")
+    before = merged.read().withColumnsRenamed({"n": "old_n", "digest": "old_digest"})
+    both = now.join(before, part, "full").fillna(0, ["n", "digest"])
+    same = F.col("n").eqNullSafe(F.col("old_n")) & F.col("digest").eqNullSafe(F.col("old_digest"))
+    return both.where(~same).select(part, "n", "digest")
 
 
 def merge_event_batches(spark: SparkSession, raw_events: DataFrame, root: str, days_per_batch: int = 14) -> SessionStore:
@@ -133,9 +139,11 @@ def merge_payment_batches(spark: SparkSession, raw_payments: DataFrame, root: st
     # One row per month.
     for part in changed_parts(payments, "part", merged).orderBy("part").collect():
         batch = completed_totals(payments.where(F.col("part") == part["part"])).withColumn("part", F.lit(part["part"]))
-        totals.write(batch, totals.next_batch())
+        # A row without a user, so that earlier totals give way even if the month has no completed payment any more.
+        emptied = spark.createDataFrame([(part["part"], None, None, 0)], LTV_TOTALS)
+        totals.write(batch.unionByName(emptied), totals.next_batch())
         merged.write(spark.createDataFrame([part], PARTS), merged.next_batch())
-    return totals.read().groupBy("user_id").agg(
+    return totals.read().where("user_id is not null").groupBy("user_id").agg(
         F.sum("ltv").cast("decimal(38,2)").alias("ltv"),
         F.sum("completed_transaction_count").cast("long").alias("completed_transaction_count"),
     )

@@ -165,6 +165,16 @@ def test_payment_merge_takes_new_rows_of_old_and_new_months(spark, tmp_path):
         assert rows(totals) == rows(completed_totals(clean_transactions(known)).select(totals.columns))
 
 
+def test_payment_merge_forgets_payments_that_are_gone(spark, tmp_path):
+    raw = read_raw(spark, os.path.join(data_root(), "odd"), "payments")
+    may = F.coalesce(F.date_format("transaction_timestamp", "yyyy-MM") == "2026-05", F.lit(False))
+    refunded = raw.withColumn("status", F.when(may, F.lit("refunded")).otherwise(F.col("status")))
+    assert completed_totals(clean_transactions(raw.where(may))).count() > 0
+    for known in (raw, refunded, raw, raw.where(~may), raw.where(~may), raw):
+        totals = incremental.merge_payment_batches(spark, known, str(tmp_path / "payments"))
+        assert rows(totals) == rows(completed_totals(clean_transactions(known)).select(totals.columns))
+
+
 def test_folded_batches_keep_their_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(state, "FOLD_AFTER", 3)
     schema = StructType([StructField("user_id", StringType()), StructField("n", LongType())])
