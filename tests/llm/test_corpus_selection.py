@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from cohortly.llm.decontamination import find_leaks, without_leaks
-from cohortly.llm.language import evaluate_languages, identify_languages, in_known_language
+from cohortly.llm.language import evaluate_languages, identify_languages, in_known_language, linked, phrases, suffix_automaton
 from cohortly.llm.mixing import mixed, mixing_rates
 
 SYLLABLES = {"aa": "ba ko mi ta ru se".split(), "bb": "schu ein tz pf lich ung".split()}
@@ -27,6 +27,23 @@ def documents(n: int) -> list[tuple]:
 COLUMNS = "doc_id long, text string, lang string, source string, score string"
 
 
+def longest_matches(text: str, sample: str) -> int:
+    count = at = 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at : end + 1] in sample:
+            end += 1
+        count, at = count + 1, end
+    return count
+
+
+def test_phrases_are_the_longest_matches():
+    dice = random.Random(6)
+    for _ in range(300):
+        sample, text = ("".join(dice.choices(letters, k=dice.randint(0, 60))) for letters in ("ab c", "ab cd"))
+        assert phrases(text, linked(suffix_automaton(sample))) == longest_matches(text, sample)
+
+
 def test_held_out_language_accuracy_and_odd_texts(spark):
     odd = [(1000, None, "aa", None, "x"), (1001, "12 34 !!", None, None, "x"), (1001, "12 34 !!", None, None, "x")]
     docs = spark.createDataFrame([*documents(400), *odd], COLUMNS)
