@@ -3,9 +3,10 @@
 Batches of new raw rows are merged into stored state instead of rebuilding from
 all history:
 
-* ``SessionStore`` appends each batch's deduplicated events, and new sessions
-  for the users it touches, computed over their whole history: a late row can
-  merge or split sessions and renumber later ones.
+* ``SessionStore`` appends each batch's events and their summary per user and
+  half hour. The sessions of the users it touches are computed anew over their
+  whole history, as a late row can merge or split sessions and renumber later
+  ones; the summaries are enough for that, so no earlier event is moved.
 * Payment totals are stored per user and month. A month whose rows changed or
   vanished is summed again and replaces its earlier totals.
 
@@ -22,17 +23,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from cohortly.functions.expressions import normalise_label
 from cohortly.operators.cohorts import signup_cohorts
 from cohortly.operators.cleaning import clean_transactions, clean_users
 from cohortly.operators.ltv import completed_totals, finish_user_ltv
-from cohortly.operators.sessions import sessionize
+from cohortly.operators.slots import label_events, merge_summaries, outline, sessionize, summarise
 from cohortly.sources.raw import read_raw
 from cohortly.sources.sinks import checkpoint_root
 from cohortly.sources.state import BatchLog, latest_per
 
+# Stores without summaries, as earlier releases wrote them, are left alone and built anew beside them.
+STORE = "by_slot"
 SURVIVORS = StructType(
     [
         StructField("user_id", StringType()),
@@ -41,15 +44,18 @@ SURVIVORS = StructType(
         StructField("event_id", StringType()),
     ]
 )
-SESSIONS = StructType(
+SUMMARY = StructType(
     [
-        StructField("event_id", StringType()),
         StructField("user_id", StringType()),
-        StructField("event_name", StringType()),
-        StructField("event_timestamp", TimestampNTZType()),
-        StructField("session_id", StringType()),
+        StructField("slot", LongType()),
+        StructField("untimed", StringType()),
+        StructField("first_at", TimestampNTZType()),
+        StructField("last_at", TimestampNTZType()),
+        StructField("event_id", StringType()),
+        StructField("steps", IntegerType()),
     ]
 )
+SESSIONS = StructType([*SUMMARY.fields, StructField("session", LongType())])
 LTV_TOTALS = StructType(
     [
         StructField("part", StringType()),
@@ -68,21 +74,26 @@ def first_event_ids(rows: DataFrame) -> DataFrame:
 
 
 class SessionStore:
-    """Stored deduplicated events and sessions, extended one batch of raw events at a time."""
+    """Stored events and sessions, extended one batch of raw events at a time and deduplicated when read."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.survivors = BatchLog(spark, os.path.join(root, "survivors"), SURVIVORS, first_event_ids)
-        self.sessions = BatchLog(spark, os.path.join(root, "sessions"), SESSIONS, latest_per("user_id"))
+        self.summaries = BatchLog(spark, os.path.join(root, "summaries"), SUMMARY, lambda rows: rows)
+        self.sessions = BatchLog(spark, os.path.join(root, "numbered"), SESSIONS, latest_per("user_id"))
+
+    def next_batch(self) -> int:
+        return max(log.next_batch() for log in (self.survivors, self.summaries, self.sessions))
 
     def merge(self, raw_batch: DataFrame, batch: int, with_sessions: bool = True) -> DataFrame | None:
-        """Add raw event rows and label the sessions of every user among them anew; returns those users' sessions."""
+        """Add raw event rows and label the sessions of every user among them anew; returns an outline of those users' sessions."""
         kept = raw_batch.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull())
         kept = kept.select("user_id", F.col("event_name").alias("raw_event_name"), "event_timestamp", "event_id")
-        stored = self.survivors.write(first_event_ids(kept), batch)
+        stored = self.survivors.write(kept, batch)
         if not with_sessions:
             return None
-        touched = self.cleaned_events().join(stored.select("user_id").distinct(), "user_id", "left_semi")
-        return self.sessions.write(sessionize(touched), batch)
+        users = self.summaries.write(summarise(stored), batch).select("user_id").distinct()
+        touched = self.summaries.read().join(users, "user_id", "left_semi")
+        return outline(self.sessions.write(sessionize(merge_summaries(touched)), batch))
 
     def cleaned_events(self) -> DataFrame:
         return self.survivors.read().select(
@@ -90,7 +101,7 @@ class SessionStore:
         )
 
     def sessionized_events(self) -> DataFrame:
-        return self.sessions.read()
+        return label_events(self.survivors.read(merged=False), self.sessions.read())
 
 
 def changed_parts(rows: DataFrame, part: str, merged: BatchLog) -> DataFrame:
@@ -111,6 +122,7 @@ def merge_event_batches(spark: SparkSession, raw_events: DataFrame, root: str, d
 
     A day counts as merged once its batch is stored; merging a row again changes nothing.
     """
+    root = os.path.join(root, STORE)
     store = SessionStore(spark, root)
     merged = BatchLog(spark, os.path.join(root, "merged"), PARTS, latest_per("part"))
     rows = raw_events.withColumn("part", F.date_format("received_at", "yyyy-MM-dd"))
@@ -118,7 +130,7 @@ def merge_event_batches(spark: SparkSession, raw_events: DataFrame, root: str, d
     days = changed_parts(rows, "part", merged).orderBy("part").collect()
     for i in range(0, len(days), days_per_batch):
         some = days[i : i + days_per_batch]
-        number = max(store.survivors.next_batch(), store.sessions.next_batch())
+        number = store.next_batch()
         store.merge(rows.where(F.col("part").isin([d["part"] for d in some])), number)
         merged.write(spark.createDataFrame(some, PARTS), merged.next_batch())
     return store

@@ -79,14 +79,15 @@ class BatchLog:
     def next_batch(self) -> int:
         return max(self._folders(), default=-1) + 1
 
-    def _rows(self, folders: list[str]) -> DataFrame:
+    def _rows(self, folders: list[str], merged: bool = True) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.merge(self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders]))
+        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
+        return self.merge(rows) if merged else rows
 
-    def read(self) -> DataFrame:
-        """The merged rows of all complete batches."""
-        return self._rows(list(self._folders().values())).select(*self.names)
+    def read(self, merged: bool = True) -> DataFrame:
+        """The rows of all complete batches, merged or as they were stored."""
+        return self._rows(list(self._folders().values()), merged).select(*self.names)
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch and return its stored rows."""

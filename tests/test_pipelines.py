@@ -141,6 +141,17 @@ def test_event_merge_finds_new_rows_wherever_they_arrive(spark, tmp_path):
     assert rows(store.cleaned_events()) == rows(jobs.clean_events(spark, odd))
 
 
+def test_a_late_event_renumbers_sessions_without_storing_earlier_events_again(spark, tmp_path):
+    at = F.expr("timestamp_ntz'2026-03-02 10:00:00' + make_interval(0, 0, 0, 0, 0, 0, id)")
+    busy = spark.range(1000).select(F.col("id").cast("string").alias("event_id"), F.lit("u").alias("user_id"), F.lit("page_view").alias("event_name"), at.alias("event_timestamp"))
+    late = busy.limit(1).withColumns({"event_id": F.lit("late"), "event_timestamp": F.expr("timestamp_ntz'2026-03-01 10:00:00'")})
+    store = incremental.SessionStore(spark, str(tmp_path / "store"))
+    for number, batch in enumerate((busy, late)):
+        store.merge(batch, number)
+    assert rows(store.sessionized_events()) == rows(clean_and_sessionize(busy.unionByName(late)))
+    assert store.sessions.read().count() <= 3
+
+
 def test_a_stop_between_steps_of_a_merge_loses_nothing(spark, tmp_path, monkeypatch):
     odd = os.path.join(data_root(), "odd")
     raw = read_raw(spark, odd, "event_log")
