@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the event and payment streams.
 
-Every job reads its source folder as a file stream (one file per trigger, in
-arrival order) and processes each micro-batch with ``foreachBatch`` into
+Every job reads its source folder as a file stream (``files_per_trigger`` at a time,
+in arrival order) and processes each micro-batch with ``foreachBatch`` into
 stored state, with a streaming checkpoint so a restart resumes after the last
 committed batch. No watermark drops late rows: each batch's effect is an
 idempotent merge into state keyed by user, event id or batch id, so a late row
@@ -43,7 +43,7 @@ from cohortly.operators.cohorts import retention_cohorts, signup_cohorts
 from cohortly.operators.experiments import experiment_results, user_completions
 from cohortly.operators.funnel import _flag_aggregates, _unpivot_totals, step_columns
 from cohortly.operators.ltv import completed_totals, finish_user_ltv
-from cohortly.plans.incremental import SessionStore
+from cohortly.plans.incremental import STORE, SessionStore
 from cohortly.sources.schemas import EVENT_LOG, PAYMENTS
 from cohortly.sources.state import BatchLog, latest_per
 
@@ -97,9 +97,16 @@ def active_weeks(sessions: DataFrame) -> DataFrame:
 
 
 def _sessions_job(
-    spark: SparkSession, source_dir: str, state_root: str, schema: StructType | None = None, derive=None, with_sessions: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    state_root: str,
+    files_per_trigger: int,
+    schema: StructType | None = None,
+    derive=None,
+    with_sessions: bool = True,
 ) -> tuple[SessionStore, BatchLog | None]:
     """Run the session store over the stream; ``derive`` makes a further stored table from each batch's sessions."""
+    state_root = os.path.join(state_root, STORE)
     store = SessionStore(spark, os.path.join(state_root, "state"))
     derived = BatchLog(spark, os.path.join(state_root, "derived"), schema, latest_per("user_id")) if derive else None
 
@@ -108,38 +115,38 @@ def _sessions_job(
         if derived:
             derived.write(derive(sessions), batch_id)
 
-    run_to_end(file_stream(spark, source_dir, EVENT_LOG), on_batch, os.path.join(state_root, "checkpoint"))
+    run_to_end(file_stream(spark, source_dir, EVENT_LOG, files_per_trigger), on_batch, os.path.join(state_root, "checkpoint"))
     return store, derived
 
 
-def stream_clean_events(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
+def stream_clean_events(spark: SparkSession, source_dir: str, state_root: str, files_per_trigger: int = 1) -> DataFrame:
     """Cleaned events kept up to date from the event stream (dedup on raw user, name, time)."""
-    return _sessions_job(spark, source_dir, state_root, with_sessions=False)[0].cleaned_events()
+    return _sessions_job(spark, source_dir, state_root, files_per_trigger, with_sessions=False)[0].cleaned_events()
 
 
-def stream_sessionize_events(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
+def stream_sessionize_events(spark: SparkSession, source_dir: str, state_root: str, files_per_trigger: int = 1) -> DataFrame:
     """Sessionized events kept up to date; late rows re-sessionize their user."""
-    return _sessions_job(spark, source_dir, state_root)[0].sessionized_events()
+    return _sessions_job(spark, source_dir, state_root, files_per_trigger)[0].sessionized_events()
 
 
-def stream_funnel_conversion(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
+def stream_funnel_conversion(spark: SparkSession, source_dir: str, state_root: str, files_per_trigger: int = 1) -> DataFrame:
     """Funnel counts from per-session flags that each batch refreshes for the users it touches."""
-    _, flags = _sessions_job(spark, source_dir, state_root, FLAGS, session_flags)
+    _, flags = _sessions_job(spark, source_dir, state_root, files_per_trigger, FLAGS, session_flags)
     totals = flags.read().agg(*[F.sum(c).alias(c) for c in step_columns(FUNNEL_STEPS)])
     return _unpivot_totals(totals, FUNNEL_STEPS, "sessions_reached", [])
 
 
-def stream_retention_cohorts(spark: SparkSession, source_dir: str, users: DataFrame, state_root: str) -> DataFrame:
+def stream_retention_cohorts(spark: SparkSession, source_dir: str, users: DataFrame, state_root: str, files_per_trigger: int = 1) -> DataFrame:
     """Weekly retention from a stored (user, week) activity table refreshed per batch."""
-    _, activity = _sessions_job(spark, source_dir, state_root, ACTIVITY, active_weeks)
+    _, activity = _sessions_job(spark, source_dir, state_root, files_per_trigger, ACTIVITY, active_weeks)
     return retention_cohorts(signup_cohorts(clean_users(users)), activity.read())
 
 
 def stream_experiment_results(
-    spark: SparkSession, source_dir: str, assignments: DataFrame, state_root: str
+    spark: SparkSession, source_dir: str, assignments: DataFrame, state_root: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """A/B results from stored per-user session counts refreshed per batch."""
-    _, completions = _sessions_job(spark, source_dir, state_root, COMPLETIONS, user_completions)
+    _, completions = _sessions_job(spark, source_dir, state_root, files_per_trigger, COMPLETIONS, user_completions)
     return experiment_results(completions.read(), clean_assignments(assignments))
 
 
@@ -151,14 +158,14 @@ def _write_partial(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
 
 
-def stream_user_ltv(spark: SparkSession, source_dir: str, users: DataFrame, state_root: str) -> DataFrame:
+def stream_user_ltv(spark: SparkSession, source_dir: str, users: DataFrame, state_root: str, files_per_trigger: int = 1) -> DataFrame:
     """Per-user completed totals from the payment stream, merged on read, attached to every user row."""
     partial_root = os.path.join(state_root, "partials")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _write_partial(completed_totals(clean_transactions(batch)), partial_root, batch_id)
 
-    run_to_end(file_stream(spark, source_dir, PAYMENTS), on_batch, os.path.join(state_root, "checkpoint"))
+    run_to_end(file_stream(spark, source_dir, PAYMENTS, files_per_trigger), on_batch, os.path.join(state_root, "checkpoint"))
     partials = spark.read.parquet(partial_root)
     totals = partials.groupBy("user_id").agg(
         F.sum("ltv").cast("decimal(38,2)").alias("ltv"),
@@ -167,7 +174,7 @@ def stream_user_ltv(spark: SparkSession, source_dir: str, users: DataFrame, stat
     return finish_user_ltv(signup_cohorts(clean_users(users)), totals)
 
 
-def stream_hourly_event_counts(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
+def stream_hourly_event_counts(spark: SparkSession, source_dir: str, state_root: str, files_per_trigger: int = 1) -> DataFrame:
     """Rows and distinct users per (event hour, cleaned name); late rows update their hour."""
     partial_root = os.path.join(state_root, "partials")
 
@@ -180,7 +187,7 @@ def stream_hourly_event_counts(spark: SparkSession, source_dir: str, state_root:
         ).agg(F.count(F.lit(1)).alias("n"))
         _write_partial(partial, partial_root, batch_id)
 
-    run_to_end(file_stream(spark, source_dir, EVENT_LOG), on_batch, os.path.join(state_root, "checkpoint"))
+    run_to_end(file_stream(spark, source_dir, EVENT_LOG, files_per_trigger), on_batch, os.path.join(state_root, "checkpoint"))
     partials = spark.read.parquet(partial_root)
     return partials.groupBy("window_start", "event_name").agg(
         F.sum("n").cast("long").alias("events"), F.count_distinct("user_id").alias("users")
@@ -224,7 +231,7 @@ def not_completed(started: str, completed: str) -> F.Column:
 
 
 def stream_abandoned_checkouts(
-    spark: SparkSession, source_dir: str, users: DataFrame, state_root: str, due_by: datetime | None = None
+    spark: SparkSession, source_dir: str, users: DataFrame, state_root: str, due_by: datetime | None = None, files_per_trigger: int = 1
 ) -> DataFrame:
     """Checkouts started but not completed within 30 minutes, with the user's smallest e-mail address.
 
@@ -239,7 +246,7 @@ def stream_abandoned_checkouts(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.withColumn("started", not_completed("started", "completed")), batch_id)
 
-    checkouts = checkouts_by_half_hour(file_stream(spark, source_dir, EVENT_LOG))
+    checkouts = checkouts_by_half_hour(file_stream(spark, source_dir, EVENT_LOG, files_per_trigger))
     run_to_end(checkouts, on_batch, os.path.join(state_root, "checkpoint"), mode="update")
     listed = log.read().select("user_id", F.explode("started").alias("started_at"))
     if due_by is not None:
@@ -267,14 +274,14 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
     return best.select("event_id", *[F.col(f"k.{c}") for c in rows.columns if c != "event_id"])
 
 
-def stream_dedup_event_ids(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
+def stream_dedup_event_ids(spark: SparkSession, source_dir: str, state_root: str, files_per_trigger: int = 1) -> DataFrame:
     """One row per event id: its earliest-received delivery, remembered across batches and restarts."""
     log = BatchLog(spark, os.path.join(state_root, "state"), EVENT_LOG, first_deliveries)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         log.write(first_deliveries(batch.where(F.col("event_id").isNotNull())), batch_id)
 
-    run_to_end(file_stream(spark, source_dir, EVENT_LOG), on_batch, os.path.join(state_root, "checkpoint"))
+    run_to_end(file_stream(spark, source_dir, EVENT_LOG, files_per_trigger), on_batch, os.path.join(state_root, "checkpoint"))
     return log.read()
 
 
@@ -287,13 +294,13 @@ def route_of() -> F.Column:
     )
 
 
-def stream_route_late_events(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
+def stream_route_late_events(spark: SparkSession, source_dir: str, state_root: str, files_per_trigger: int = 1) -> DataFrame:
     """Route each row to the event sink (on time) or the quarantine sink (late or untimed).
 
     Each sink is a streaming file sink with its own checkpoint, which commits
     every file exactly once; the result is both sinks read back.
     """
-    routed = file_stream(spark, source_dir, EVENT_LOG).withColumn("route", route_of())
+    routed = file_stream(spark, source_dir, EVENT_LOG, files_per_trigger).withColumn("route", route_of())
     sinks = {
         "events": routed.where(F.col("route") == "on_time"),
         "quarantine": routed.where(F.col("route") != "on_time"),
