@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from cohortly.llm.storage import store
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_CANDIDATES = 20_000
 PRECISION = 0.95
 # What a candidate of unknown nature weighs in learning. Personal data is still recognised where
 # about twenty times as many spans miss the strict patterns as match them.
@@ -166,20 +165,25 @@ def scored_candidates(candidates: DataFrame) -> DataFrame | None:
     rows = rows.withColumn("digits", _digits(F.col("value")))
     rows = rows.withColumns({name: F.expr(rule).cast("double") for name, rule in FEATURES.items() if name != "digits"})
     rows = rows.withColumn("digits", F.length("digits").cast("double")).withColumn("label", F.col("strict").cast("double"))
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    total, strict = candidates.agg(F.count("*"), F.count_if("strict")).first()
-    if strict in (0, total):
+    # Candidates of one shape count together, so the trees learn from every candidate over few rows.
+    half = F.pmod(F.xxhash64("row", "start", "end", "kind"), F.lit(2)).alias("half")
+    shapes = rows.groupBy(half, "label", "other", *FEATURES).agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    shapes = vectors.transform(store(shapes, "personal-data-shapes"))
+    if shapes.select("half", "label").distinct().count() < 4:
         return None
-    # Two samples of bounded size: one grows the trees, the other calibrates the threshold.
-    place = F.pmod(F.xxhash64("row", "start", "end", "kind"), F.lit(1 << 30)) / float(1 << 30)
-    share = min(0.5, SAMPLE_CANDIDATES / total)
-    sample = rows.where(place < share)
-    if sample.select("label").distinct().count() < 2:
-        return None
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7, weightCol="weight").fit(sample.select("features", "label", "weight"))
-    scored = trees.transform(rows).withColumn("chance", F.round(vector_to_array("probability")[1], 2))
-    known = scored.where((place >= share) & (place < 2 * share) & (F.col("strict") | F.col("other")))
-    seen = known.groupBy("chance").agg(F.count("*"), F.count_if("strict"))
+
+    def learn(known: DataFrame) -> GBTClassificationModel:
+        return GBTClassifier(maxIter=10, maxDepth=4, seed=7, weightCol="weight").fit(known.select("features", "label", "weight"))
+
+    def with_chance(trees: GBTClassificationModel, found: DataFrame) -> DataFrame:
+        return trees.transform(found).withColumn("chance", F.round(vector_to_array("probability")[1], 2))
+
+    # The threshold is calibrated on every known candidate, each judged by trees that learnt from the other half.
+    known = shapes.where((F.col("label") == 1) | F.col("other"))
+    first, second = (with_chance(learn(shapes.where(F.col("half") == h)), known.where(F.col("half") != h)) for h in (0, 1))
+    seen = first.unionByName(second).groupBy("chance").agg(F.sum("n"), F.sum(F.col("n") * F.col("label")))
+    scored = with_chance(learn(shapes), vectors.transform(rows))
     threshold, proposed, right = 1.01, 0, 0
     for chance, n, strict in seen.orderBy(F.desc("chance")).collect():
         proposed, right = proposed + n, right + strict

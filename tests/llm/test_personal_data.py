@@ -8,7 +8,10 @@ import time
 
 import pytest
 
-from cohortly.llm.personal_data import KINDS, personal_data_digest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
+
+from cohortly.llm.personal_data import KINDS, personal_data_digest, scored_candidates
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -74,6 +77,19 @@ def test_numbers_are_added_where_many_lack_the_sign(spark, without_sign):
     assert all(found[i] == "" for i in found if i >= 1000)
 
 
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    # Made-up phone and order numbers.
+    found = spark.range(60_000).select(
+        F.col("id").alias("row"), F.lit("phone").alias("kind"), F.lit(6).alias("start"), F.lit(17).alias("end"),
+        F.format_string("555-01%05d", "id").alias("value"), F.when(F.col("id") % 2 == 0, "call ").otherwise("order ").alias("before"),
+        F.lit(" now").alias("after"), (F.col("id") % 2 == 0).alias("strict"),
+    )
+    learnt, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: learnt.append(rows.agg(F.sum("weight")).first()[0]) or fit(self, rows))
+    assert scored_candidates(found).where((F.col("chance") >= F.col("threshold")) != F.col("strict")).count() == 0
+    assert max(learnt) == 60_000
+
+
 def test_no_documents(spark):
     assert personal_data_digest(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
