@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortly.functions.expressions import FUNNEL_STEPS, minute_index, percent, round_half_up, seconds_between
+from cohortly.functions.expressions import FUNNEL_STEPS, minute_index, ntz_micros, percent, round_half_up, seconds_between
 
 
 def step_columns(steps: tuple[str, ...] = FUNNEL_STEPS) -> list[str]:
@@ -86,25 +86,28 @@ def funnel_by_group(
 def ordered_funnel(sessions: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
     """Funnel that counts step k only when reached at or after the time step k-1 was reached.
 
-    Step 1 is reached at the session's earliest first-step event; step k at the
-    earliest step-k event not before step k-1's time. Each session carries the
-    times reached so far through one left join per step, and all steps are
-    counted at the end. No session's events are ever gathered into one row, so a
-    session of any length stays a stream of rows.
+    A session reaches the first k steps if they occur in it in this order; events of
+    one time count in the order of the steps. Each hour of a session is reduced to the
+    number of steps reached after it for every number reached before it, and the hours
+    are then chained. An hour of a session is so the largest unit of work, and no events are joined.
     """
-    keys = ["user_id", "session_id"]
-    timed = sessions.where(F.col("event_timestamp").isNotNull()).select(*keys, "event_name", "event_timestamp")
-    columns = step_columns(steps)
-    reached = timed.where(F.col("event_name") == steps[0]).groupBy(*keys).agg(F.min("event_timestamp").alias(columns[0]))
-    for i in range(1, len(steps)):
-        candidates = timed.where(F.col("event_name") == steps[i]).drop("event_name")
-        in_order = F.when(F.col("event_timestamp") >= F.col(columns[i - 1]), F.col("event_timestamp"))
-        reached = (
-            reached.join(candidates, keys, "left")
-            .groupBy(*keys)
-            .agg(*[F.max(c).alias(c) for c in columns[:i]], F.min(in_order).alias(columns[i]))
-        )
-    totals = reached.agg(*[F.count(c).alias(c) for c in columns]).withColumn("_first", F.col(columns[0]))
+    keys, base = ["user_id", "session_id"], len(steps) + 1
+    step = F.array_position(F.array(*[F.lit(s) for s in steps]), F.col("event_name"))
+    at = F.col("event_timestamp")
+    timed = sessions.where(at.isNotNull() & F.col("event_name").isin(*steps))
+    # One number per event sorts by time, then step.
+    numbered = timed.select(*keys, F.floor(minute_index(at) / 60).alias("hour"), (ntz_micros(at) * base + step).alias("event"))
+    hours = numbered.groupBy(*keys, "hour").agg(F.sort_array(F.collect_list("event")).alias("events"))
+
+    def advance(reached: F.Column, event: F.Column) -> F.Column:
+        return F.transform(reached, lambda n: F.when(n + 1 == F.pmod(event, F.lit(base)), n + 1).otherwise(n))
+
+    unmoved = F.array(*[F.lit(n).cast("long") for n in range(base)])
+    hours = hours.select(*keys, F.struct("hour", F.aggregate("events", unmoved, advance).alias("reached")).alias("hour"))
+    chained = F.aggregate(F.sort_array("hours"), F.lit(0).cast("long"), lambda n, hour: F.get(hour["reached"], n.cast("int")))
+    reached = hours.groupBy(*keys).agg(F.collect_list("hour").alias("hours")).select(chained.alias("n"))
+    totals = reached.agg(*[F.count_if(F.col("n") > i).alias(c) for i, c in enumerate(step_columns(steps))])
+    totals = totals.withColumn("_first", F.col(step_columns(steps)[0]))
     long = _unpivot_totals(totals, steps, "sessions_reached", ["_first"])
     return long.select(
         "funnel_step",
