@@ -235,32 +235,30 @@ def enrolled_units(assignments: DataFrame) -> DataFrame:
     return timed.groupBy(*UNIT).agg(F.min("assigned_at").alias("enrolled_at"))
 
 
-def around_enrolment(units: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per unit, the sums of ``rows(user_id, at, value)`` ``before`` its enrolment and from then on, ``after``.
+def around_enrolment(units: DataFrame, rows: DataFrame, *values: str) -> DataFrame:
+    """Per unit, the sums of the ``values`` of ``rows(user_id, at, ...)`` before its enrolment and from then on, as ``<value>_before`` and ``<value>_after``.
 
-    Rows are summed per (user, day) first; single rows are compared only on the day
-    of enrolment, so a user with very many rows adds one row per day.
+    A user's rows are summed per day first, with a day cut at the times at which the
+    user was enrolled, so a user with very many rows adds a few sums per day.
     """
-    units = units.withColumn("day", F.col("enrolled_at").cast("date"))
-    dated = rows.withColumn("day", F.col("at").cast("date"))
-    daily = dated.groupBy("user_id", "day").agg(F.sum("value").alias("value"))
-    other_days = units.join(daily.withColumnRenamed("day", "on"), "user_id").where(F.col("on") != F.col("day"))
-    same_day = units.join(dated, ["user_id", "day"])
-    none = F.lit(0).cast(daily.schema["value"].dataType).alias("value")
-    placed = (
-        other_days.select(*UNIT, (F.col("on") > F.col("day")).alias("later"), "value")
-        .unionByName(same_day.select(*UNIT, (F.col("at") >= F.col("enrolled_at")).alias("later"), F.col("value").cast(daily.schema["value"].dataType)))
-        .unionByName(units.select(*UNIT, F.lit(None).cast("boolean").alias("later"), none))
+    cuts = units.groupBy("user_id", F.col("enrolled_at").cast("date").alias("day")).agg(F.collect_set("enrolled_at").alias("cuts"))
+    dated = rows.where(F.col("at").isNotNull()).withColumn("day", F.col("at").cast("date")).join(cuts, ["user_id", "day"], "left")
+    last_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("at")))
+    since = F.coalesce(last_cut, F.col("day").cast("timestamp_ntz")).alias("since")
+    parts = dated.groupBy("user_id", "day", since).agg(*[F.sum(v).alias(v) for v in values])
+    later = F.col("since") >= F.col("enrolled_at")
+    return units.join(parts, "user_id", "left").groupBy(*UNIT).agg(
+        *[
+            F.coalesce(F.sum(F.when(when, F.col(v))), F.lit(0)).cast("double").alias(f"{v}_{name}")
+            for v in values
+            for name, when in (("before", ~later), ("after", later))
+        ]
     )
-    sums = {"after": F.col("later"), "before": ~F.col("later")}
-    return placed.groupBy(*UNIT).agg(*[F.coalesce(F.sum(F.when(when, F.col("value"))), F.lit(0)).cast("double").alias(c) for c, when in sums.items()])
 
 
-def unit_revenue(assignments: DataFrame, transactions: DataFrame, status: str = "completed") -> DataFrame:
-    """Per unit, the completed payments ``before`` enrolment and from then on, ``after``."""
+def completed_payments(transactions: DataFrame, status: str = "completed") -> DataFrame:
     paid = transactions.where((F.col("status") == status) & F.col("amount").isNotNull())
-    paid = paid.select("user_id", F.col("transaction_timestamp").alias("at"), F.col("amount").alias("value"))
-    return around_enrolment(enrolled_units(assignments), paid)
+    return paid.select("user_id", F.col("transaction_timestamp").alias("at"), F.col("amount").alias("paid"))
 
 
 def experiment_revenue_effect(assignments: DataFrame, transactions: DataFrame, status: str = "completed") -> DataFrame:
@@ -269,9 +267,10 @@ def experiment_revenue_effect(assignments: DataFrame, transactions: DataFrame, s
     A unit earns the completed payments made at or after its enrolment. Experiments
     need two units in each arm.
     """
-    arms = unit_revenue(assignments, transactions, status).groupBy("experiment_name").agg(
+    revenue = around_enrolment(enrolled_units(assignments), completed_payments(transactions, status), "paid")
+    arms = revenue.groupBy("experiment_name").agg(
         *[
-            measure(F.when(F.col("variant") == arm, F.col("after"))).alias(f"{arm}_{name}")
+            measure(F.when(F.col("variant") == arm, F.col("paid_after"))).alias(f"{arm}_{name}")
             for name, measure in (("users", F.count), ("mean", F.avg), ("variance", F.var_samp))
             for arm in ARMS
         ]
@@ -301,9 +300,10 @@ def adjusted_revenue_effect(assignments: DataFrame, transactions: DataFrame, eve
     all it needs. ``variance_ratio`` compares the estimate's variance with that of
     the plain difference of means.
     """
-    acts = events.select("user_id", F.col("event_timestamp").alias("at"), F.lit(1).alias("value"))
-    seen = around_enrolment(enrolled_units(assignments), acts).select(*UNIT, F.col("before").alias("x2"))
-    units = unit_revenue(assignments, transactions).select(*UNIT, F.col("after").alias("y"), F.col("before").alias("x1")).join(seen, UNIT)
+    acts = events.select("user_id", F.col("event_timestamp").alias("at"), F.lit(1).alias("acts"))
+    rows = completed_payments(transactions).unionByName(acts, allowMissingColumns=True)
+    sums = around_enrolment(enrolled_units(assignments), rows, "paid", "acts")
+    units = sums.select(*UNIT, F.col("paid_after").alias("y"), F.col("paid_before").alias("x1"), F.col("acts_before").alias("x2"))
     pairs = ("yy", "11", "22", "1y", "2y", "12")
     value = {"y": "y", "1": "x1", "2": "x2"}
     per_arm = [(a, F.col("variant") == a) for a in ARMS]

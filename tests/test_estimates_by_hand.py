@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from collections import Counter, defaultdict
 from statistics import median
 
@@ -13,11 +14,12 @@ import pytest
 
 from cohortly.functions.expressions import FUNNEL_STEPS
 from cohortly.operators.activity import unusual_event_days
-from cohortly.operators.experiments import adjusted_revenue_effect, experiment_anytime_test, experiment_revenue_effect
+from cohortly.operators.experiments import adjusted_revenue_effect, around_enrolment, enrolled_units, experiment_anytime_test, experiment_revenue_effect
 from cohortly.operators.funnel import funnel_step_value
 from cohortly.operators.ltv import first_payment_curve, time_to_first_purchase
 from cohortly.plans.tables import Tables
 from tests.conftest import data_root
+from tests.test_plans import plan_text
 
 EVENTS = "event_id string, user_id string, event_name string, event_timestamp timestamp_ntz"
 USERS = "user_id string, signup_date date, country string, plan_type string, email string"
@@ -114,6 +116,24 @@ def test_earlier_payments_sharpen_the_effect(spark):
     assert all(close(same[c], plain[c]) for c in ("diff", "ci_low", "ci_high")) and close(same["variance_ratio"], 1.0)
 
 
+def test_payments_and_events_are_placed_around_enrolment_together(spark):
+    # Made-up rows: one user enrolled twice in a day, with rows between, at and outside these times, and one without any rows.
+    noon, hour = DAY + dt.timedelta(hours=12), dt.timedelta(hours=1)
+    units = enrolled_units(spark.createDataFrame([("u", "x", "control", noon), ("u", "y", "treatment", noon + 2 * hour), ("v", "x", "control", DAY)], ENROLMENTS))
+    rows = [("u", at, paid, acts) for at, paid, acts in ((noon - hour, 1, 1), (noon, 10, None), (noon + hour, 100, 1), (noon + 2 * hour, None, 1), (noon + 30 * hour, 1000, 1), (noon - 30 * hour, 10000, 1), (None, 5, 5))]
+    found = around_enrolment(units, spark.createDataFrame(rows, "user_id string, at timestamp_ntz, paid long, acts long"), "paid", "acts")
+    columns = ("paid_before", "paid_after", "acts_before", "acts_after")
+    assert {(r["user_id"], r["experiment_name"]): tuple(r[c] for c in columns) for r in found.collect()} == {
+        ("u", "x"): (10001, 1110, 2, 3),
+        ("u", "y"): (10111, 1000, 3, 2),
+        ("v", "x"): (0, 0, 0, 0),
+    }
+    # Each join sorts both of its sides in memory.
+    payments, events = (spark.createDataFrame([], schema) for schema in (PAYMENTS, EVENTS))
+    enrolments = spark.createDataFrame([("u", "x", "control", noon)], ENROLMENTS)
+    assert len(re.findall(r"Join .*Outer|Join .*Inner", plan_text(adjusted_revenue_effect(enrolments, payments, events)))) <= 2
+
+
 def test_anytime_test(tables):
     week = dt.timedelta(days=7)
     timed = tables.events.where("event_timestamp is not null").collect()
