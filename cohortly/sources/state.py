@@ -27,8 +27,11 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_committed(df: DataFrame, folder: str) -> None:
-    """Write a new folder of Parquet files, then mark it as complete."""
-    df.write.parquet(folder)
+    """Write a new folder of Parquet files, then mark it as complete.
+
+    Much of what is stored are random ids, which Zstandard packs and Snappy doesn't.
+    """
+    df.write.option("compression", "zstd").parquet(folder)
     marker, fs = _fs(df.sparkSession, f"{folder}/{_MARKER}")
     fs.create(marker, True).close()
 
