@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortly.operators import quality, reports
-from cohortly.plans.incremental import SESSIONS
 from cohortly.plans.jobs import quality_relations
 from cohortly.plans.tables import StoredTables, Tables
 from cohortly.sources.raw import raw_path, read_csv, row_counts
-from cohortly.sources.schemas import EVENT_LOG, RAW_TABLES
+from cohortly.sources.schemas import EVENT_LOG, RAW_TABLES, SESSIONIZED_EVENTS
 from cohortly.sources.sinks import Warehouse, export_csv, publish_view
 
 MARTS = ("funnel_conversion", "retention_cohorts", "user_ltv", "cohort_ltv", "experiment_results")
@@ -142,7 +141,7 @@ def export_sessions_csv(spark: SparkSession, data_dir: str, path: str | None = N
     columns = ["event_id", "user_id", "event_name", "event_timestamp", "session_id"]
     target = path or os.path.join(Warehouse(spark).root, "exports", "sessions_csv")
     export_csv(Tables(spark, data_dir).sessions, target, columns)
-    return read_csv(spark, target, SESSIONS)
+    return read_csv(spark, target, SESSIONIZED_EVENTS)
 
 
 def read_event_csv(spark: SparkSession, path: str) -> DataFrame:

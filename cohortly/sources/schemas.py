@@ -50,6 +50,16 @@ EXPERIMENT_ASSIGNMENTS = StructType(
     ]
 )
 
+SESSIONIZED_EVENTS = StructType(
+    [
+        StructField("event_id", StringType()),
+        StructField("user_id", StringType()),
+        StructField("event_name", StringType()),
+        StructField("event_timestamp", TimestampNTZType()),
+        StructField("session_id", StringType()),
+    ]
+)
+
 RAW_TABLES: dict[str, StructType] = {
     "app_users": APP_USERS,
     "event_log": EVENT_LOG,
