@@ -36,7 +36,6 @@ GROUP_BYTES = 8 << 20
 # Enough for next to no two sequences to share a key, even among trillions; fewer bits pack better.
 KEY_BITS = 52
 _WORDS_AT_ONCE = 20_000
-_WORDS_HELD = 2_000_000
 _PACKED = "range int, group int, keys binary, counts binary"
 
 
@@ -56,27 +55,35 @@ def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sequence_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
-    """A row per length up to ``order``: the key of the sequence that ends at each word; 0 where it would begin before the text."""
+    """A row per length up to ``order``: the key of the sequence that ends at each word; 0 where it would begin before the text.
+
+    Keys of single words are odd, all others even.
+    """
     place = np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
     spare = np.uint64(64 - KEY_BITS)
     lowest = np.uint64(1) << spare
+    second = lowest << np.uint64(1)
     keys = [words | lowest]
     for length in range(2, order + 1):
         x = np.zeros_like(words)
         x[1:] = keys[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[-1][1:]
         x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        keys.append(np.where(place >= length - 1, x ^ (x >> np.uint64(29)) | lowest, 0))
+        keys.append(np.where(place >= length - 1, (x ^ (x >> np.uint64(29))) & ~lowest | second, 0))
     return np.stack(keys) >> spare
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers with their bytes sorted by place, compressed."""
-    return _compressor.compress(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
+    numbers = numbers.astype(np.uint64, copy=False)
+    return _compressor.compress(b"".join((numbers >> np.uint64(bits)).astype(np.uint8) for bits in range(0, 64, 8)))
 
 
 def unpack(data: bytes) -> np.ndarray:
     planes = np.frombuffer(_decompressor.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+    numbers = planes[0].astype(np.uint64)
+    for i in range(1, 8):
+        numbers |= planes[i].astype(np.uint64) << np.uint64(8 * i)
+    return numbers
 
 
 _compressor, _decompressor = zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
@@ -90,18 +97,21 @@ def _range_ends(keys: np.ndarray, ranges: int) -> np.ndarray:
 def _packed(words: np.ndarray, starts: np.ndarray, trains: np.ndarray, group: int, order: int, ranges: int) -> pa.RecordBatch:
     """Per range of keys, the distinct sequences in order, with their number in texts that train."""
     keys = sequence_keys(words, starts, order)
-    # The leading end token is only a history.
-    weights = np.tile(np.repeat(trains.astype(np.int64), np.diff(starts)), (order, 1))
-    weights[0, starts[:-1]] = 0
-    distinct, place = np.unique(keys, return_inverse=True)
-    counts = np.bincount(place.ravel(), weights.ravel(), len(distinct))
+    # The last bit tells whether an occurrence counts. The leading end token is only a history.
+    marked = keys << np.uint64(1) | np.repeat(trains.astype(np.uint64), np.diff(starts))
+    marked[0, starts[:-1]] &= ~np.uint64(1)
+    marked = np.sort(marked, axis=None)
+    found = marked >> np.uint64(1)
+    firsts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    distinct, counts = found[firsts], np.add.reduceat(marked & np.uint64(1), firsts)
     ends = _range_ends(distinct, ranges)
-    filled = [(i, a, b) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+    # Ranges without keys are sent too, so that the group learns the size of each.
+    parts = list(zip(ends, ends[1:]))
     columns = [
-        pa.array([i for i, _, _ in filled], pa.int32()),
-        pa.array([group] * len(filled), pa.int32()),
-        pa.array([pack(np.diff(distinct[a:b], prepend=np.uint64(0))) for _, a, b in filled], pa.binary()),
-        pa.array([pack(counts[a:b]) for _, a, b in filled], pa.binary()),
+        pa.array(range(ranges), pa.int32()),
+        pa.array([group] * ranges, pa.int32()),
+        pa.array([pack(np.diff(distinct[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+        pa.array([pack(counts[a:b]) for a, b in parts], pa.binary()),
     ]
     return pa.RecordBatch.from_arrays(columns, ["range", "group", "keys", "counts"])
 
@@ -116,52 +126,24 @@ def packed_sequences(texts: DataFrame, order: int, ranges: int) -> DataFrame:
     return texts.groupBy("group").applyInArrow(counted, _PACKED)
 
 
-def _totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The total of each distinct key of a range, the place of every row's keys among them, and the rows' ends."""
-    keys = [np.cumsum(unpack(k.as_py()), dtype=np.uint64) for k in rows["keys"]]
-    counts = np.concatenate([unpack(c.as_py()) for c in rows["counts"]])
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return np.bincount(place, counts, len(distinct)), place, np.cumsum([0, *map(len, keys)]).tolist()
-
-
 def totalled(sequences: DataFrame) -> DataFrame:
-    """``(group, range, totals)``: for every group's sequences, in their order, the number in all texts that train."""
+    """``(group, range, totals, tokens, different)``: for every group's sequences, in their order, the number in all texts that train.
+
+    ``tokens`` and ``different`` count the range's tokens and distinct tokens in those texts.
+    """
 
     def added(rows: pa.Table) -> pa.Table:
-        totals, place, ends = _totals(rows)
+        keys = [np.cumsum(unpack(k.as_py()), dtype=np.uint64) for k in rows["keys"]]
+        counts = np.concatenate([unpack(c.as_py()) for c in rows["counts"]])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(place, counts, len(distinct))
+        ends = np.cumsum([0, *map(len, keys)]).tolist()
         found = [pack(totals[place[a:b]]) for a, b in zip(ends, ends[1:])]
-        return pa.table({"group": rows["group"], "range": rows["range"], "totals": pa.array(found, pa.binary())})
-
-    return sequences.groupBy("range").applyInArrow(added, "group int, range int, totals binary")
+        words = totals[distinct & np.uint64(1) == 1]
+        sizes = {"tokens": [int(words.sum())] * len(keys), "different": [int((words > 0).sum())] * len(keys)}
+        return pa.table({"group": rows["group"], "range": rows["range"], "totals": pa.array(found, pa.binary()), **sizes})
 
-
-def corpus_size(texts: DataFrame, ranges: int) -> tuple[int, int]:
-    """Tokens and distinct tokens of the texts that train."""
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [], 0
-        for (texts,) in batches:
-            words, starts = read_words(texts)
-            # Without the leading end tokens, which are not counted.
-            waiting.append(np.delete(words, starts[:-1]))
-            held += len(waiting[-1])
-            if held > _WORDS_HELD:
-                yield close(waiting)
-                waiting, held = [], 0
-        if held:
-            yield close(waiting)
-
-    def close(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        words = np.concatenate([np.zeros(1, np.uint64), *waiting])
-        return _packed(words, np.array([0, len(words)]), np.ones(1), 0, 1, ranges)
-
-    def counted(rows: pa.Table) -> pa.Table:
-        totals = _totals(rows)[0]
-        return pa.table({"tokens": [int(totals.sum())], "different": [int((totals > 0).sum())]})
-
-    words = texts.where("trains").select("text").mapInArrow(packed, _PACKED)
-    found = words.groupBy("range").applyInArrow(counted, "tokens long, different long")
-    return tuple(found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first())
+    return sequences.groupBy("range").applyInArrow(added, "group int, range int, totals binary, tokens long, different long")
 
 
 class Automaton:
@@ -187,37 +169,41 @@ class Automaton:
         # Words that never occur in training lead from the first state back to it.
         arcs.update(zip(self.words, range(self.size)))
         for length in range(1, order):
-            at = np.flatnonzero(known[length])
+            # Where a longer history has an arc for the word, no text takes this one.
+            at = np.flatnonzero(known[length] if length + 1 == order else known[length] & ~known[length + 1])
             arcs.update(zip((state[length, at - 1] + ids[0, at]).tolist(), (length * self.size + at).tolist()))
             following.append(min(length + 1, longest) * self.size + place)
         self.arcs, self.states, self.after_end = arcs, state.ravel().tolist(), following[0]
-        self.following, self.gains = np.concatenate(following).tolist(), np.log10(chances).ravel().tolist()
-        self.costs = np.concatenate([np.zeros((1, self.size)), costs]).ravel().tolist()
+        self.following, self.gains = np.concatenate(following).tolist(), np.log10(chances).ravel()
+        self.costs = np.concatenate([np.zeros((1, self.size)), costs]).ravel()
 
     def traverse(self, start: int, end: int) -> float:
         """The log-probability of the text whose leading end token is word ``start``, read from left to right."""
-        arcs, states, gains, following = self.arcs, self.states, self.gains, self.following
-        state, total = int(self.after_end[start]), 0.0
+        find, states, following = self.arcs.get, self.states, self.following
+        state, taken, failed = int(self.after_end[start]), [], []
         for word in self.words[start + 1 : end]:
-            while (arc := arcs.get(states[state] + word)) is None:
-                total += self.costs[state]
+            while (arc := find(states[state] + word)) is None:
+                failed.append(state)
                 state -= self.size
-            total += gains[arc]
+            taken.append(arc)
             state = following[arc]
-        return total
+        return float(self.gains[taken].sum() + self.costs[np.array(failed, int)].sum())
 
 
-def _scores(texts: pa.Array, ranges: pa.Table, order: int, n_ranges: int, floor: float, prior: float) -> Iterator[tuple]:
-    """Number of tokens and of known ones, score by single words and score by the automaton, per text."""
+def _scores(texts: pa.Array, ranges: pa.Table, order: int, prior: float) -> Iterator[tuple]:
+    """Number of tokens, of known ones and of those in training, score by single words and score by the automaton, per text."""
+    tokens, different = (sum(ranges[c].to_pylist()) for c in ("tokens", "different"))
+    floor = tokens + ADDED * (different + 1)
     words, starts = read_words(texts)
     keys = sequence_keys(words, starts, order)
     distinct, place = np.unique(keys, return_inverse=True)
     totals = np.zeros(len(distinct))
-    ends = _range_ends(distinct, n_ranges)
+    ends = _range_ends(distinct, len(ranges))
     for number, data in zip(ranges["range"].to_pylist(), ranges["totals"]):
         totals[ends[number] : ends[number + 1]] = unpack(data.as_py())
+    totals[distinct == 0] = 0
     ids = place.reshape(keys.shape)
-    counts = np.where(keys > 0, totals[ids], 0)
+    counts = totals[ids]
     chances = np.ones(counts.shape)
     chances[0] = (counts[0] + ADDED) / floor
     for length in range(1, order):
@@ -230,7 +216,7 @@ def _scores(texts: pa.Array, ranges: pa.Table, order: int, n_ranges: int, floor:
         first, part = starts[low], slice(starts[low], starts[high])
         reached = Automaton(*(table[:, part] for table in (ids, known, chances, costs)))
         for a, b in zip(starts[low:high], starts[low + 1 : high + 1]):
-            yield b - a - 1, known[0, a + 1 : b].sum(), np.log10(chances[0, a + 1 : b]).sum(), reached.traverse(a - first, b - first)
+            yield b - a - 1, known[0, a + 1 : b].sum(), tokens, np.log10(chances[0, a + 1 : b]).sum(), reached.traverse(a - first, b - first)
         low = high
 
 
@@ -255,15 +241,12 @@ def score_texts(
     texts = documents.select(
         F.struct(*kept.columns).alias("row"), F.col("text").cast("binary").alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"), group.alias("group")
     )
-    tokens, different = corpus_size(texts, groups)
-    floor = tokens + ADDED * (different + 1)
 
     def scored(group: pa.Table, ranges: pa.Table) -> pa.Table:
-        found = list(_scores(group["text"].combine_chunks(), ranges, order, groups, floor, prior)) if len(group) else []
-        columns = zip(*found) if found else [[]] * 4
-        names = ["n_tokens", "n_known", "base_score", "score"]
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        return pa.table({"row": group["row"], **{name: pa.array(map(kind_of(kind), column), kind) for name, kind, column in zip(names, kinds, columns)}})
+        found = list(_scores(group["text"].combine_chunks(), ranges, order, prior)) if len(group) else []
+        columns = zip(*found) if found else [[]] * 5
+        kinds = [pa.int64()] * 3 + [pa.float64()] * 2
+        return pa.table({"row": group["row"], **{name: pa.array(map(kind_of(kind), column), kind) for name, kind, column in zip(added, kinds, columns)}})
 
     def kind_of(kind: pa.DataType) -> type:
         return int if pa.types.is_integer(kind) else float
@@ -273,6 +256,7 @@ def score_texts(
             texts.schema["row"],
             StructField("n_tokens", LongType()),
             StructField("n_known", LongType()),
+            StructField("train_tokens", LongType()),
             StructField("base_score", DoubleType()),
             StructField("score", DoubleType()),
         ]
@@ -280,7 +264,7 @@ def score_texts(
     # Both uses of the texts are grouped alike, so Spark shuffles them once.
     totals = totalled(packed_sequences(texts, order, groups))
     found = texts.groupBy("group").cogroup(totals.groupBy("group")).applyInArrow(scored, schema)
-    return found.select("row.*", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return found.select("row.*", *added)
 
 
 def evaluate_scores(documents: DataFrame) -> DataFrame:

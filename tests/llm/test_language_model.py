@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortly.llm.language_model import ADDED, END, PRIOR, score_texts, words_of
+from cohortly.llm.language_model import ADDED, END, PRIOR, packed_sequences, score_texts, totalled, words_of
 
 TEXTS = ["the cat sat", "the cat sat on the mat", "The cat ran", "a dog sat on the mat", "", None, "the the the", "on the mat"]
 ODD = [*TEXTS, "unseen words only", "the\tmat\x0bÉcole", "cat " * 3000, "the cat sat on unseen mat the cat"]
@@ -52,3 +52,10 @@ def test_nothing_to_learn_from(spark):
     rows = score_texts(docs, F.lit(False)).collect()
     assert len(rows) == 3 and all(r["score"] == 0 and r["n_known"] == 0 for r in rows)
     assert score_texts(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_every_group_learns_the_size_of_the_training_texts_with_its_totals(spark):
+    texts = spark.createDataFrame([(b"a b a", True, 0), (b"b c", True, 1), (b"d e f", False, 2)], "text binary, trains boolean, group int")
+    sizes = totalled(packed_sequences(texts, 3, 50)).groupBy("group").agg(F.sum("tokens"), F.sum("different")).collect()
+    # Two ends among the tokens, one among the distinct ones.
+    assert sorted(map(tuple, sizes)) == [(0, 7, 4), (1, 7, 4), (2, 7, 4)]
