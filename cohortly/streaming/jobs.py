@@ -260,17 +260,17 @@ def stream_abandoned_checkouts(
 DEDUP = StructType([*EVENT_LOG.fields])
 
 
-def _best_row_key() -> F.Column:
-    """Ordering key: smallest received_at, then user_id, event_name, event_timestamp, nulls last."""
-    parts = []
-    for c in ("received_at", "user_id", "event_name", "event_timestamp"):
-        parts += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
-    return F.struct(*parts)
-
-
 def first_deliveries(rows: DataFrame) -> DataFrame:
-    """One row per event id: its earliest delivery."""
-    best = rows.groupBy("event_id").agg(F.min(F.struct(_best_row_key(), *rows.drop("event_id").columns)).alias("k"))
+    """One row per event id: that with the smallest received_at, then user_id, event_name and event_timestamp, nulls last.
+
+    The columns that decide are themselves the row that is kept, so each value is shuffled once.
+    """
+    order = ["received_at", "user_id", "event_name", "event_timestamp"]
+    parts = []
+    for c in order:
+        parts += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c)]
+    others = [c for c in rows.columns if c not in ("event_id", *order)]
+    best = rows.groupBy("event_id").agg(F.min(F.struct(*parts, *others)).alias("k"))
     return best.select("event_id", *[F.col(f"k.{c}") for c in rows.columns if c != "event_id"])
 
 

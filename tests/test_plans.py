@@ -8,6 +8,8 @@ import os
 import pytest
 
 from cohortly.plans import jobs
+from cohortly.sources.schemas import EVENT_LOG
+from cohortly.streaming.jobs import first_deliveries
 from tests.conftest import data_root
 
 LAZY_JOBS = [
@@ -68,6 +70,13 @@ def test_sessionization_shuffles_raw_events_once(spark):
     assert plan.count("Exchange hashpartitioning") <= 4
 
 
+def test_deduplication_by_event_id_shuffles_each_value_once(spark):
+    plan = plan_text(first_deliveries(spark.createDataFrame([], EVENT_LOG)))
+    shuffled = plan.split("partial_min(")[1].splitlines()[0]
+    for column in ("user_id", "event_name", "event_timestamp", "received_at"):
+        assert shuffled.count(f" {column}, {column}#") == 1
+
+
 def test_settings_keep_the_session_values(spark):
     from cohortly.plans.settings import SETTINGS, apply_settings, shuffle_partitions_for
 
