Event merge: split new events into their batches in one pass

Symptom: incremental_event_merge read the whole event log again for each batch of 14 arrival days, nine times for four months of events.
Evidence: In the event log of Spark, every batch had a scan of all source rows, from which it kept a ninth. A time range can't replace it, as Parquet row groups aren't skipped for times without a zone.
Fix: One pass writes the new events to a folder per batch. Each folder is added to the stored events when its batch is merged, so a stop still leaves later batches out. A task keeps a file per batch open and needs no sort.
Effect: at 1 GB of input CPU 1344 -> 1252 s, shuffle 4.42 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 4.78 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 332 -> 332 MB; at 6 GB of input CPU 5544 -> 4704 s, shuffle 28.69 -> 28.69 GB, spill 0.00 -> 0.00 GB, read 72.17 -> 28.43 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1901 -> 1281 s, shuffle 4.68 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 11.89 -> 4.63 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 330 -> 330 MB.

@@ -19,6 +19,7 @@ point leaves whole.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,12 @@ def first_event_ids(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "raw_event_name", "event_timestamp").agg(*smallest)
 
 
+def usable_events(raw: DataFrame) -> DataFrame:
+    """Raw event rows that cleaning may keep: those with a user and a name."""
+    kept = raw.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull())
+    return kept.withColumnRenamed("event_name", "raw_event_name")
+
+
 class SessionStore:
     """Stored events and sessions, extended one batch of raw events at a time and deduplicated when read."""
 
@@ -86,11 +93,11 @@ class SessionStore:
 
     def merge(self, raw_batch: DataFrame, batch: int, with_sessions: bool = True) -> DataFrame | None:
         """Add raw event rows and label the sessions of every user among them anew; returns an outline of those users' sessions."""
-        kept = raw_batch.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull())
-        kept = kept.select("user_id", F.col("event_name").alias("raw_event_name"), "event_timestamp", "event_id")
-        stored = self.survivors.write(kept, batch)
-        if not with_sessions:
-            return None
+        stored = self.survivors.write(usable_events(raw_batch), batch)
+        return self.label(stored, batch) if with_sessions else None
+
+    def label(self, stored: DataFrame, batch: int) -> DataFrame:
+        """Label the sessions of every user among a batch's stored events anew; returns an outline of them."""
         users = self.summaries.write(summarise(stored), batch).select("user_id").distinct()
         touched = self.summaries.read().join(users, "user_id", "left_semi")
         return outline(self.sessions.write(sessionize(merge_summaries(touched)), batch))
@@ -128,11 +135,15 @@ def merge_event_batches(spark: SparkSession, raw_events: DataFrame, root: str, d
     rows = raw_events.withColumn("part", F.date_format("received_at", "yyyy-MM-dd"))
     # One row per day of arrival.
     days = changed_parts(rows, "part", merged).orderBy("part").collect()
-    for i in range(0, len(days), days_per_batch):
-        some = days[i : i + days_per_batch]
-        number = store.next_batch()
-        store.merge(rows.where(F.col("part").isin([d["part"] for d in some])), number)
-        merged.write(spark.createDataFrame(some, PARTS), merged.next_batch())
+    if days:
+        first = store.next_batch()
+        numbers = range(first, first + math.ceil(len(days) / days_per_batch))
+        batch_of_day = spark.createDataFrame([(d["part"], first + i // days_per_batch) for i, d in enumerate(days)], "part string, batch long")
+        events = usable_events(rows).join(F.broadcast(batch_of_day), "part")
+        for i, stored in enumerate(store.survivors.write_each(events, numbers)):
+            store.label(stored, numbers[i])
+            some = days[i * days_per_batch : (i + 1) * days_per_batch]
+            merged.write(spark.createDataFrame(some, PARTS), merged.next_batch())
     return store
 
 

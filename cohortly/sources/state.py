@@ -9,7 +9,7 @@ not is written again. Each batch is one ordinary distributed write.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,11 +92,44 @@ class BatchLog:
         """The rows of all complete batches, merged or as they were stored."""
         return self._rows(list(self._folders().values()), merged).select(*self.names)
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch and return its stored rows."""
+    def _new_folder(self, batch: int) -> str:
+        """A folder for the batch, after earlier ones are folded if they are many."""
         older = {b: name for b, name in self._folders().items() if b < batch}
         if len(older) > FOLD_AFTER:
             write_committed(self._rows(list(older.values())), f"{self.path}/{max(older):012d}-all-{uuid.uuid4().hex}")
-        folder = f"{self.path}/{batch:012d}-one-{uuid.uuid4().hex}"
+        return f"{self.path}/{batch:012d}-one-{uuid.uuid4().hex}"
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch and return its stored rows."""
+        folder = self._new_folder(batch)
         write_committed(rows.select(*self.names, F.lit(batch).cast("long").alias("batch")), folder)
         return self.spark.read.schema(self.schema).parquet(folder).select(*self.names)
+
+    def write_each(self, rows: DataFrame, batches: range) -> Iterator[DataFrame]:
+        """Store several batches, which the ``batch`` column of ``rows`` tells apart, and yield the stored rows of one after another.
+
+        The rows are read and written once, to a folder per batch. A batch counts
+        from the moment its turn comes, so a stop leaves the later ones out.
+        """
+        split = f"{self.path}/split-{uuid.uuid4().hex}"
+        columns = [*self.names, F.col("batch").cast("long").alias("batch"), F.col("batch").alias("part")]
+        # A task keeps a file per batch open, so that it needn't sort its rows by batch.
+        setting, conf = "spark.sql.maxConcurrentOutputFileWriters", self.spark.conf
+        before = conf.get(setting)
+        conf.set(setting, str(len(batches)))
+        try:
+            rows.select(*columns).write.option("compression", "zstd").partitionBy("part").parquet(split)
+        finally:
+            conf.set(setting, before)
+        left, fs = _fs(self.spark, split)
+        try:
+            for batch in batches:
+                folder = self._new_folder(batch)
+                source, target = (_fs(self.spark, f)[0] for f in (f"{split}/part={batch}", folder))
+                # A batch without rows has no folder yet.
+                if not (fs.rename(source, target) if fs.exists(source) else fs.mkdirs(target)):
+                    raise OSError(f"cannot move {source} to {target}")
+                fs.create(_fs(self.spark, f"{folder}/{_MARKER}")[0], True).close()
+                yield self.spark.read.schema(self.schema).parquet(folder).select(*self.names)
+        finally:
+            fs.delete(left, True)

@@ -152,6 +152,23 @@ def test_a_late_event_renumbers_sessions_without_storing_earlier_events_again(sp
     assert store.sessions.read().count() <= 3
 
 
+def test_event_merge_reads_its_source_twice_however_many_batches_it_makes(spark, tmp_path):
+    # Made-up events: a repeated row, one without a time, one without an id, and a day on which no event has a user.
+    day = dt.datetime(2026, 3, 2, 10)
+    days = [day + dt.timedelta(days=i) for i in range(4)]
+    events = [(f"e{i}", f"u{i % 2}", "page_view", at, at) for i, at in enumerate(days) if i != 2]
+    events += [events[0], ("e7", None, "page_view", day, days[2]), ("e8", "u0", "page_view", None, days[1]), (None, "u1", "signup", day, days[3])]
+    raw = spark.createDataFrame(events, EVENT_LOG)
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: (read.add(1), value)[1], StringType()).asNondeterministic()
+    source = raw.select(counted("event_id").alias("event_id"), *raw.columns[1:])
+    store = incremental.merge_event_batches(spark, source, str(tmp_path / "events"), days_per_batch=1)
+    assert rows(store.sessionized_events()) == rows(clean_and_sessionize(raw))
+    assert store.next_batch() == 4
+    # Once to find the days with new rows, once to store these.
+    assert read.value == 2 * len(events)
+
+
 def test_a_stop_between_steps_of_a_merge_loses_nothing(spark, tmp_path, monkeypatch):
     odd = os.path.join(data_root(), "odd")
     raw = read_raw(spark, odd, "event_log")
