@@ -96,6 +96,11 @@ def active_weeks(sessions: DataFrame) -> DataFrame:
     return sessions.select("user_id", week_start("event_timestamp").alias("activity_week")).distinct()
 
 
+def weeks_of_all_batches(rows: DataFrame) -> DataFrame:
+    """Each user's active weeks. No later batch takes one back, so those of all batches count."""
+    return rows.groupBy(*ACTIVITY.names).agg(F.min("batch").alias("batch"))
+
+
 def _sessions_job(
     spark: SparkSession,
     source_dir: str,
@@ -104,11 +109,12 @@ def _sessions_job(
     schema: StructType | None = None,
     derive=None,
     with_sessions: bool = True,
+    merge=latest_per("user_id"),
 ) -> tuple[SessionStore, BatchLog | None]:
     """Run the session store over the stream; ``derive`` makes a further stored table from each batch's sessions."""
     state_root = os.path.join(state_root, STORE)
     store = SessionStore(spark, os.path.join(state_root, "state"))
-    derived = BatchLog(spark, os.path.join(state_root, "derived"), schema, latest_per("user_id")) if derive else None
+    derived = BatchLog(spark, os.path.join(state_root, "derived"), schema, merge) if derive else None
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         sessions = store.merge(batch, batch_id, with_sessions)
@@ -138,7 +144,7 @@ def stream_funnel_conversion(spark: SparkSession, source_dir: str, state_root: s
 
 def stream_retention_cohorts(spark: SparkSession, source_dir: str, users: DataFrame, state_root: str, files_per_trigger: int = 1) -> DataFrame:
     """Weekly retention from a stored (user, week) activity table refreshed per batch."""
-    _, activity = _sessions_job(spark, source_dir, state_root, files_per_trigger, ACTIVITY, active_weeks)
+    _, activity = _sessions_job(spark, source_dir, state_root, files_per_trigger, ACTIVITY, active_weeks, merge=weeks_of_all_batches)
     return retention_cohorts(signup_cohorts(clean_users(users)), activity.read())
 
 

@@ -73,3 +73,12 @@ def test_restart(spark, tmp_path, name):
         assert sum(n * r[3] for r, n in found.items()) == 8
     else:
         assert Counter({r: n for r, n in found.items()}).total() == 8 and sum(r[-1] == "late" for r in found) == 2
+
+
+def test_retention_reads_the_stored_weeks_once(spark, tmp_path):
+    for delivery in DELIVERIES:
+        spark.createDataFrame(delivery, EVENT_LOG).coalesce(1).write.mode("append").parquet(str(tmp_path / "source"))
+    found = jobs.stream_retention_cohorts(spark, str(tmp_path / "source"), spark.createDataFrame(USERS, APP_USERS), str(tmp_path / "state"))
+    leaves = found._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+    assert leaves.count("activity_week") == 1
+    assert {(r["weeks_since_signup"], r["active_users"]) for r in found.collect()} == {(0, 3)}
